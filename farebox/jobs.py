@@ -16,7 +16,13 @@ from pyspark.sql import functions as F
 from farebox.operators import (
     checks, cleanse, demand, dimensions, fleet, measures, profile, star, telemetry, weather,
 )
+from farebox.plans import gold as gold_plan
+from farebox.plans import incremental, landing, publish, refresh
+from farebox.plans import silver as silver_plan
+from farebox.session import new_work_dir
 from farebox.sources import tables
+from farebox.streaming import trips as trip_stream
+from farebox.streaming import vehicles as vehicle_stream
 
 # Run date used when a job is asked for a repeatable result.
 DEFAULT_RUN_DATE = dt.date(2024, 4, 10)
@@ -207,14 +213,24 @@ def zone_change_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.zone_change_detection(initial, _updates(spark, data_dir), 2)
 
 
-def zone_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def _zone_history(spark: SparkSession, data_dir: str) -> DataFrame:
     initial = dimensions.dim_zone_initial(_zones(spark, data_dir))
     return dimensions.zone_history_merge(initial, _updates(spark, data_dir))[0]
 
 
+def zone_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes a new dim_zone snapshot and the rejected load rows; returns the snapshot."""
+    initial = dimensions.dim_zone_initial(_zones(spark, data_dir))
+    dim, rejected = dimensions.zone_history_merge(initial, _updates(spark, data_dir))
+    work, run = new_work_dir(spark, "dim-zone"), publish.new_run_id()
+    publish.stage_table(rejected, work, "dim_zone_rejected", run)
+    path = publish.stage_table(dim.coalesce(1), work, "dim_zone", run)
+    return spark.read.parquet(path).select(*dimensions.ZONE_COLUMNS)
+
+
 def zone_asof_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = _silver(spark, data_dir)[1]
-    return star.zone_asof_lookup(clean, zone_history_merge(spark, data_dir)).select(
+    return star.zone_asof_lookup(clean, _zone_history(spark, data_dir)).select(
         "trip_id", "pickup_zone_sk", "dropoff_zone_sk")
 
 
@@ -224,7 +240,7 @@ def fact_sequence_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = _silver(spark, data_dir)[1]
-    return star.fact_trip(clean, zone_history_merge(spark, data_dir), dimensions.dim_vendor(spark),
+    return star.fact_trip(clean, _zone_history(spark, data_dir), dimensions.dim_vendor(spark),
                           dimensions.dim_payment(spark))
 
 
@@ -234,7 +250,7 @@ def unknown_member_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = _silver(spark, data_dir)[1]
-    dim_zone = zone_history_merge(spark, data_dir)
+    dim_zone = _zone_history(spark, data_dir)
     fact = star.fact_trip(clean, dim_zone, dimensions.dim_vendor(spark), dimensions.dim_payment(spark))
     return checks.gold_checks(clean, fact, star.fact_dimension_keys(
         dimensions.dim_date(spark), dimensions.dim_vendor(spark), dimensions.dim_payment(spark), dim_zone),
@@ -243,7 +259,7 @@ def gold_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def borough_filtered_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     grants = tables.read_borough_grants(spark, tables.table_path(data_dir, "borough_grants"))
-    return star.borough_filtered_trips(fact_trip(spark, data_dir), zone_history_merge(spark, data_dir),
+    return star.borough_filtered_trips(fact_trip(spark, data_dir), _zone_history(spark, data_dir),
                                        grants, "analyst_03")
 
 
@@ -272,7 +288,10 @@ def _weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_weather_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return weather.clean_weather_hourly(_weather(spark, data_dir))
+    work = new_work_dir(spark, "weather")
+    path = publish.stage_table(weather.clean_weather_hourly(_weather(spark, data_dir)), work,
+                               "weather_hourly_clean", publish.new_run_id())
+    return spark.read.parquet(path)
 
 
 def trips_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -313,3 +332,104 @@ def zone_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def demand_forecast_mape(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.demand_forecast_mape(zone_hourly_demand(spark, data_dir))
+
+
+def demand_forecast_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return demand.demand_forecast_model(zone_hourly_demand(spark, data_dir))
+
+
+# --- pipelines -----------------------------------------------------------
+
+def _copy_table(spark: SparkSession, data_dir: str, name: str, schema, dest: str) -> str:
+    """Start a job's own copy of a small state table (manifest, control log)."""
+    tables.read_table(spark, tables.table_path(data_dir, name), schema).coalesce(1).write.mode(
+        "overwrite").parquet(dest)
+    return dest
+
+
+def _mark(spark: SparkSession, data_dir: str):
+    control = tables.read_load_control(spark, tables.table_path(data_dir, "load_control"))
+    return landing.high_water_mark(control, "trip_records")
+
+
+def land_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    work = new_work_dir(spark, "land")
+    manifest = _copy_table(spark, data_dir, "ingest_log", tables.INGEST_LOG_SCHEMA, f"{work}/_manifest")
+    return landing.land_trip_files(_trips(spark, data_dir), manifest, f"{work}/landing")
+
+
+def incremental_trip_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    work = new_work_dir(spark, "incremental")
+    control = _copy_table(spark, data_dir, "load_control", tables.LOAD_CONTROL_SCHEMA, f"{work}/_control")
+    return landing.incremental_trip_load(_trips(spark, data_dir), control, f"{work}/landing")
+
+
+def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    work = new_work_dir(spark, "silver")
+    paths = silver_plan.silver_build(_trips(spark, data_dir), work, DEFAULT_RUN_DATE)
+    return silver_plan.read_clean(spark, paths["silver_trip"])
+
+
+def gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    work = new_work_dir(spark, "gold")
+    silver_paths = silver_plan.silver_build(_trips(spark, data_dir), work, DEFAULT_RUN_DATE)
+    clean = silver_plan.read_clean(spark, silver_paths["silver_trip"])
+    paths = gold_plan.gold_build(clean, _zones(spark, data_dir), _updates(spark, data_dir), work)
+    return spark.read.parquet(paths["fact_trip"]).select(*star.FACT_COLUMNS)
+
+
+def upsert_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    work = new_work_dir(spark, "upsert")
+    raw, mark = _trips(spark, data_dir), _mark(spark, data_dir)
+    target = f"{work}/silver_trip"
+    if mark is not None:
+        earlier = cleanse.silver_frames(raw.filter(F.col("landed_at") <= F.lit(mark)))[1]
+        incremental.upsert_trips(spark, target, earlier)
+    batch = cleanse.silver_frames(landing.rows_after(raw, mark))[1]
+    return incremental.upsert_trips(spark, target, batch)
+
+
+def dq_history_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    work = new_work_dir(spark, "dq-history")
+    raw, mark = _trips(spark, data_dir), _mark(spark, data_dir)
+    history = f"{work}/dq_history"
+    first = raw.filter(F.col("landed_at") <= F.lit(mark)) if mark is not None else raw.limit(0)
+    incremental.dq_history_append(spark, history, telemetry.dq_results(
+        cleanse.silver_frames(first)[1], dt.date(2024, 3, 4)))
+    second = telemetry.dq_results(cleanse.silver_frames(raw)[1], dt.date(2024, 4, 10))
+    incremental.dq_history_append(spark, history, second)
+    return incremental.dq_history_append(spark, history, second)
+
+
+def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    work = new_work_dir(spark, "refresh")
+    return refresh.full_refresh(_trips(spark, data_dir), _zones(spark, data_dir), _updates(spark, data_dir),
+                                work, DEFAULT_RUN_DATE)
+
+
+# --- streams -------------------------------------------------------------
+
+def stream_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    work = new_work_dir(spark, "stream-silver")
+    landing.land_trip_files(_trips(spark, data_dir), f"{work}/_manifest", f"{work}/landing")
+    trip_stream.run_silver_stream(spark, f"{work}/_manifest", f"{work}/landing", f"{work}/out",
+                                  f"{work}/_checkpoint")
+    return trip_stream.streamed_clean(spark, f"{work}/out")
+
+
+def _event_pattern(data_dir: str) -> str:
+    return f"{data_dir.rstrip('/')}/vehicle_events*.parquet"
+
+
+def stream_idle_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
+    work = new_work_dir(spark, "stream-idle")
+    vehicle_stream.run_vehicle_state_stream(spark, _event_pattern(data_dir), f"{work}/state",
+                                            f"{work}/_checkpoint")
+    return vehicle_stream.idle_vehicles(spark, f"{work}/state")
+
+
+def stream_cancellation_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    work = new_work_dir(spark, "stream-cancel")
+    vehicle_stream.run_cancellation_stream(spark, _event_pattern(data_dir), f"{work}/windows",
+                                           f"{work}/_checkpoint")
+    return vehicle_stream.cancellation_alerts(spark, f"{work}/windows")

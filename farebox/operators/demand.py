@@ -53,3 +53,53 @@ def demand_forecast_mape(demand: DataFrame, scored_from: dt.datetime = dt.dateti
         F.avg(F.abs(c - forecast) / c).alias("mape_model"),
         F.avg(F.abs(c - naive) / c).alias("mape_naive"))
     return out.withColumn("beats_naive", F.col("mape_model") < F.col("mape_naive"))
+
+
+def forecast_features(demand: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Per zone-hour features built only from hours strictly before it."""
+    w = Window.partitionBy("location_id").orderBy("hour_ts")
+    lags = (1, 2, 24, WEEK, 2 * WEEK, 3 * WEEK, 4 * WEEK)
+    feats = demand.withColumns({f"lag_{k}": F.lag("pickups", k).over(w) for k in lags})
+    feats = feats.withColumns({
+        "mean_24h": F.avg("pickups").over(w.rowsBetween(-24, -1)),
+        "mean_4w": F.avg("pickups").over(w.rowsBetween(-4 * WEEK, -1)),
+        "same_hour_4w": sum(F.col(f"lag_{WEEK * i}") for i in (1, 2, 3, 4)) / 4.0,
+    })
+    names = [f"lag_{k}" for k in lags] + ["mean_24h", "mean_4w", "same_hour_4w"]
+    return feats, names
+
+
+def demand_forecast_model(demand: DataFrame, test_from: dt.datetime = dt.datetime(2024, 3, 1)) -> DataFrame:
+    """Next-hour demand per zone from a linear model on lag and trailing-mean features.
+
+    Trained on hours before ``test_from`` with non-zero demand, weighted by
+    1 / demand^2 so the fit minimises relative error (the quantity MAPE
+    scores). Every test hour is forecast from features of earlier hours only.
+    Fitting is a distributed pyspark.ml job over the zone-hour table.
+    """
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import LinearRegression
+
+    feats, names = forecast_features(demand)
+    split = F.lit(test_from).cast(T.TimestampNTZType())
+    usable = feats.filter(F.col(f"lag_{4 * WEEK}").isNotNull())
+    assembler = VectorAssembler(inputCols=names, outputCol="features")
+    train = assembler.transform(
+        usable.filter((F.col("hour_ts") < split) & (F.col("pickups") > 0))
+        .withColumn("w", 1.0 / (F.col("pickups").cast("double") ** 2)))
+    model = LinearRegression(featuresCol="features", labelCol="pickups", weightCol="w",
+                             regParam=0.01, elasticNetParam=0.0, maxIter=50).fit(train)
+    test = assembler.transform(usable.filter(F.col("hour_ts") >= split))
+    scored = model.transform(test)
+    return scored.select("location_id", "hour_ts",
+                         F.greatest(F.col("prediction"), F.lit(0.0)).alias("forecast"),
+                         F.col("pickups").alias("actual"))
+
+
+def forecast_mape(forecasts: DataFrame, demand: DataFrame) -> DataFrame:
+    """MAPE of the model and of seasonal naive over test rows with non-zero demand."""
+    naive = with_lags(demand, (WEEK,)).select("location_id", "hour_ts", F.col(f"lag_{WEEK}").alias("naive"))
+    rows = forecasts.join(naive, ["location_id", "hour_ts"]).filter(F.col("actual") > 0)
+    a = F.col("actual")
+    return rows.agg(F.avg(F.abs(a - F.col("forecast")) / a).alias("mape_model"),
+                    F.avg(F.abs(a - F.col("naive")) / a).alias("mape_naive"))
