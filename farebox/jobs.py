@@ -120,6 +120,15 @@ def profile_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.profile_schema(spark, stored)
 
 
+def scan_evolving_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.evolving_file_report(_trips(spark, data_dir))
+
+
+def bronze_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = _trips(spark, data_dir)
+    return profile.bronze_profile(raw, cleanse.flagged_trips(cleanse.typed_trips(raw)), _zones(spark, data_dir))
+
+
 def profile_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.profile_range(_trips(spark, data_dir))
 

@@ -125,3 +125,42 @@ def run_checks(results: DataFrame) -> list[tuple[str, int]]:
     if failed:
         raise CheckFailed("failed checks: " + ", ".join(failed))
     return rows
+
+
+def _silver_sql() -> tuple[str, str, str]:
+    from farebox.operators.cleanse import CLEAN_TRIPS_SQL, FLAGGED_TRIPS_SQL, QUARANTINE_TRIPS_SQL
+    return CLEAN_TRIPS_SQL, QUARANTINE_TRIPS_SQL, FLAGGED_TRIPS_SQL
+
+
+# Reference SQL (DuckDB dialect) over a view named trip_records.
+SILVER_CHECKS_SQL = """
+WITH c AS ({0}), q AS ({1}), f AS ({2}),
+n AS (SELECT (SELECT count(*) FROM trip_records) AS src, (SELECT count(*) FROM c) AS cl,
+             (SELECT count(*) FROM q) AS qu,
+             (SELECT count(*) FROM f WHERE disposition = 'clean') AS cand),
+v AS (
+  SELECT 'conservation' AS check_name, abs(src - cl - qu - (cand - cl)) AS violations FROM n
+  UNION ALL SELECT 'disjoint', count(DISTINCT trip_id) FROM c WHERE trip_id IN (SELECT trip_id FROM q)
+  UNION ALL SELECT 'has_reason', count(*) FROM q WHERE coalesce(len(quarantine_flags), 0) = 0
+  UNION ALL SELECT 'flags_not_null', count(*) FROM c WHERE dq_flags IS NULL
+  UNION ALL SELECT 'clean_rules', count(*) FROM c WHERE dropoff_ts <= pickup_ts OR trip_duration_min > 720
+                                                     OR trip_distance > 200
+  UNION ALL SELECT 'partition', count(*) FROM c WHERE partition_date IS DISTINCT FROM CAST(pickup_ts AS DATE)
+  UNION ALL SELECT 'unique', count(*) - count(DISTINCT trip_id) FROM c)
+SELECT check_name, CAST(violations AS BIGINT) AS violations, violations = 0 AS passed FROM v
+""".format(*_silver_sql())
+
+MONEY_NOT_LOST_CHECK_SQL = """
+WITH v AS (
+  SELECT 'trip_distance' AS column_name, count(*) FILTER (WHERE trip_distance IS NOT NULL
+         AND TRY_CAST(CAST(trip_distance AS VARCHAR) AS DECIMAL(10,2)) IS NULL) AS violations FROM trip_records
+  UNION ALL SELECT 'fare_amount', count(*) FILTER (WHERE fare_amount IS NOT NULL
+         AND TRY_CAST(CAST(fare_amount AS VARCHAR) AS DECIMAL(10,2)) IS NULL) FROM trip_records
+  UNION ALL SELECT 'total_amount', count(*) FILTER (WHERE total_amount IS NOT NULL
+         AND TRY_CAST(CAST(total_amount AS VARCHAR) AS DECIMAL(10,2)) IS NULL) FROM trip_records
+  UNION ALL SELECT 'congestion_surcharge', count(*) FILTER (WHERE congestion_surcharge IS NOT NULL
+         AND TRY_CAST(CAST(congestion_surcharge AS VARCHAR) AS DECIMAL(10,2)) IS NULL) FROM trip_records
+  UNION ALL SELECT 'airport_fee', count(*) FILTER (WHERE Airport_fee IS NOT NULL
+         AND TRY_CAST(CAST(Airport_fee AS VARCHAR) AS DECIMAL(10,2)) IS NULL) FROM trip_records)
+SELECT column_name, CAST(violations AS BIGINT) AS violations, violations = 0 AS passed FROM v
+"""

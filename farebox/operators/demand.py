@@ -103,3 +103,34 @@ def forecast_mape(forecasts: DataFrame, demand: DataFrame) -> DataFrame:
     a = F.col("actual")
     return rows.agg(F.avg(F.abs(a - F.col("forecast")) / a).alias("mape_model"),
                     F.avg(F.abs(a - F.col("naive")) / a).alias("mape_naive"))
+
+
+# Reference SQL (DuckDB dialect) over the input views.
+def _clean_sql() -> str:
+    from farebox.operators.cleanse import CLEAN_TRIPS_SQL
+    return CLEAN_TRIPS_SQL
+
+
+ZONE_HOURLY_DEMAND_SQL = f"""
+WITH g AS (SELECT z.LocationID AS location_id, h AS hour_ts FROM taxi_zones z,
+           range(TIMESTAMP '2024-01-01 00:00:00', TIMESTAMP '2024-04-01 00:00:00', INTERVAL 1 HOUR) t(h)),
+c AS (SELECT pu_location_id AS location_id, date_trunc('hour', pickup_ts) AS hour_ts, count(*) AS n
+      FROM ({_clean_sql()}) WHERE pickup_ts >= TIMESTAMP '2024-01-01' AND pickup_ts < TIMESTAMP '2024-04-01'
+      GROUP BY ALL)
+SELECT g.location_id, g.hour_ts, CAST(coalesce(c.n, 0) AS BIGINT) AS pickups
+FROM g LEFT JOIN c USING (location_id, hour_ts)
+"""
+
+DEMAND_FORECAST_MAPE_SQL = f"""
+WITH d AS ({ZONE_HOURLY_DEMAND_SQL}),
+x AS (SELECT a.location_id, a.hour_ts, a.pickups AS c,
+             (SELECT avg(b.pickups) FROM d b WHERE b.location_id = a.location_id
+                AND b.hour_ts IN (a.hour_ts - INTERVAL 168 HOUR, a.hour_ts - INTERVAL 336 HOUR,
+                                  a.hour_ts - INTERVAL 504 HOUR, a.hour_ts - INTERVAL 672 HOUR)) AS f,
+             (SELECT b.pickups FROM d b WHERE b.location_id = a.location_id
+                AND b.hour_ts = a.hour_ts - INTERVAL 168 HOUR) AS n
+      FROM d a WHERE a.hour_ts >= TIMESTAMP '2024-01-29 00:00:00' AND a.pickups > 0)
+SELECT location_id, count(*) AS scored_hours, avg(abs(c - f) / c) AS mape_model, avg(abs(c - n) / c) AS mape_naive,
+       avg(abs(c - f) / c) < avg(abs(c - n) / c) AS beats_naive
+FROM x GROUP BY location_id
+"""

@@ -88,3 +88,68 @@ def cancellation_rate(events: DataFrame) -> DataFrame:
         F.count_if(s == "cancelled").alias("cancellations"))
     return out.withColumn("rate", F.when(F.col("trip_events") > 0,
                                          F.col("cancellations") / F.col("trip_events")))
+
+
+# Reference SQL (DuckDB dialect) over the input views.
+def _clean_vehicle_sql() -> str:
+    from farebox.operators.cleanse import clean_trips_sql
+    return clean_trips_sql(("vehicle_id",))
+
+
+REVENUE_PER_VEHICLE_HOUR_SQL = f"""
+WITH g AS (SELECT vehicle_id, partition_date AS service_date, count(*) AS trips,
+                  CAST(coalesce(sum(total_amount), 0) AS DECIMAL(20,2)) AS revenue,
+                  epoch_us(max(dropoff_ts)) - epoch_us(min(pickup_ts)) AS span_us
+           FROM ({_clean_vehicle_sql()}) WHERE vehicle_id IS NOT NULL GROUP BY ALL)
+SELECT vehicle_id, service_date, trips, revenue, span_us / 3.6e9 AS span_hours,
+       CASE WHEN span_us > 0 THEN CAST(revenue AS DOUBLE) / (span_us / 3.6e9) END AS revenue_per_hour
+FROM g
+"""
+
+IDLE_TIME_PCT_SQL = f"""
+WITH t AS (SELECT vehicle_id, partition_date AS service_date, pickup_ts, dropoff_ts
+           FROM ({_clean_vehicle_sql()}) WHERE vehicle_id IS NOT NULL),
+s AS (SELECT *, max(dropoff_ts) OVER (PARTITION BY vehicle_id, service_date ORDER BY pickup_ts, dropoff_ts
+                                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_end FROM t),
+a AS (SELECT vehicle_id, service_date, pickup_ts, dropoff_ts,
+             greatest(epoch_us(dropoff_ts) - epoch_us(CASE WHEN prev_end IS NULL THEN pickup_ts
+                                                      ELSE greatest(pickup_ts, prev_end) END), 0) AS added_us
+      FROM s),
+g AS (SELECT vehicle_id, service_date, (epoch_us(max(dropoff_ts)) - epoch_us(min(pickup_ts))) / 3.6e9 AS span_hours,
+             sum(added_us) / 3.6e9 AS busy_hours FROM a GROUP BY ALL)
+SELECT vehicle_id, service_date, span_hours, busy_hours,
+       CASE WHEN span_hours > 0 THEN 100.0 * (span_hours - busy_hours) / span_hours END AS idle_pct
+FROM g
+"""
+
+VEHICLE_LATEST_STATE_SQL = """
+SELECT vehicle_id, lower(trim(arg_max(state, (event_ts, event_id)))) AS state,
+       arg_max(location_id, (event_ts, event_id)) AS location_id, max(event_ts) AS last_event_ts
+FROM vehicle_events GROUP BY vehicle_id
+"""
+
+CANCELLATION_RATE_SQL = """
+WITH e AS (SELECT DISTINCT event_id, location_id, lower(trim(state)) AS state FROM vehicle_events
+           WHERE location_id IS NOT NULL)
+SELECT location_id, count(*) FILTER (WHERE state IN ('on_trip', 'cancelled')) AS trip_events,
+       count(*) FILTER (WHERE state = 'cancelled') AS cancellations,
+       CASE WHEN count(*) FILTER (WHERE state IN ('on_trip', 'cancelled')) > 0
+            THEN count(*) FILTER (WHERE state = 'cancelled')
+                 / count(*) FILTER (WHERE state IN ('on_trip', 'cancelled')) END AS rate
+FROM e GROUP BY location_id
+"""
+
+STREAM_IDLE_VEHICLES_SQL = f"""
+SELECT vehicle_id, location_id, last_event_ts FROM ({VEHICLE_LATEST_STATE_SQL}) WHERE state = 'idle'
+"""
+
+STREAM_CANCELLATION_ALERTS_SQL = """
+WITH e AS (SELECT DISTINCT event_id, event_ts, location_id, lower(trim(state)) AS state FROM vehicle_events
+           WHERE location_id IS NOT NULL AND ingest_ts - event_ts <= INTERVAL 1 DAY),
+g AS (SELECT location_id, date_trunc('hour', event_ts) AS window_start,
+             count(*) FILTER (WHERE state IN ('on_trip', 'cancelled')) AS trip_events,
+             count(*) FILTER (WHERE state = 'cancelled') AS cancellations FROM e GROUP BY ALL)
+SELECT location_id, window_start, window_start + INTERVAL 1 HOUR AS window_end, trip_events, cancellations,
+       cancellations / trip_events AS cancel_rate
+FROM g WHERE trip_events >= 5 AND cancellations / trip_events >= 0.2
+"""

@@ -83,3 +83,58 @@ def time_intelligence(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
     return (out.join(prior, "_pdate", "left")
             .select("date", "date_sk", "daily_total", "mtd_total", "rolling_28d_total",
                     F.col("prior_year_total").cast(SUM).alias("prior_year_total")))
+
+
+# Reference SQL (DuckDB dialect) over the input views.
+def _clean_sql() -> str:
+    from farebox.operators.cleanse import CLEAN_TRIPS_SQL
+    return CLEAN_TRIPS_SQL
+
+
+def _fact_sql() -> str:
+    from farebox.operators.star import FACT_TRIP_SQL
+    return FACT_TRIP_SQL
+
+
+REVENUE_BY_ZONE_MONTH_SQL = f"""
+SELECT pu_location_id AS location_id, CAST(date_trunc('month', partition_date) AS DATE) AS partition_month,
+       count(*) AS trips,
+       CAST(coalesce(sum(total_amount) FILTER (WHERE total_amount > 0), 0) AS DECIMAL(20,2)) AS gross,
+       CAST(coalesce(sum(total_amount) FILTER (WHERE total_amount < 0), 0) AS DECIMAL(20,2)) AS refunds,
+       CAST(coalesce(sum(total_amount) FILTER (WHERE total_amount > 0), 0)
+            + coalesce(sum(total_amount) FILTER (WHERE total_amount < 0), 0) AS DECIMAL(20,2)) AS net
+FROM ({_clean_sql()}) GROUP BY ALL
+"""
+
+ROBUST_DISTANCE_SQL = f"""
+WITH d AS (SELECT pu_location_id AS location_id, CAST(trip_distance AS DOUBLE) AS d
+           FROM ({_clean_sql()}) WHERE trip_distance > 0),
+b AS (SELECT location_id, count(*) AS trips, quantile_cont(d, 0.05) AS lo, quantile_cont(d, 0.5) AS med,
+             quantile_cont(d, 0.95) AS hi FROM d GROUP BY ALL)
+SELECT b.location_id, b.trips, b.med AS median_distance,
+       (SELECT avg(d.d) FROM d WHERE d.location_id IS NOT DISTINCT FROM b.location_id
+          AND d.d >= b.lo AND d.d <= b.hi) AS trimmed_mean
+FROM b
+"""
+
+REVENUE_PER_MILE_SQL = f"""
+SELECT pu_location_id AS location_id, count(*) AS trips, CAST(sum(total_amount) AS DECIMAL(20,2)) AS revenue,
+       CAST(sum(trip_distance) AS DECIMAL(20,2)) AS miles,
+       CAST(sum(total_amount) AS DOUBLE) / nullif(CAST(sum(trip_distance) AS DOUBLE), 0) AS revenue_per_mile
+FROM ({_clean_sql()}) WHERE trip_distance > 0 AND total_amount IS NOT NULL GROUP BY ALL
+"""
+
+TIME_INTELLIGENCE_SQL = """
+WITH f AS ({0}),
+cal AS (SELECT CAST(d AS DATE) AS date FROM range(DATE '2024-01-01', DATE '2025-01-01', INTERVAL 1 DAY) t(d)),
+daily AS (SELECT cal.date, CAST(strftime(cal.date, '%Y%m%d') AS INTEGER) AS date_sk,
+                 CAST(coalesce(sum(f.total_amount), 0) AS DECIMAL(20,2)) AS daily_total
+          FROM cal LEFT JOIN f ON f.date_sk = CAST(strftime(cal.date, '%Y%m%d') AS INTEGER) GROUP BY ALL)
+SELECT a.date, a.date_sk, a.daily_total,
+       CAST((SELECT sum(b.daily_total) FROM daily b WHERE date_trunc('month', b.date) = date_trunc('month', a.date)
+             AND b.date <= a.date) AS DECIMAL(20,2)) AS mtd_total,
+       CAST((SELECT sum(b.daily_total) FROM daily b WHERE b.date BETWEEN a.date - 27 AND a.date) AS DECIMAL(20,2))
+         AS rolling_28d_total,
+       CAST(NULL AS DECIMAL(20,2)) AS prior_year_total
+FROM daily a
+""".format(_fact_sql())

@@ -261,3 +261,226 @@ def refund_pairs(raw: DataFrame) -> DataFrame:
     return groups.agg(
         F.coalesce(F.sum(F.least("pos", "neg")), F.lit(0)).cast("long").alias("refund_pairs"),
         F.count_if((F.col("pos") > 0) & (F.col("neg") > 0)).alias("groups_with_pairs"))
+
+
+def evolving_file_report(raw: DataFrame) -> DataFrame:
+    """Per landed file: landing time, rows and rows where the newer column is filled."""
+    return raw.groupBy("source_file").agg(
+        F.max("landed_at").alias("landed_at"),
+        F.count(F.lit(1)).alias("row_count"),
+        F.count("cbd_congestion_fee").alias("cbd_filled_rows"))
+
+
+def bronze_profile(raw: DataFrame, flagged: DataFrame, zones: DataFrame) -> DataFrame:
+    """One long-format report over raw trips: (section, item, value, detail).
+
+    Sections are the individual profiles (range, nulls, findings, months,
+    vendors, segments, outliers, key collisions, refund pairs, orphan keys),
+    each one aggregate, reshaped to text items and numeric values.
+    """
+    def rows(df: DataFrame, section: str, item, value, detail=None) -> DataFrame:
+        return df.select(F.lit(section).alias("section"), item.cast("string").alias("item"),
+                         value.cast("double").alias("value"),
+                         (detail if detail is not None else F.lit(None)).cast("string").alias("detail"))
+
+    rng = profile_range(raw)
+    parts = [
+        rows(rng, "range", F.lit("row_count"), F.col("row_count")),
+        rows(rng, "range", F.lit("null_pickups"), F.col("null_pickups")),
+        rows(rng, "range", F.lit("min_pickup"), F.lit(None), F.col("min_pickup")),
+        rows(rng, "range", F.lit("max_pickup"), F.lit(None), F.col("max_pickup")),
+        rows(profile_nulls(raw), "nulls", F.col("column_name"), F.col("null_count"), F.col("null_pct")),
+        rows(null_patterns(raw), "null_patterns", F.array_join("null_columns", ","), F.col("rows")),
+        rows(profile_findings(flagged), "findings", F.col("flag"), F.col("hits"), F.col("pct")),
+        rows(rows_by_month(raw), "rows_by_month", F.col("pickup_month"), F.col("rows")),
+        rows(file_period_mismatch(raw), "file_period_mismatch", F.col("source_file"), F.col("mismatched"),
+             F.col("rows")),
+        rows(flag_rate_by_vendor(raw), "null_block_by_vendor", F.col("vendor_id"), F.col("rate"),
+             F.col("rows")),
+        rows(segment_percentiles(raw), "distance_p50", F.col("segment"), F.col("p50")),
+        rows(segment_percentiles(raw), "distance_p99", F.col("segment"), F.col("p99")),
+        rows(outlier_share(raw), "over_100_miles", F.col("segment"), F.col("over_limit"), F.col("share_pct")),
+        rows(capped_mean(raw), "capped_mean", F.concat_ws(":", "segment", "mode"), F.col("mean_distance")),
+        rows(key_collisions(raw, {"seven": SEVEN_KEY, "all": tuple(raw.columns)}), "key_collisions",
+             F.col("key_name"), F.col("surplus_rows"), F.col("duplicate_groups")),
+        rows(refund_pairs(raw), "refund_pairs", F.lit("refund_pairs"), F.col("refund_pairs")),
+        rows(orphan_zone_keys(raw, zones), "orphan_zone_keys", F.concat_ws(":", "role", "location_id"),
+             F.col("trips")),
+        rows(segment_zone_profile(raw, zones), "null_block_zones",
+             F.concat_ws(":", "role", "location_id"), F.col("trips"), F.col("zone")),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+# Reference SQL (DuckDB dialect) over views trip_records and taxi_zones.
+def _flagged_sql() -> str:
+    from farebox.operators.cleanse import FLAGGED_TRIPS_SQL
+    return FLAGGED_TRIPS_SQL
+
+
+def _trip_columns() -> list[str]:
+    from farebox.sources.tables import TRIP_SCHEMA
+    return TRIP_SCHEMA.fieldNames()
+
+
+SEGMENT_SQL = "CASE WHEN passenger_count IS NULL THEN 'null_block' ELSE 'normal' END"
+
+PROFILE_SCHEMA_SQL = """
+SELECT CAST(ordinal_position AS INTEGER) AS ordinal, column_name,
+       CASE data_type WHEN 'INTEGER' THEN 'int' WHEN 'BIGINT' THEN 'bigint' WHEN 'DOUBLE' THEN 'double'
+                      WHEN 'VARCHAR' THEN 'string' WHEN 'TIMESTAMP' THEN 'timestamp_ntz'
+                      ELSE lower(data_type) END AS data_type,
+       is_nullable = 'YES' AS nullable
+FROM information_schema.columns WHERE table_name = 'trip_records'
+"""
+
+PROFILE_RANGE_SQL = """
+SELECT count(*) AS row_count, min(tpep_pickup_datetime) AS min_pickup, max(tpep_pickup_datetime) AS max_pickup,
+       count(*) FILTER (WHERE tpep_pickup_datetime IS NULL) AS null_pickups
+FROM trip_records
+"""
+
+PROFILE_NULLS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE \"{c}\" IS NULL) AS null_count, "
+    f"CASE WHEN count(*) > 0 THEN 100.0 * count(*) FILTER (WHERE \"{c}\" IS NULL) / count(*) END AS null_pct "
+    f"FROM trip_records" for c in _trip_columns())
+
+NULL_PATTERNS_SQL = (
+    "SELECT list_filter([" + ", ".join(f"CASE WHEN \"{c}\" IS NULL THEN '{c}' END" for c in _trip_columns())
+    + "], lambda x: x IS NOT NULL) AS null_columns, count(*) AS rows FROM trip_records GROUP BY ALL")
+
+PROFILE_FINDINGS_SQL = f"""
+WITH f AS ({_flagged_sql()}),
+n AS (SELECT count(*) AS total FROM f),
+names(flag) AS (VALUES ('IMPOSSIBLE_DURATION'), ('EXCESSIVE_DURATION'), ('IMPOSSIBLE_DISTANCE'), ('NULL_BLOCK'),
+                       ('NEGATIVE_FARE'), ('NEGATIVE_TOTAL'), ('ZERO_DISTANCE'), ('ZERO_PASSENGERS'),
+                       ('UNKNOWN_VENDOR'), ('OUT_OF_PERIOD')),
+h AS (SELECT flag, count(*) AS hits FROM f, UNNEST(f.flags) AS t(flag) GROUP BY flag)
+SELECT names.flag, coalesce(h.hits, 0) AS hits,
+       CASE WHEN n.total > 0 THEN 100.0 * coalesce(h.hits, 0) / n.total END AS pct
+FROM names LEFT JOIN h USING (flag), n
+"""
+
+ROWS_BY_MONTH_SQL = """
+SELECT CAST(date_trunc('month', tpep_pickup_datetime) AS DATE) AS pickup_month, count(*) AS rows
+FROM trip_records GROUP BY ALL
+"""
+
+FILE_PERIOD_MISMATCH_SQL = """
+WITH r AS (
+  SELECT source_file, tpep_pickup_datetime AS p,
+         CASE WHEN regexp_matches(source_file, '[0-9]{4}-[0-9]{2}')
+               AND CAST(regexp_extract(source_file, '([0-9]{4})-([0-9]{2})', 2) AS INTEGER) BETWEEN 1 AND 12
+              THEN make_date(CAST(regexp_extract(source_file, '([0-9]{4})-([0-9]{2})', 1) AS INTEGER),
+                             CAST(regexp_extract(source_file, '([0-9]{4})-([0-9]{2})', 2) AS INTEGER), 1)
+         END AS file_month
+  FROM trip_records)
+SELECT source_file, file_month, count(*) AS rows,
+       count(*) FILTER (WHERE p IS NOT NULL AND file_month IS NOT NULL
+                        AND CAST(date_trunc('month', p) AS DATE) <> file_month) AS mismatched
+FROM r GROUP BY ALL
+"""
+
+FLAG_RATE_BY_VENDOR_SQL = """
+SELECT VendorID AS vendor_id, count(*) AS rows, count(*) FILTER (WHERE passenger_count IS NULL) AS null_block_rows,
+       count(*) FILTER (WHERE passenger_count IS NULL) / count(*) AS rate
+FROM trip_records GROUP BY ALL
+"""
+
+SEGMENT_ZONE_PROFILE_SQL = """
+WITH s AS (SELECT * FROM trip_records WHERE passenger_count IS NULL),
+r AS (SELECT 'pickup' AS role, PULocationID AS location_id, trip_distance FROM s
+      UNION ALL SELECT 'dropoff', DOLocationID, trip_distance FROM s)
+SELECT role, location_id, z.Zone AS zone, count(*) AS trips, avg(trip_distance) AS mean_distance
+FROM r LEFT JOIN taxi_zones z ON z.LocationID = r.location_id GROUP BY ALL
+"""
+
+SEGMENT_PERCENTILES_SQL = f"""
+SELECT {SEGMENT_SQL} AS segment, count(*) AS rows,
+       quantile_cont(trip_distance, 0.5) AS p50, quantile_cont(trip_distance, 0.9) AS p90,
+       quantile_cont(trip_distance, 0.99) AS p99, max(trip_distance) AS max_distance,
+       avg(trip_distance) AS mean_distance
+FROM trip_records GROUP BY ALL
+"""
+
+OUTLIER_SHARE_SQL = f"""
+SELECT {SEGMENT_SQL} AS segment, count(*) AS rows, count(*) FILTER (WHERE trip_distance > 100) AS over_limit,
+       100.0 * count(*) FILTER (WHERE trip_distance > 100) / count(*) AS share_pct
+FROM trip_records GROUP BY ALL
+"""
+
+CAPPED_MEAN_SQL = f"""
+SELECT {SEGMENT_SQL} AS segment, 'drop' AS mode, count(trip_distance) FILTER (WHERE trip_distance <= 100) AS rows_used,
+       avg(trip_distance) FILTER (WHERE trip_distance <= 100) AS mean_distance
+FROM trip_records GROUP BY ALL
+UNION ALL
+SELECT {SEGMENT_SQL}, 'clamp', count(trip_distance), avg(least(trip_distance, 100.0))
+FROM trip_records GROUP BY ALL
+"""
+
+FLAG_RATE_OVER_TIME_SQL = """
+SELECT 'month' AS grain, CAST(date_trunc('month', tpep_pickup_datetime) AS DATE) AS period_start, count(*) AS rows,
+       count(*) FILTER (WHERE passenger_count IS NULL) AS hits,
+       count(*) FILTER (WHERE passenger_count IS NULL) / count(*) AS rate
+FROM trip_records WHERE tpep_pickup_datetime IS NOT NULL GROUP BY ALL
+UNION ALL
+SELECT 'day', CAST(tpep_pickup_datetime AS DATE), count(*), count(*) FILTER (WHERE passenger_count IS NULL),
+       count(*) FILTER (WHERE passenger_count IS NULL) / count(*)
+FROM trip_records WHERE tpep_pickup_datetime IS NOT NULL GROUP BY ALL
+"""
+
+FLAG_RATE_PROJECTION_SQL = f"""
+WITH m AS (SELECT month(period_start) AS x, rate FROM ({FLAG_RATE_OVER_TIME_SQL})
+           WHERE grain = 'month' AND period_start BETWEEN DATE '2024-01-01' AND DATE '2024-03-01'),
+fit AS (SELECT regr_slope(rate, x) AS slope, regr_intercept(rate, x) AS intercept, count(*) AS n FROM m)
+SELECT CAST(DATE '2024-01-01' + INTERVAL (x - 1) MONTH AS DATE) AS month, intercept + slope * x AS projected_rate,
+       slope, intercept
+FROM fit, (SELECT unnest([4, 5, 6]) AS x) WHERE n >= 2
+"""
+
+TOP_ZONES_BY_RATE_SQL = """
+WITH z AS (SELECT PULocationID AS location_id, count(*) AS trips,
+                  count(*) FILTER (WHERE passenger_count IS NULL) AS hits
+           FROM trip_records WHERE PULocationID IS NOT NULL GROUP BY ALL HAVING count(*) >= 10000)
+SELECT CAST(row_number() OVER (ORDER BY hits / trips DESC, location_id) AS INTEGER) AS rank, location_id,
+       t.Zone AS zone, trips, hits, hits / trips AS rate
+FROM z LEFT JOIN taxi_zones t ON t.LocationID = z.location_id
+QUALIFY rank <= 10
+"""
+
+ORPHAN_ZONE_KEYS_SQL = """
+WITH r AS (SELECT 'pickup' AS role, PULocationID AS location_id FROM trip_records
+           UNION ALL SELECT 'dropoff', DOLocationID FROM trip_records)
+SELECT role, location_id, count(*) AS trips FROM r
+WHERE location_id IS NOT NULL AND location_id NOT IN (SELECT LocationID FROM taxi_zones WHERE LocationID IS NOT NULL)
+GROUP BY ALL
+"""
+
+KEY_COLLISIONS_SQL = """
+WITH seven AS (SELECT count(*) AS n FROM trip_records GROUP BY tpep_pickup_datetime, tpep_dropoff_datetime,
+                 PULocationID, DOLocationID, trip_distance, fare_amount, VendorID HAVING count(*) > 1),
+nine AS (SELECT count(*) AS n FROM trip_records GROUP BY tpep_pickup_datetime, tpep_dropoff_datetime,
+                 PULocationID, DOLocationID, trip_distance, fare_amount, total_amount, payment_type, VendorID
+         HAVING count(*) > 1),
+everything AS (SELECT count(*) AS n FROM trip_records GROUP BY {all_columns} HAVING count(*) > 1)
+SELECT 'seven' AS key_name, count(*) AS duplicate_groups, CAST(coalesce(sum(n - 1), 0) AS BIGINT) AS surplus_rows FROM seven
+UNION ALL SELECT 'nine', count(*), CAST(coalesce(sum(n - 1), 0) AS BIGINT) FROM nine
+UNION ALL SELECT 'all', count(*), CAST(coalesce(sum(n - 1), 0) AS BIGINT) FROM everything
+""".format(all_columns=", ".join(f'"{c}"' for c in _trip_columns()))
+
+REFUND_PAIRS_SQL = """
+WITH g AS (SELECT count(*) FILTER (WHERE total_amount > 0) AS pos, count(*) FILTER (WHERE total_amount < 0) AS neg
+           FROM trip_records GROUP BY tpep_pickup_datetime, tpep_dropoff_datetime, PULocationID, DOLocationID,
+                                      trip_distance, payment_type, VendorID, abs(total_amount))
+SELECT CAST(coalesce(sum(least(pos, neg)), 0) AS BIGINT) AS refund_pairs,
+       count(*) FILTER (WHERE pos > 0 AND neg > 0) AS groups_with_pairs
+FROM g
+"""
+
+SCAN_EVOLVING_SCHEMA_SQL = """
+SELECT source_file, max(landed_at) AS landed_at, count(*) AS row_count, count(cbd_congestion_fee) AS cbd_filled_rows
+FROM trip_records GROUP BY ALL
+"""

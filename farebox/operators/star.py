@@ -158,3 +158,70 @@ def borough_filtered_trips(fact: DataFrame, dim_zone: DataFrame, grants: DataFra
                .select(F.col("zone_sk").alias("pickup_zone_sk"), F.col("borough").alias("pickup_borough")))
     return fact.join(bounded_broadcast(visible), "pickup_zone_sk", "inner").select(
         "trip_id", "pickup_zone_sk", "pickup_borough")
+
+
+# Reference SQL (DuckDB dialect) over views trip_records, taxi_zones and zone_updates.
+def _sql() -> tuple[str, str]:
+    from farebox.operators.cleanse import CLEAN_TRIPS_SQL
+    from farebox.operators.dimensions import ZONE_HISTORY_MERGE_SQL
+    return CLEAN_TRIPS_SQL, ZONE_HISTORY_MERGE_SQL
+
+
+FACT_SEQUENCE_NUMBERS_SQL = """
+SELECT trip_id, CAST(row_number() OVER (ORDER BY pickup_ts, trip_id) AS BIGINT) AS trip_sk FROM ({0})
+""".format(_sql()[0])
+
+ZONE_ASOF_LOOKUP_SQL = """
+WITH c AS ({0}), z AS ({1})
+SELECT c.trip_id, CAST(coalesce(pz.zone_sk, -1) AS BIGINT) AS pickup_zone_sk,
+       CAST(coalesce(dz.zone_sk, -1) AS BIGINT) AS dropoff_zone_sk
+FROM c
+LEFT JOIN z pz ON pz.location_id = c.pu_location_id AND pz.location_id <> -1 AND pz.valid_from <= c.partition_date
+             AND (pz.valid_to IS NULL OR c.partition_date < pz.valid_to)
+LEFT JOIN z dz ON dz.location_id = c.do_location_id AND dz.location_id <> -1 AND dz.valid_from <= c.partition_date
+             AND (dz.valid_to IS NULL OR c.partition_date < dz.valid_to)
+""".format(*_sql())
+
+FACT_TRIP_SQL = """
+WITH c AS ({0}), z AS ({1}),
+v(vendor_sk, vendor_id) AS (VALUES (-1, 0), (1, 1), (2, 2), (3, 6)),
+p(payment_sk, payment_type) AS (VALUES (-1, 0), (1, 1), (2, 2), (3, 3), (4, 4), (5, 5), (6, 6))
+SELECT CAST(row_number() OVER (ORDER BY c.pickup_ts, c.trip_id) AS BIGINT) AS trip_sk, c.trip_id,
+       CAST(CASE WHEN c.partition_date >= DATE '2024-01-01' AND c.partition_date < DATE '2025-01-01'
+            THEN CAST(strftime(c.partition_date, '%Y%m%d') AS INTEGER) ELSE -1 END AS INTEGER) AS date_sk,
+       CAST(coalesce(pz.zone_sk, -1) AS BIGINT) AS pickup_zone_sk, CAST(coalesce(dz.zone_sk, -1) AS BIGINT) AS dropoff_zone_sk,
+       CAST(coalesce(v.vendor_sk, -1) AS INTEGER) AS vendor_sk, CAST(coalesce(p.payment_sk, -1) AS INTEGER) AS payment_sk,
+       c.passenger_count, c.trip_distance, c.trip_duration_min, c.fare_amount, c.total_amount,
+       c.congestion_surcharge, c.airport_fee, c.is_billable,
+       list_contains(c.dq_flags, 'NULL_BLOCK') AS is_null_block,
+       list_contains(c.dq_flags, 'ZERO_DISTANCE') AS is_zero_distance,
+       list_contains(c.dq_flags, 'NEGATIVE_FARE') OR list_contains(c.dq_flags, 'NEGATIVE_TOTAL') AS is_negative_amount,
+       list_contains(c.dq_flags, 'UNKNOWN_VENDOR') AS is_unknown_vendor,
+       CAST(len(c.dq_flags) AS BIGINT) AS dq_flag_count
+FROM c
+LEFT JOIN z pz ON pz.location_id = c.pu_location_id AND pz.location_id <> -1 AND pz.valid_from <= c.partition_date
+             AND (pz.valid_to IS NULL OR c.partition_date < pz.valid_to)
+LEFT JOIN z dz ON dz.location_id = c.do_location_id AND dz.location_id <> -1 AND dz.valid_from <= c.partition_date
+             AND (dz.valid_to IS NULL OR c.partition_date < dz.valid_to)
+LEFT JOIN v ON v.vendor_id = c.vendor_id
+LEFT JOIN p ON p.payment_type = c.payment_type
+""".format(*_sql())
+
+UNKNOWN_MEMBER_USAGE_SQL = f"""
+WITH f AS ({FACT_TRIP_SQL}), n AS (SELECT count(*) AS total FROM f),
+u AS (SELECT 'date' AS role, count(*) FILTER (WHERE date_sk = -1) AS unknown_rows FROM f
+      UNION ALL SELECT 'pickup_zone', count(*) FILTER (WHERE pickup_zone_sk = -1) FROM f
+      UNION ALL SELECT 'dropoff_zone', count(*) FILTER (WHERE dropoff_zone_sk = -1) FROM f
+      UNION ALL SELECT 'vendor', count(*) FILTER (WHERE vendor_sk = -1) FROM f
+      UNION ALL SELECT 'payment', count(*) FILTER (WHERE payment_sk = -1) FROM f)
+SELECT role, unknown_rows, CASE WHEN total > 0 THEN unknown_rows / total END AS share FROM u, n
+"""
+
+BOROUGH_FILTERED_TRIPS_SQL = """
+WITH f AS ({0}), z AS ({1}),
+g AS (SELECT DISTINCT lower(trim(borough)) AS b FROM borough_grants
+      WHERE lower(trim(user_name)) = 'analyst_03' AND borough IS NOT NULL)
+SELECT f.trip_id, f.pickup_zone_sk, z.borough AS pickup_borough
+FROM f JOIN z ON z.zone_sk = f.pickup_zone_sk
+WHERE z.zone_sk <> -1 AND lower(trim(z.borough)) IN (SELECT b FROM g)
+""".format(FACT_TRIP_SQL, _sql()[1])

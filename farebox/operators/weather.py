@@ -85,3 +85,41 @@ def trips_by_weather_band(clean: DataFrame, weather: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("trips"),
         F.coalesce(F.sum("total_amount"), F.lit(0)).cast(T.DecimalType(20, 2)).alias("revenue"),
         F.avg("trip_duration_min").alias("mean_duration_min"))
+
+
+# Reference SQL (DuckDB dialect) over the input views.
+CLEAN_WEATHER_HOURLY_SQL = """
+WITH g AS (SELECT h AS hour_ts FROM range(TIMESTAMP '2024-01-01 00:00:00', TIMESTAMP '2024-04-01 00:00:00',
+                                          INTERVAL 1 HOUR) t(h)),
+w AS (SELECT DISTINCT hour_ts, temperature_c, precipitation_mm FROM weather_hourly)
+SELECT g.hour_ts, w.temperature_c, w.precipitation_mm, w.hour_ts IS NULL AS is_missing
+FROM g LEFT JOIN w USING (hour_ts)
+"""
+
+_BANDS_SQL = """
+CAST(CASE WHEN temperature_c IS NULL THEN -1 WHEN temperature_c < 0 THEN 1 WHEN temperature_c < 10 THEN 2
+          WHEN temperature_c < 20 THEN 3 ELSE 4 END AS INTEGER) AS temp_band,
+CAST(CASE WHEN precipitation_mm IS NULL THEN -1 WHEN precipitation_mm = 0 THEN 0 WHEN precipitation_mm < 2.5 THEN 1
+          WHEN precipitation_mm < 7.6 THEN 2 ELSE 3 END AS INTEGER) AS precip_band"""
+
+
+def _clean_sql() -> str:
+    from farebox.operators.cleanse import CLEAN_TRIPS_SQL
+    return CLEAN_TRIPS_SQL
+
+
+TRIPS_WITH_WEATHER_SQL = f"""
+WITH w AS (SELECT DISTINCT hour_ts, temperature_c, precipitation_mm FROM weather_hourly),
+c AS (SELECT trip_id, date_trunc('hour', pickup_ts) AS hour_ts, total_amount, trip_duration_min FROM ({_clean_sql()}))
+SELECT c.trip_id, c.hour_ts, w.temperature_c, w.precipitation_mm, {_BANDS_SQL}
+FROM c LEFT JOIN w USING (hour_ts)
+"""
+
+TRIPS_BY_WEATHER_BAND_SQL = f"""
+WITH w AS (SELECT DISTINCT hour_ts, temperature_c, precipitation_mm FROM weather_hourly),
+c AS (SELECT trip_id, date_trunc('hour', pickup_ts) AS hour_ts, total_amount, trip_duration_min FROM ({_clean_sql()})),
+b AS (SELECT c.total_amount, c.trip_duration_min, {_BANDS_SQL} FROM c LEFT JOIN w USING (hour_ts))
+SELECT temp_band, precip_band, count(*) AS trips, CAST(coalesce(sum(total_amount), 0) AS DECIMAL(20,2)) AS revenue,
+       avg(trip_duration_min) AS mean_duration_min
+FROM b GROUP BY ALL
+"""
