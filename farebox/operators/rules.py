@@ -55,10 +55,16 @@ def keep_rules(rules: tuple[Rule, ...] = TRIP_RULES) -> tuple[Rule, ...]:
 
 
 def flag_array(rules: tuple[Rule, ...]) -> Column:
-    """Names of the rules that are true, in catalogue order; empty, never NULL."""
+    """Names of the rules that are true, in catalogue order; empty, never NULL.
+
+    Built as a concatenation of one-element or empty arrays, which stays inside
+    whole-stage code generation (a filtering lambda would not).
+    """
+    empty = F.array().cast("array<string>")
     if not rules:
-        return F.array().cast("array<string>")
-    return F.array_compact(F.array(*[F.when(r.column(), F.lit(r.name)) for r in rules]))
+        return empty
+    return F.concat(*[F.when(F.coalesce(r.column(), F.lit(False)), F.array(F.lit(r.name))).otherwise(empty)
+                      for r in rules])
 
 
 def quarantine_reasons(rules: tuple[Rule, ...] = TRIP_RULES) -> Column:

@@ -30,9 +30,17 @@ MAX_BROADCAST_ROWS = 1_000_000
 
 
 def bounded_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast hint for a dimension proven small by counting it; else the plain frame."""
-    n = dim.count()
-    return F.broadcast(dim) if n <= max_rows else dim
+    """Broadcast hint for a side proven small by counting it; else the plain frame.
+
+    The side is cached while it is counted, so a dimension derived by a
+    longer plan is computed once for the check and the broadcast. A side over
+    the bound is released and left to a shuffle join.
+    """
+    cached = dim.cache()
+    if cached.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(cached)
+    cached.unpersist()
+    return dim
 
 
 def lookup_surrogate(fact: DataFrame, dim: DataFrame, natural: str, dim_natural: str, sk: str,
@@ -43,26 +51,33 @@ def lookup_surrogate(fact: DataFrame, dim: DataFrame, natural: str, dim_natural:
     return joined.withColumn(out, F.coalesce(F.col("_sk"), F.lit(-1)).cast("int")).drop("_nk", "_sk")
 
 
-def asof_lookup(fact: DataFrame, dim_zone: DataFrame, location: str, on_date: str, out: str) -> DataFrame:
+def zone_versions(dim_zone: DataFrame) -> DataFrame:
+    """The versioned rows of the zone dimension, shaped for as-of lookups and size-checked."""
+    return bounded_broadcast(dim_zone.filter(F.col("location_id") != -1).select(
+        F.col("location_id").alias("_loc"), F.col("zone_sk").alias("_zsk"),
+        F.col("valid_from").alias("_vf"), F.col("valid_to").alias("_vt")))
+
+
+def asof_lookup(fact: DataFrame, versions: DataFrame, location: str, on_date: str, out: str) -> DataFrame:
     """Zone version in force on ``on_date``: valid_from <= d < valid_to (open end allowed).
 
     The equality on location keeps this a hash join; the interval is a residual
     condition. Empty intervals match nothing and at most one version matches.
+    ``versions`` comes from ``zone_versions``.
     """
-    v = dim_zone.filter(F.col("location_id") != -1).select(
-        F.col("location_id").alias("_loc"), F.col("zone_sk").alias("_zsk"),
-        F.col("valid_from").alias("_vf"), F.col("valid_to").alias("_vt"))
-    cond = ((fact[location] == F.col("_loc")) & (F.col("_vf") <= fact[on_date])
-            & (F.col("_vt").isNull() | (fact[on_date] < F.col("_vt"))))
-    joined = fact.join(bounded_broadcast(v), cond, "left")
+    cond = ((fact[location] == versions["_loc"]) & (versions["_vf"] <= fact[on_date])
+            & (versions["_vt"].isNull() | (fact[on_date] < versions["_vt"])))
+    joined = fact.join(versions, cond, "left")
     return joined.withColumn(out, F.coalesce(F.col("_zsk"), F.lit(-1)).cast("long")).drop(
         "_loc", "_zsk", "_vf", "_vt")
 
 
 def zone_asof_lookup(clean: DataFrame, dim_zone: DataFrame) -> DataFrame:
     """Both zone roles resolved on the pickup date."""
-    out = asof_lookup(clean, dim_zone, "pu_location_id", "partition_date", "pickup_zone_sk")
-    return asof_lookup(out, dim_zone, "do_location_id", "partition_date", "dropoff_zone_sk")
+    versions = zone_versions(dim_zone)
+    out = asof_lookup(clean, versions, "pu_location_id", "partition_date", "pickup_zone_sk")
+    return asof_lookup(out, versions.alias("dropoff_versions"), "do_location_id", "partition_date",
+                       "dropoff_zone_sk")
 
 
 def sequence_numbers(df: DataFrame, order: list[str], out: str = "trip_sk",
