@@ -21,30 +21,20 @@ def double_text(c: str | Column) -> Column:
     """Render a double in shortest round-trip decimal form, never in exponent form.
 
     Spark's string cast already gives the shortest digits, but switches to
-    exponent notation below 1e-3 and from 1e7 up ('1.0E7'); those cases are
-    rewritten by moving the decimal point, so 1e7 reads '10000000.0' and 1e-4
-    reads '0.0001'. At least one fractional digit is always present.
+    exponent notation below 1e-3 and from 1e7 up ('1.0E7'). Those values are
+    re-rendered through an exact decimal cast (the cast keeps the shortest
+    digits), so 1e7 reads '10000000.0' and 1e-4 reads '0.0001'. At least one
+    fractional digit is always present. Magnitudes of 1e28 and above, or below
+    1e-20, keep the exponent form.
     """
-    s = _col(c).cast("string")
-    pattern = r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$"
-    sign = F.regexp_extract(s, pattern, 1)
-    lead = F.regexp_extract(s, pattern, 2)
-    frac = F.regexp_extract(s, pattern, 3)
-    exp = F.regexp_extract(s, pattern, 4).cast("int")
-    digits = F.concat(lead, F.regexp_replace(frac, "0+$", ""))
-    n = F.length(digits)
-    positive = F.when(
-        n <= exp + 1,
-        F.concat(digits, F.repeat(F.lit("0"), exp + 1 - n), F.lit(".0")),
-    ).otherwise(
-        F.concat(F.substring(digits, F.lit(1), exp + 1), F.lit("."),
-                 F.substring(digits, exp + 2, n)),
-    )
-    negative = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
-    expanded = F.concat(sign, F.when(exp >= 0, positive).otherwise(negative))
-    # Only exponent forms contain 'E' ('NaN' and 'Infinity' do not); the
-    # rewrite branch is evaluated for those rows alone.
-    return F.when(s.contains("E"), expanded).otherwise(s)
+    x = _col(c)
+    s = x.cast("string")
+    big = x.try_cast(T.DecimalType(38, 10)).cast("string")
+    small = x.try_cast(T.DecimalType(38, 37)).cast("string")
+    plain = F.regexp_replace(F.when(F.abs(x) >= 1, big).when(F.abs(x) >= 1e-20, small), "0+$", "")
+    plain = F.when(plain.endswith("."), F.concat(plain, F.lit("0"))).otherwise(plain)
+    # Only exponent forms contain 'E' ('NaN' and 'Infinity' do not).
+    return F.when(s.contains("E"), F.coalesce(plain, s)).otherwise(s)
 
 
 def value_text(c: str | Column, dtype: T.DataType) -> Column:

@@ -8,9 +8,11 @@ table by partition. No watermark is used: pickups can be years old and must
 be kept.
 
 Each batch's clean trips are merged into the clean table by trip_id: a trip
-keeps the row from the first file where it arrived clean. Quarantined rows
-accumulate. Both sinks are keyed by batch id, so a replayed batch rewrites
-its own output, and the checkpoint records which manifest files are done.
+keeps the row from the first file where it arrived clean. The clean table is
+partitioned by pickup date and batch id, so the merge reads only the dates
+the batch touches. Quarantined rows accumulate. Both sinks are keyed by batch
+id, so a replayed batch rewrites its own output, and the checkpoint records
+which manifest files are done.
 """
 
 from __future__ import annotations
@@ -35,9 +37,14 @@ def silver_batch(spark: SparkSession, files: list[str], landing_path: str, clean
     _, clean, quarantine = cleanse.silver_frames(raw)
     earlier = _clean_log(spark, clean_path)
     if earlier is not None:
-        seen = earlier.filter(F.col("batch_id") < batch_id).select("trip_id")
-        clean = clean.join(seen, "trip_id", "left_anti")
-    write_batch(clean, clean_path, batch_id)
+        # trip_id fixes the pickup date, so only the batch's own dates can hold it;
+        # the semi-join prunes the clean table to those date partitions.
+        dates = clean.select("partition_date").distinct()
+        seen = (earlier.filter(F.col("batch_id") < batch_id)
+                .join(F.broadcast(dates), "partition_date", "left_semi")
+                .select("partition_date", "trip_id"))
+        clean = clean.join(seen, ["partition_date", "trip_id"], "left_anti")
+    write_batch(clean, clean_path, batch_id, ("partition_date",))
     write_batch(quarantine, quarantine_path, batch_id)
 
 
