@@ -118,10 +118,15 @@ def gold_checks(clean: DataFrame, fact: DataFrame, dims: dict[str, DataFrame],
     return _as_rows(one, ["grain", "keys_not_null", "foreign_keys", "one_current", "money"])
 
 
-def run_checks(results: DataFrame) -> list[tuple[str, int]]:
-    """Evaluate check rows (one small action) and raise if any failed."""
+def run_checks(results: DataFrame, expect_positive: tuple[str, ...] = ()) -> list[tuple[str, int]]:
+    """Evaluate check rows (one small action) and raise if any failed.
+
+    A check passes when its count is zero, or, for names in ``expect_positive``
+    (counts that prove something was found), when it is above zero.
+    """
     rows = [(r["check_name"], int(r["violations"])) for r in results.collect()]
-    failed = [f"{name} ({n} violations)" for name, n in rows if n != 0]
+    failed = [f"{name} ({n})" for name, n in rows
+              if (n <= 0 if name in expect_positive else n != 0)]
     if failed:
         raise CheckFailed("failed checks: " + ", ".join(failed))
     return rows

@@ -105,6 +105,18 @@ def read_zone_lookup(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, ZONE_SCHEMA)
 
 
+def read_zone_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The zone lookup as delivered in CSV form (header row), under the same fixed schema."""
+    return (spark.read.schema(ZONE_SCHEMA).option("header", True).option("mode", "FAILFAST")
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+
+
+def register_view(df: DataFrame, name: str) -> DataFrame:
+    """Name a stage for later SQL; returns the frame unchanged."""
+    df.createOrReplaceTempView(name)
+    return df
+
+
 def read_zone_updates(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, ZONE_UPDATES_SCHEMA)
 
