@@ -247,20 +247,21 @@ def fact_sequence_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.fact_sequence_numbers(_silver(spark, data_dir)[1])
 
 
-def fact_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_trip(spark: SparkSession, data_dir: str, numbered: bool = True) -> DataFrame:
     clean = _silver(spark, data_dir)[1]
     return star.fact_trip(clean, _zone_history(spark, data_dir), dimensions.dim_vendor(spark),
-                          dimensions.dim_payment(spark))
+                          dimensions.dim_payment(spark), numbered=numbered)
 
 
 def unknown_member_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star.unknown_member_usage(fact_trip(spark, data_dir))
+    return star.unknown_member_usage(fact_trip(spark, data_dir, numbered=False))
 
 
 def gold_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = _silver(spark, data_dir)[1]
     dim_zone = _zone_history(spark, data_dir)
-    fact = star.fact_trip(clean, dim_zone, dimensions.dim_vendor(spark), dimensions.dim_payment(spark))
+    fact = star.fact_trip(clean, dim_zone, dimensions.dim_vendor(spark), dimensions.dim_payment(spark),
+                          numbered=False)
     return checks.gold_checks(clean, fact, star.fact_dimension_keys(
         dimensions.dim_date(spark), dimensions.dim_vendor(spark), dimensions.dim_payment(spark), dim_zone),
         dim_zone)
@@ -268,7 +269,7 @@ def gold_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def borough_filtered_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     grants = tables.read_borough_grants(spark, tables.table_path(data_dir, "borough_grants"))
-    return star.borough_filtered_trips(fact_trip(spark, data_dir), _zone_history(spark, data_dir),
+    return star.borough_filtered_trips(fact_trip(spark, data_dir, numbered=False), _zone_history(spark, data_dir),
                                        grants, "analyst_03")
 
 
@@ -287,7 +288,7 @@ def revenue_per_mile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def time_intelligence(spark: SparkSession, data_dir: str) -> DataFrame:
-    return measures.time_intelligence(fact_trip(spark, data_dir), dimensions.dim_date(spark))
+    return measures.time_intelligence(fact_trip(spark, data_dir, numbered=False), dimensions.dim_date(spark))
 
 
 # --- weather -------------------------------------------------------------

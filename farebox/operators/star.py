@@ -123,15 +123,20 @@ def flag_indicators() -> dict[str, Column]:
 
 
 def fact_trip(clean: DataFrame, dim_zone: DataFrame, dim_vendor: DataFrame, dim_payment: DataFrame,
-              calendar=(CALENDAR_START, CALENDAR_END)) -> DataFrame:
-    """The trip fact at Silver grain."""
+              calendar=(CALENDAR_START, CALENDAR_END), numbered: bool = True) -> DataFrame:
+    """The trip fact at Silver grain.
+
+    ``numbered=False`` leaves out ``trip_sk`` for consumers that only aggregate
+    the fact, which spares the ordered pass the sequence key needs.
+    """
     f = clean.withColumn("date_sk", date_key(F.col("partition_date"), *calendar))
     f = zone_asof_lookup(f, dim_zone)
     f = lookup_surrogate(f, dim_vendor, "vendor_id", "vendor_id", "vendor_sk", "vendor_sk")
     f = lookup_surrogate(f, dim_payment, "payment_type", "payment_type", "payment_sk", "payment_sk")
     f = f.withColumns(flag_indicators())
-    numbered = sequence_numbers(f, ["pickup_ts", "trip_id"])
-    return numbered.select(*FACT_COLUMNS)
+    if not numbered:
+        return f.select(*[c for c in FACT_COLUMNS if c != "trip_sk"])
+    return sequence_numbers(f, ["pickup_ts", "trip_id"]).select(*FACT_COLUMNS)
 
 
 def fact_dimension_keys(dim_date: DataFrame, dim_vendor: DataFrame, dim_payment: DataFrame,
