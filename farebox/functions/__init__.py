@@ -1,11 +1,11 @@
 """Column expressions shared by the operators; all are JVM-side built-ins."""
 
 from farebox.functions.columns import (
-    decode_boolean, double_text, duration_minutes, hash_key, month_start,
-    sentinel_to_null, to_money, value_text,
+    as_utc_instant, decode_boolean, double_text, from_utc_instant, duration_minutes, hash_key, hour_start, month_start,
+    sentinel_to_null, to_money, value_text, wall_clock,
 )
 
 __all__ = [
-    "decode_boolean", "double_text", "duration_minutes", "hash_key", "month_start",
-    "sentinel_to_null", "to_money", "value_text",
+    "as_utc_instant", "decode_boolean", "double_text", "from_utc_instant", "duration_minutes", "hash_key", "hour_start", "month_start",
+    "sentinel_to_null", "to_money", "value_text", "wall_clock",
 ]

@@ -6,6 +6,8 @@ expressions stay inside whole-stage code generation and never leave the JVM.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -62,6 +64,34 @@ def duration_minutes(start: str | Column, end: str | Column) -> Column:
     return days * 1440 + minute_of_day_e - minute_of_day_s
 
 
+def wall_clock(value: dt.datetime) -> Column:
+    """A timestamp literal without zone; the same wall-clock value in any session time zone."""
+    return F.lit(value.isoformat(sep=" ")).cast(T.TimestampNTZType())
+
+
+def hour_start(ts: str | Column) -> Column:
+    """Wall-clock timestamp truncated to the hour, built from its own fields (zone-free)."""
+    t = _col(ts)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
+
+
+EPOCH = dt.datetime(1970, 1, 1)
+
+
+def as_utc_instant(ts: str | Column) -> Column:
+    """A zone-less wall-clock timestamp as the instant with the same UTC reading.
+
+    Needed where Spark requires zoned timestamps (event-time watermarks); the
+    result does not depend on the session time zone.
+    """
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", wall_clock(EPOCH), _col(ts)))
+
+
+def from_utc_instant(ts: str | Column) -> Column:
+    """Inverse of ``as_utc_instant``: the instant's UTC reading as a zone-less timestamp."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(ts)), wall_clock(EPOCH))
+
+
 def month_start(c: str | Column) -> Column:
     """First day of the month of a date or wall-clock timestamp, as a DATE."""
     return F.trunc(_col(c).cast("date"), "month")

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farebox.functions import wall_clock
 from farebox.operators import (
     checks, cleanse, demand, dimensions, fleet, measures, profile, star, telemetry, weather,
 )
@@ -393,7 +394,7 @@ def upsert_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     raw, mark = _trips(spark, data_dir), _mark(spark, data_dir)
     target = f"{work}/silver_trip"
     if mark is not None:
-        earlier = cleanse.silver_frames(raw.filter(F.col("landed_at") <= F.lit(mark)))[1]
+        earlier = cleanse.silver_frames(raw.filter(F.col("landed_at") <= wall_clock(mark)))[1]
         incremental.upsert_trips(spark, target, earlier)
     batch = cleanse.silver_frames(landing.rows_after(raw, mark))[1]
     return incremental.upsert_trips(spark, target, batch)
@@ -403,7 +404,7 @@ def dq_history_append(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_dir(spark, "dq-history")
     raw, mark = _trips(spark, data_dir), _mark(spark, data_dir)
     history = f"{work}/dq_history"
-    first = raw.filter(F.col("landed_at") <= F.lit(mark)) if mark is not None else raw.limit(0)
+    first = raw.filter(F.col("landed_at") <= wall_clock(mark)) if mark is not None else raw.limit(0)
     incremental.dq_history_append(spark, history, telemetry.dq_results(
         cleanse.silver_frames(first)[1], dt.date(2024, 3, 4)))
     second = telemetry.dq_results(cleanse.silver_frames(raw)[1], dt.date(2024, 4, 10))

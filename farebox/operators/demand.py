@@ -12,17 +12,17 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from farebox.operators.weather import PERIOD_END, PERIOD_START, hour_start
+from farebox.functions import hour_start, wall_clock
+from farebox.operators.weather import PERIOD_END, PERIOD_START
 
 WEEK = 168  # hours
 
 
 def zone_hourly_demand(clean: DataFrame, zones: DataFrame, start: dt.datetime = PERIOD_START,
                        end: dt.datetime = PERIOD_END) -> DataFrame:
-    s = F.lit(start).cast(T.TimestampNTZType())
-    e = F.lit(end).cast(T.TimestampNTZType())
+    s = wall_clock(start)
+    e = wall_clock(end)
     grid = zones.select(F.col("LocationID").alias("location_id"),
                         F.explode(F.sequence(s, e - F.expr("INTERVAL 1 HOUR"), F.expr("INTERVAL 1 HOUR")))
                         .alias("hour_ts"))
@@ -47,7 +47,7 @@ def demand_forecast_mape(demand: DataFrame, scored_from: dt.datetime = dt.dateti
     forecast = sum(F.col(f"lag_{k}") for k in lags) / float(weeks)
     naive = F.col(f"lag_{WEEK}")
     c = F.col("pickups")
-    scored = d.filter((F.col("hour_ts") >= F.lit(scored_from).cast(T.TimestampNTZType())) & (c > 0))
+    scored = d.filter((F.col("hour_ts") >= wall_clock(scored_from)) & (c > 0))
     out = scored.groupBy("location_id").agg(
         F.count(F.lit(1)).alias("scored_hours"),
         F.avg(F.abs(c - forecast) / c).alias("mape_model"),
@@ -81,7 +81,7 @@ def demand_forecast_model(demand: DataFrame, test_from: dt.datetime = dt.datetim
     from pyspark.ml.regression import LinearRegression
 
     feats, names = forecast_features(demand)
-    split = F.lit(test_from).cast(T.TimestampNTZType())
+    split = wall_clock(test_from)
     usable = feats.filter(F.col(f"lag_{4 * WEEK}").isNotNull())
     assembler = VectorAssembler(inputCols=names, outputCol="features")
     train = assembler.transform(

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from farebox.functions import hour_start, wall_clock
 from farebox.operators.star import bounded_broadcast
 
 PERIOD_START = dt.datetime(2024, 1, 1)
@@ -23,15 +24,10 @@ TEMP_BAND_EDGES = (0.0, 10.0, 20.0)
 PRECIP_BAND_EDGES = (2.5, 7.6)
 
 
-def hour_start(ts: Column) -> Column:
-    """Wall-clock timestamp truncated to the hour, still without a zone."""
-    return F.date_trunc("hour", ts).cast(T.TimestampNTZType())
-
-
 def hour_grid(spark: SparkSession, start: dt.datetime = PERIOD_START, end: dt.datetime = PERIOD_END) -> DataFrame:
     """One row per hour in [start, end)."""
-    s = F.lit(start).cast(T.TimestampNTZType())
-    e = F.lit(end).cast(T.TimestampNTZType()) - F.expr("INTERVAL 1 HOUR")
+    s = wall_clock(start)
+    e = wall_clock(end) - F.expr("INTERVAL 1 HOUR")
     return spark.range(1).select(F.explode(F.sequence(s, e, F.expr("INTERVAL 1 HOUR"))).alias("hour_ts"))
 
 

@@ -19,8 +19,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from farebox.functions import as_utc_instant, from_utc_instant
 from farebox.operators.fleet import normalised_state
 from farebox.sources.tables import VEHICLE_EVENTS_SCHEMA
 from farebox.streaming.sinks import latest_per_key, read_log, write_batch
@@ -69,8 +69,8 @@ def run_cancellation_stream(spark: SparkSession, pattern: str, sink_path: str, c
     lateness = F.expr(f"INTERVAL {max_lateness}")
     kept = (events.filter(F.col("location_id").isNotNull())
             .filter((F.col("ingest_ts") - F.col("event_ts")) <= lateness)
-            # Event-time watermarks need zoned timestamps; the session runs in UTC.
-            .withColumn("event_time", F.col("event_ts").cast(T.TimestampType()))
+            # Event-time watermarks need zoned timestamps: read the wall clock as UTC.
+            .withColumn("event_time", as_utc_instant("event_ts"))
             .withColumn("state", normalised_state(F.col("state"))))
     delay = f"{_hours(max_lateness) + _hours(margin)} hours"
     deduped = kept.withWatermark("event_time", delay).dropDuplicates(["event_id", "event_time"])
@@ -78,8 +78,8 @@ def run_cancellation_stream(spark: SparkSession, pattern: str, sink_path: str, c
         F.count_if(F.col("state").isin("on_trip", "cancelled")).alias("trip_events"),
         F.count_if(F.col("state") == "cancelled").alias("cancellations"))
     out = counts.select("location_id",
-                        F.col("w.start").cast(T.TimestampNTZType()).alias("window_start"),
-                        F.col("w.end").cast(T.TimestampNTZType()).alias("window_end"),
+                        from_utc_instant("w.start").alias("window_start"),
+                        from_utc_instant("w.end").alias("window_end"),
                         "trip_events", "cancellations")
     _run(out, "update", sink_path, checkpoint)
 
