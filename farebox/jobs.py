@@ -77,11 +77,14 @@ def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dq_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    return telemetry.dq_results(_silver(spark, data_dir)[1], DEFAULT_RUN_DATE)
+    """Telemetry for one run; the job replaces its dq_results table and returns it."""
+    path = f"{new_work_dir(spark, 'dq-results')}/dq_results"
+    telemetry.dq_results(_silver(spark, data_dir)[1], DEFAULT_RUN_DATE).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def flag_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return telemetry.flag_trend(dq_results(spark, data_dir), "NULL_BLOCK")
+    return telemetry.flag_trend(telemetry.dq_results(_silver(spark, data_dir)[1], DEFAULT_RUN_DATE), "NULL_BLOCK")
 
 
 def trip_flag_rows(spark: SparkSession, data_dir: str) -> DataFrame:
