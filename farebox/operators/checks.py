@@ -137,7 +137,7 @@ def _silver_sql() -> tuple[str, str, str]:
     return CLEAN_TRIPS_SQL, QUARANTINE_TRIPS_SQL, FLAGGED_TRIPS_SQL
 
 
-# Reference SQL (DuckDB dialect) over a view named trip_records.
+# Cross-check SQL (DuckDB dialect) over a view named trip_records.
 SILVER_CHECKS_SQL = """
 WITH c AS ({0}), q AS ({1}), f AS ({2}),
 n AS (SELECT (SELECT count(*) FROM trip_records) AS src, (SELECT count(*) FROM c) AS cl,

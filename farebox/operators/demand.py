@@ -105,7 +105,7 @@ def forecast_mape(forecasts: DataFrame, demand: DataFrame) -> DataFrame:
                     F.avg(F.abs(a - F.col("naive")) / a).alias("mape_naive"))
 
 
-# Reference SQL (DuckDB dialect) over the input views.
+# Cross-check SQL (DuckDB dialect) over the input views.
 def _clean_sql() -> str:
     from farebox.operators.cleanse import CLEAN_TRIPS_SQL
     return CLEAN_TRIPS_SQL

@@ -90,7 +90,7 @@ def cancellation_rate(events: DataFrame) -> DataFrame:
                                          F.col("cancellations") / F.col("trip_events")))
 
 
-# Reference SQL (DuckDB dialect) over the input views.
+# Cross-check SQL (DuckDB dialect) over the input views.
 def _clean_vehicle_sql() -> str:
     from farebox.operators.cleanse import clean_trips_sql
     return clean_trips_sql(("vehicle_id",))

@@ -85,7 +85,7 @@ def time_intelligence(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
                     F.col("prior_year_total").cast(SUM).alias("prior_year_total")))
 
 
-# Reference SQL (DuckDB dialect) over the input views.
+# Cross-check SQL (DuckDB dialect) over the input views.
 def _clean_sql() -> str:
     from farebox.operators.cleanse import CLEAN_TRIPS_SQL
     return CLEAN_TRIPS_SQL

@@ -315,7 +315,7 @@ def bronze_profile(raw: DataFrame, flagged: DataFrame, zones: DataFrame) -> Data
     return out
 
 
-# Reference SQL (DuckDB dialect) over views trip_records and taxi_zones.
+# Cross-check SQL (DuckDB dialect) over views trip_records and taxi_zones.
 def _flagged_sql() -> str:
     from farebox.operators.cleanse import FLAGGED_TRIPS_SQL
     return FLAGGED_TRIPS_SQL

@@ -180,7 +180,7 @@ def borough_filtered_trips(fact: DataFrame, dim_zone: DataFrame, grants: DataFra
         "trip_id", "pickup_zone_sk", "pickup_borough")
 
 
-# Reference SQL (DuckDB dialect) over views trip_records, taxi_zones and zone_updates.
+# Cross-check SQL (DuckDB dialect) over views trip_records, taxi_zones and zone_updates.
 def _sql() -> tuple[str, str]:
     from farebox.operators.cleanse import CLEAN_TRIPS_SQL
     from farebox.operators.dimensions import ZONE_HISTORY_MERGE_SQL

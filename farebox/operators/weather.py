@@ -83,7 +83,7 @@ def trips_by_weather_band(clean: DataFrame, weather: DataFrame) -> DataFrame:
         F.avg("trip_duration_min").alias("mean_duration_min"))
 
 
-# Reference SQL (DuckDB dialect) over the input views.
+# Cross-check SQL (DuckDB dialect) over the input views.
 CLEAN_WEATHER_HOURLY_SQL = """
 WITH g AS (SELECT h AS hour_ts FROM range(TIMESTAMP '2024-01-01 00:00:00', TIMESTAMP '2024-04-01 00:00:00',
                                           INTERVAL 1 HOUR) t(h)),

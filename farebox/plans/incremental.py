@@ -43,7 +43,7 @@ def dq_history_append(spark: SparkSession, history_path: str, run: DataFrame) ->
         "run_date", "partition_month", "flag", "row_count")
 
 
-# Reference SQL (DuckDB dialect) over views trip_records and load_control.
+# Cross-check SQL (DuckDB dialect) over views trip_records and load_control.
 def _clean_over(source: str) -> str:
     from farebox.operators.cleanse import CLEAN_TRIPS_SQL
     return CLEAN_TRIPS_SQL.replace("FROM trip_records", f"FROM ({source})")

@@ -44,7 +44,7 @@ def published_counts(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-# Reference SQL (DuckDB dialect): row counts of the published tables.
+# Cross-check SQL (DuckDB dialect): row counts of the published tables.
 def _full_refresh_sql() -> str:
     from farebox.operators.cleanse import CLEAN_TRIPS_SQL, QUARANTINE_TRIPS_SQL
     from farebox.operators.dimensions import ZONE_HISTORY_MERGE_SQL
