@@ -89,15 +89,6 @@ def gold_checks(clean: DataFrame, fact: DataFrame, dims: dict[str, DataFrame],
     left-anti join with the fact.
     """
     keys = list(dims)
-    fact_side = fact.agg(
-        F.count(F.lit(1)).alias("fact_rows"),
-        F.count_if(F.greatest(*[F.col(k).isNull() for k in keys])).alias("keys_not_null"),
-        F.coalesce(F.sum("total_amount"), F.lit(0)).alias("fact_money"),
-    )
-    clean_side = clean.agg(
-        F.count(F.lit(1)).alias("clean_rows"),
-        F.coalesce(F.sum("total_amount"), F.lit(0)).alias("clean_money"),
-    )
     unresolved = F.lit(False)
     resolved = fact
     for k, dim in dims.items():
@@ -106,11 +97,21 @@ def gold_checks(clean: DataFrame, fact: DataFrame, dims: dict[str, DataFrame],
             F.broadcast(dim.select(F.col(k)).distinct().withColumn(flag, F.lit(True))),
             k, "left")
         unresolved = unresolved | F.col(flag).isNull()
-    fk = resolved.agg(F.count_if(unresolved).alias("foreign_keys"))
+    # One pass over the fact for grain, NULL keys, unresolved keys and money.
+    fact_side = resolved.agg(
+        F.count(F.lit(1)).alias("fact_rows"),
+        F.count_if(F.greatest(*[F.col(k).isNull() for k in keys])).alias("keys_not_null"),
+        F.count_if(unresolved).alias("foreign_keys"),
+        F.coalesce(F.sum("total_amount"), F.lit(0)).alias("fact_money"),
+    )
+    clean_side = clean.agg(
+        F.count(F.lit(1)).alias("clean_rows"),
+        F.coalesce(F.sum("total_amount"), F.lit(0)).alias("clean_money"),
+    )
     current = (dim_zone.groupBy("location_id")
                .agg(F.count_if(F.col("is_current")).alias("n"))
                .agg(F.count_if(F.col("n") != 1).alias("one_current")))
-    one = (_one_row(fact.sparkSession, [fact_side, clean_side, fk, current])
+    one = (_one_row(fact.sparkSession, [fact_side, clean_side, current])
            .withColumns({
                "grain": F.abs(F.col("fact_rows") - F.col("clean_rows")),
                "money": F.abs(F.col("fact_money") - F.col("clean_money")) * 100,
