@@ -292,7 +292,8 @@ def revenue_per_mile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def time_intelligence(spark: SparkSession, data_dir: str) -> DataFrame:
-    return measures.time_intelligence(fact_trip(spark, data_dir, numbered=False), dimensions.dim_date(spark))
+    fact = star.fact_amounts(_silver(spark, data_dir)[1])
+    return measures.time_intelligence(fact, dimensions.dim_date(spark))
 
 
 # --- weather -------------------------------------------------------------

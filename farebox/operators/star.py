@@ -156,6 +156,16 @@ def fact_dimension_keys(dim_date: DataFrame, dim_vendor: DataFrame, dim_payment:
     }
 
 
+def fact_amounts(clean: DataFrame, calendar=(CALENDAR_START, CALENDAR_END)) -> DataFrame:
+    """The fact's date key and money columns, at the same grain.
+
+    These columns come from the clean row alone (the date key is computed, not
+    looked up), so measures over dates and amounts need no dimension joins.
+    """
+    return clean.select("trip_id", date_key(F.col("partition_date"), *calendar).alias("date_sk"),
+                        "fare_amount", "total_amount")
+
+
 def unknown_member_usage(fact: DataFrame) -> DataFrame:
     roles = {"date": "date_sk", "pickup_zone": "pickup_zone_sk", "dropoff_zone": "dropoff_zone_sk",
              "vendor": "vendor_sk", "payment": "payment_sk"}
