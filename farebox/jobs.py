@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -105,7 +106,9 @@ def duplicate_surplus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = _trips(spark, data_dir)
-    flagged, clean, quarantine = cleanse.silver_frames(raw)
+    # The checks read the flagged rows several times; keep them on local disk once.
+    flagged = cleanse.flagged_trips(cleanse.typed_trips(raw)).persist(StorageLevel.DISK_ONLY)
+    clean, quarantine = cleanse.clean_trips(flagged), cleanse.quarantine_trips(flagged)
     return checks.silver_checks(raw, flagged, clean, quarantine)
 
 
@@ -262,7 +265,8 @@ def unknown_member_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = _silver(spark, data_dir)[1]
+    # Both the fact and the clean-side totals read the clean rows; keep them on local disk once.
+    clean = _silver(spark, data_dir)[1].persist(StorageLevel.DISK_ONLY)
     dim_zone = _zone_history(spark, data_dir)
     fact = star.fact_trip(clean, dim_zone, dimensions.dim_vendor(spark), dimensions.dim_payment(spark),
                           numbered=False)
