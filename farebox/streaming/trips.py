@@ -49,8 +49,9 @@ def silver_batch(spark: SparkSession, files: list[str], landing_path: str, clean
 
 
 def run_silver_stream(spark: SparkSession, manifest_path: str, landing_path: str, out_root: str,
-                      checkpoint: str) -> None:
-    """Process every landed file not yet processed, one file per micro-batch, then stop."""
+                      checkpoint: str, every: str | None = None):
+    """Process every landed file not yet processed, one file per micro-batch, then stop; with
+    ``every``, keep running on that interval and return the query handle."""
     clean_path, quarantine_path = f"{out_root}/silver_trip", f"{out_root}/silver_trip_quarantine"
     manifest = (spark.readStream.schema(INGEST_LOG_SCHEMA).option("maxFilesPerTrigger", 1)
                 .parquet(manifest_path))
@@ -61,9 +62,12 @@ def run_silver_stream(spark: SparkSession, manifest_path: str, landing_path: str
         if files:
             silver_batch(batch.sparkSession, files, landing_path, clean_path, quarantine_path, batch_id)
 
-    query = (manifest.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
+    writer = manifest.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
+    if every:
+        return writer.trigger(processingTime=every).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
+    return query
 
 
 def streamed_clean(spark: SparkSession, out_root: str) -> DataFrame:

@@ -37,24 +37,29 @@ def event_stream(spark: SparkSession, pattern: str, max_files_per_trigger: int |
     return reader.parquet(pattern)
 
 
-def _run(df: DataFrame, mode: str, sink_path: str, checkpoint: str) -> None:
+def _run(df: DataFrame, mode: str, sink_path: str, checkpoint: str, every: str | None = None):
+    """Run until the available input is processed, or, with ``every``, keep running on that interval
+    and return the query handle."""
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, sink_path, batch_id)
 
-    query = (df.writeStream.outputMode(mode).foreachBatch(each_batch)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    writer = df.writeStream.outputMode(mode).foreachBatch(each_batch).option("checkpointLocation", checkpoint)
+    if every:
+        return writer.trigger(processingTime=every).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
+    return query
 
 
 def run_vehicle_state_stream(spark: SparkSession, pattern: str, sink_path: str, checkpoint: str,
-                             max_files_per_trigger: int | None = None) -> None:
+                             max_files_per_trigger: int | None = None, every: str | None = None):
     events = event_stream(spark, pattern, max_files_per_trigger)
     latest = events.groupBy("vehicle_id").agg(F.max_by(
         F.struct(normalised_state(F.col("state")).alias("state"), "location_id",
                  F.col("event_ts").alias("last_event_ts")),
         F.struct("event_ts", "event_id")).alias("e")).select(
         "vehicle_id", "e.state", "e.location_id", "e.last_event_ts")
-    _run(latest, "update", sink_path, checkpoint)
+    return _run(latest, "update", sink_path, checkpoint, every)
 
 
 def idle_vehicles(spark: SparkSession, sink_path: str) -> DataFrame:
@@ -64,7 +69,7 @@ def idle_vehicles(spark: SparkSession, sink_path: str) -> DataFrame:
 
 def run_cancellation_stream(spark: SparkSession, pattern: str, sink_path: str, checkpoint: str,
                             window: str = "1 hour", max_lateness: str = "1 day", margin: str = "1 hour",
-                            max_files_per_trigger: int | None = None) -> None:
+                            max_files_per_trigger: int | None = None, every: str | None = None):
     events = event_stream(spark, pattern, max_files_per_trigger)
     lateness = F.expr(f"INTERVAL {max_lateness}")
     kept = (events.filter(F.col("location_id").isNotNull())
@@ -81,7 +86,7 @@ def run_cancellation_stream(spark: SparkSession, pattern: str, sink_path: str, c
                         from_utc_instant("w.start").alias("window_start"),
                         from_utc_instant("w.end").alias("window_end"),
                         "trip_events", "cancellations")
-    _run(out, "update", sink_path, checkpoint)
+    return _run(out, "update", sink_path, checkpoint, every)
 
 
 def _hours(interval: str) -> int:
