@@ -236,11 +236,30 @@ SEVEN_KEY = ("tpep_pickup_datetime", "tpep_dropoff_datetime", "PULocationID", "D
              "trip_distance", "fare_amount", "VendorID")
 
 
+def _grouping_form(df: DataFrame, c: str) -> Column:
+    """A column as grouping compares it: -0.0 equals 0.0 and every NaN equals every NaN."""
+    dtype = df.schema[c].dataType
+    if isinstance(dtype, (T.DoubleType, T.FloatType)):
+        return (F.when(F.isnan(c), F.lit(float("nan"))).when(F.col(c) == 0, F.lit(0.0))
+                .otherwise(F.col(c)))
+    return F.col(c)
+
+
 def key_collisions(raw: DataFrame, candidates: dict[str, tuple[str, ...]]) -> DataFrame:
-    """Duplicate groups and surplus rows under each candidate key (NULL equals NULL)."""
+    """Duplicate groups and surplus rows under each candidate key (NULL equals NULL).
+
+    Exact, but shuffle-light: a 64-bit hash of each key is counted first (a
+    map-side partial aggregate over 8-byte values); only rows whose hash occurs
+    more than once are then grouped on the real key values, so the wide rows
+    that are unique under a key are never shuffled.
+    """
     parts = []
     for name, cols in candidates.items():
-        groups = raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
+        keyed = raw.select(*cols, F.xxhash64(*[_grouping_form(raw, c) for c in cols]).alias("_h"))
+        repeated = (keyed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n"))
+                    .filter(F.col("_n") > 1).select("_h"))
+        groups = (keyed.join(repeated, "_h", "left_semi")
+                  .groupBy(*cols).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1))
         parts.append(groups.agg(
             F.count(F.lit(1)).alias("duplicate_groups"),
             F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("long").alias("surplus_rows"))
