@@ -245,6 +245,18 @@ def _grouping_form(df: DataFrame, c: str) -> Column:
     return F.col(c)
 
 
+def rows_with_repeated_key(df: DataFrame, key: list[Column]) -> DataFrame:
+    """Rows whose key may occur more than once: those whose 64-bit key hash repeats.
+
+    Counting the hash is a map-side partial aggregate over 8-byte values; rows
+    with a unique hash cannot share their key with another row, so later exact
+    grouping needs only the rows returned here.
+    """
+    hashed = df.withColumn("_h", F.xxhash64(*key))
+    repeated = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select("_h")
+    return hashed.join(repeated, "_h", "left_semi").drop("_h")
+
+
 def key_collisions(raw: DataFrame, candidates: dict[str, tuple[str, ...]]) -> DataFrame:
     """Duplicate groups and surplus rows under each candidate key (NULL equals NULL).
 
@@ -255,11 +267,8 @@ def key_collisions(raw: DataFrame, candidates: dict[str, tuple[str, ...]]) -> Da
     """
     parts = []
     for name, cols in candidates.items():
-        keyed = raw.select(*cols, F.xxhash64(*[_grouping_form(raw, c) for c in cols]).alias("_h"))
-        repeated = (keyed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n"))
-                    .filter(F.col("_n") > 1).select("_h"))
-        groups = (keyed.join(repeated, "_h", "left_semi")
-                  .groupBy(*cols).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1))
+        keyed = rows_with_repeated_key(raw.select(*cols), [_grouping_form(raw, c) for c in cols])
+        groups = keyed.groupBy(*cols).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
         parts.append(groups.agg(
             F.count(F.lit(1)).alias("duplicate_groups"),
             F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("long").alias("surplus_rows"))
@@ -274,7 +283,10 @@ def refund_pairs(raw: DataFrame) -> DataFrame:
     """Charges matched with an opposite-signed reversal of the same trip values."""
     keys = ["tpep_pickup_datetime", "tpep_dropoff_datetime", "PULocationID", "DOLocationID",
             "trip_distance", "payment_type", "VendorID"]
-    groups = raw.groupBy(*keys, F.abs("total_amount").alias("abs_total")).agg(
+    # A pair needs two rows in one group, so only rows whose group key repeats are grouped.
+    sel = raw.select(*keys, "total_amount", F.abs("total_amount").alias("abs_total"))
+    candidates = rows_with_repeated_key(sel, [_grouping_form(sel, c) for c in keys + ["abs_total"]])
+    groups = candidates.groupBy(*keys, "abs_total").agg(
         F.count_if(F.col("total_amount") > 0).alias("pos"),
         F.count_if(F.col("total_amount") < 0).alias("neg"))
     return groups.agg(
