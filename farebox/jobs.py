@@ -394,6 +394,11 @@ def vehicle_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.vehicle_latest_state(_events(spark, data_dir))
 
 
+def cancellation_alerts_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cancellation alerts recomputed over the whole event feed, to reconcile with the stream."""
+    return fleet.cancellation_alerts_batch(_events(spark, data_dir))
+
+
 def cancellation_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cancellations over trip events per zone, from the vehicle event feed."""
     return fleet.cancellation_rate(_events(spark, data_dir))

@@ -90,6 +90,29 @@ def cancellation_rate(events: DataFrame) -> DataFrame:
                                          F.col("cancellations") / F.col("trip_events")))
 
 
+def cancellation_alerts_batch(events: DataFrame, min_events: int = 5, threshold: float = 0.2,
+                              max_lateness_hours: int = 24) -> DataFrame:
+    """Hourly zone windows whose cancellation rate passes ``threshold``, over the whole feed.
+
+    The batch counterpart of the streaming alerts, for reconciling a stream run
+    with a rebuild: one event per event_id, events later than the lateness
+    cut-off and events without a zone dropped, states trimmed and lower-cased,
+    windows on whole wall-clock hours of event_ts.
+    """
+    from farebox.functions import hour_start
+    kept = distinct_events(events.filter(F.col("location_id").isNotNull()).filter(
+        F.timestamp_diff("MICROSECOND", F.col("event_ts"), F.col("ingest_ts"))
+        <= F.lit(max_lateness_hours * 3_600_000_000)))
+    s = normalised_state(F.col("state"))
+    counts = kept.groupBy("location_id", hour_start(F.col("event_ts")).alias("window_start")).agg(
+        F.count_if(s.isin(*TRIP_STATES)).alias("trip_events"),
+        F.count_if(s == "cancelled").alias("cancellations"))
+    rated = counts.select(
+        "location_id", "window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
+        "trip_events", "cancellations", (F.col("cancellations") / F.col("trip_events")).alias("cancel_rate"))
+    return rated.filter((F.col("trip_events") >= min_events) & (F.col("cancel_rate") >= threshold))
+
+
 # Cross-check SQL (DuckDB dialect) over the input views.
 def _clean_vehicle_sql() -> str:
     from farebox.operators.cleanse import clean_trips_sql
@@ -143,7 +166,7 @@ STREAM_IDLE_VEHICLES_SQL = f"""
 SELECT vehicle_id, location_id, last_event_ts FROM ({VEHICLE_LATEST_STATE_SQL}) WHERE state = 'idle'
 """
 
-STREAM_CANCELLATION_ALERTS_SQL = """
+CANCELLATION_ALERTS_BATCH_SQL = """
 WITH e AS (SELECT DISTINCT event_id, event_ts, location_id, lower(trim(state)) AS state FROM vehicle_events
            WHERE location_id IS NOT NULL AND ingest_ts - event_ts <= INTERVAL 1 DAY),
 g AS (SELECT location_id, date_trunc('hour', event_ts) AS window_start,
@@ -153,3 +176,5 @@ SELECT location_id, window_start, window_start + INTERVAL 1 HOUR AS window_end,
        cancellations / trip_events AS cancel_rate
 FROM g WHERE trip_events >= 5 AND cancellations / trip_events >= 0.2
 """
+
+STREAM_CANCELLATION_ALERTS_SQL = CANCELLATION_ALERTS_BATCH_SQL

@@ -60,3 +60,12 @@ def test_stream_silver_matches_batch_and_resumes(spark, data_root):
     assert got.count() == got.select("trip_id").distinct().count()
     assert _sorted(got.select("trip_id")) == _sorted(batch.select("trip_id"))
     assert trip_stream.streamed_quarantine(spark, f"{root}/out").count() == cleanse.silver_frames(raw)[2].count()
+
+
+def test_cancellation_stream_equals_the_batch_alerts(spark, data_root):
+    root = new_work_dir(spark, "test-cancel-batch")
+    events = _event_files(spark, data_root, root, 3)
+    vehicles.run_cancellation_stream(spark, f"{root}/in/part*", f"{root}/w", f"{root}/cp", max_files_per_trigger=1)
+    got = vehicles.cancellation_alerts(spark, f"{root}/w", min_events=1, threshold=0.1)
+    want = fleet.cancellation_alerts_batch(events, min_events=1, threshold=0.1)
+    assert _sorted(got) == _sorted(want) and len(_sorted(want)) > 0
