@@ -146,9 +146,10 @@ FROM g
 """
 
 VEHICLE_LATEST_STATE_SQL = """
-SELECT vehicle_id, lower(trim(arg_max(state, (event_ts, event_id)))) AS state,
-       arg_max(location_id, (event_ts, event_id)) AS location_id, max(event_ts) AS last_event_ts
-FROM vehicle_events GROUP BY vehicle_id
+SELECT vehicle_id, lower(trim(state)) AS state, location_id, event_ts AS last_event_ts
+FROM (SELECT *, row_number() OVER (PARTITION BY vehicle_id ORDER BY event_ts DESC, event_id DESC) AS rn
+      FROM vehicle_events)
+WHERE rn = 1
 """
 
 CANCELLATION_RATE_SQL = """
