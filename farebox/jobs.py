@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +20,7 @@ from farebox.operators import (
 from farebox.plans import gold as gold_plan
 from farebox.plans import incremental, landing, publish, refresh
 from farebox.plans import silver as silver_plan
-from farebox.session import new_work_dir
+from farebox.session import checkpoint_root, new_work_dir
 from farebox.sources import tables
 from farebox.streaming import trips as trip_stream
 from farebox.streaming import vehicles as vehicle_stream
@@ -120,8 +119,10 @@ def duplicate_surplus(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Silver invariants as (check, violations, passed) rows."""
     raw = _trips(spark, data_dir)
-    # The checks read the flagged rows several times; keep them on local disk once.
-    flagged = cleanse.flagged_trips(cleanse.typed_trips(raw)).persist(StorageLevel.DISK_ONLY)
+    # The checks read the flagged rows several times; write them once to the shared
+    # checkpoint folder (no session-wide cache entry that later queries could pick up).
+    checkpoint_root(spark)
+    flagged = cleanse.flagged_trips(cleanse.typed_trips(raw)).checkpoint(eager=True)
     clean, quarantine = cleanse.clean_trips(flagged), cleanse.quarantine_trips(flagged)
     return checks.silver_checks(raw, flagged, clean, quarantine)
 
@@ -309,8 +310,9 @@ def unknown_member_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Gold invariants as (check, violations, passed) rows."""
-    # Both the fact and the clean-side totals read the clean rows; keep them on local disk once.
-    clean = _silver(spark, data_dir)[1].persist(StorageLevel.DISK_ONLY)
+    # Both the fact and the clean-side totals read the clean rows; checkpoint them once.
+    checkpoint_root(spark)
+    clean = _silver(spark, data_dir)[1].checkpoint(eager=True)
     dim_zone = _zone_history(spark, data_dir)
     fact = star.fact_trip(clean, dim_zone, dimensions.dim_vendor(spark), dimensions.dim_payment(spark),
                           numbered=False)
