@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm import pieces, token_counts, toxicity
+from farebox.llm import pieces, quality, sharding, token_counts, toxicity, url_rules
 from farebox.llm.frames import read_corpus
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -34,3 +34,18 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Bytes and tokens of every document, and whether it is longer than a context window."""
     return token_counts.count_tokens(read_corpus(spark, data_dir, "documents"), _tokenizer(tokenizer_dir))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight shards of near equal bytes, with copies of a text in the same one."""
+    return sharding.shard_documents(read_corpus(spark, data_dir, "documents"), shards=8)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdict of the allow and block rules on every page's URL."""
+    return url_rules.judge_urls(read_corpus(spark, data_dir, "pages"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality measures of every document and whether it is kept."""
+    return quality.judge_quality(read_corpus(spark, data_dir, "documents"), read_corpus(spark, data_dir, "labels"))
