@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm import pieces, quality, sharding, token_counts, toxicity, url_rules
+from farebox.llm import (
+    decontamination, licenses, pieces, quality, sharding, substring_dedup, token_counts, toxicity, url_rules,
+)
 from farebox.llm.frames import read_corpus
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -49,3 +51,18 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality measures of every document and whether it is kept."""
     return quality.judge_quality(read_corpus(spark, data_dir, "documents"), read_corpus(spark, data_dir, "labels"))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notices in every document."""
+    return licenses.scan_licenses(read_corpus(spark, data_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items in documents, exact or edited."""
+    return decontamination.find_leaks(read_corpus(spark, data_dir, "documents"), read_corpus(spark, data_dir, "benchmark"))
+
+
+def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Long passages that a document shares with an earlier one."""
+    return substring_dedup.repeated_passages(read_corpus(spark, data_dir, "documents"))

@@ -103,6 +103,14 @@ def row_slices(offsets: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[tuple[
         low = high
 
 
+def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of the bytes of each range, whatever its place."""
+    up, down = _power_tables(len(data) + 1)
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(_BYTE_CODES[data] * up[:len(data)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * down[starts])
+
+
 def hash_words(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray, lower: bool = True) -> Words:
     """Words of the rows in ``data``; ``offsets`` start at 0 and end at ``len(data)``."""
     rows = len(offsets) - 1
@@ -122,11 +130,7 @@ def hash_words(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray, lo
     last = offsets[1:][offsets[:-1] < offsets[1:]] - 1
     stops[last] = inside[1:-1][last]
     ends = np.flatnonzero(stops) + 1
-    up, down = _power_tables(len(data) + 1)
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_CODES[data] * up[:len(data)], out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * down[starts])
-    return Words(hashes, np.searchsorted(starts, offsets), starts, ends, data, offsets)
+    return Words(hash_ranges(data, starts, ends), np.searchsorted(starts, offsets), starts, ends, data, offsets)
 
 
 def word_slices(column: pa.Array, word_bytes: np.ndarray, lower: bool = True) -> Iterator[tuple[int, int, Words]]:
@@ -162,11 +166,7 @@ def stem_hashes(words: Words, chars: int) -> np.ndarray:
     char_starts = np.flatnonzero((words.data & 0xC0) != 0x80)
     first = np.searchsorted(char_starts, words.starts)
     after = np.append(char_starts, np.full(chars, len(words.data)))[first + chars]
-    ends = np.minimum(after, words.ends)
-    up, down = _power_tables(len(words.data) + 1)
-    sums = np.zeros(len(words.data) + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_CODES[words.data] * up[:len(words.data)], out=sums[1:])
-    return mix((sums[ends] - sums[words.starts]) * down[words.starts])
+    return hash_ranges(words.data, words.starts, np.minimum(after, words.ends))
 
 
 def look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, missing: float) -> np.ndarray:
