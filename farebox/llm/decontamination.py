@@ -59,7 +59,7 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int, int]:
 
 def _seed_table(items: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
     """(seed hashes, item numbers, places, items' words), sorted by hash."""
-    hashed = [W.hash_one(t, W.ALNUM_WORDS) for t in items.text]
+    hashed = [W.hash_one(t, W.ALNUM_WORDS, accents=True) for t in items.text]
     grams = [W.gram_hashes(h, min(SEED_WORDS, len(h))) if len(h) else h for h in hashed]
     seeds = np.concatenate([np.zeros(0, np.uint64), *grams])
     owners = np.repeat(np.arange(len(grams)), [len(g) for g in grams])
@@ -75,7 +75,7 @@ def _rare(docs: DataFrame, seeds: np.ndarray, owners: np.ndarray) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(len(distinct) + 1, np.int64)
         for batch in batches:
-            for _, _, found in W.word_slices(batch.column("text"), W.ALNUM_WORDS):
+            for _, _, found in W.word_slices(batch.column("text"), W.ALNUM_WORDS, accents=True):
                 at = W.look_up(distinct, np.arange(len(distinct)), W.gram_hashes(found.hashes, SEED_WORDS), len(distinct))
                 seen += np.bincount(at.astype(np.int64), minlength=len(distinct) + 1)
         some = np.flatnonzero(seen[:-1])
@@ -106,7 +106,7 @@ def _find_block(docs: DataFrame, items: pd.DataFrame) -> DataFrame:
         keys, item_of, place_of, item_words, names = shared.value
         for batch in batches:
             ids, out = batch.column("doc_id"), []
-            for low, _, found in W.word_slices(batch.column("text"), W.ALNUM_WORDS):
+            for low, _, found in W.word_slices(batch.column("text"), W.ALNUM_WORDS, accents=True):
                 grams = W.gram_hashes(found.hashes, SEED_WORDS)
                 first = np.searchsorted(keys, grams)
                 hits = np.flatnonzero(keys[np.minimum(first, len(keys) - 1)] == grams) if len(keys) else first[:0]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.llm import (
-    decontamination, licenses, pieces, quality, sharding, substring_dedup, token_counts, toxicity, url_rules,
+    decontamination, licenses, ngram_join, pieces, quality, sharding, substring_dedup, token_counts, toxicity, url_rules,
 )
 from farebox.llm.frames import read_corpus
 
@@ -66,3 +66,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long passages that a document shares with an earlier one."""
     return substring_dedup.repeated_passages(read_corpus(spark, data_dir, "documents"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Component of similar documents that each document is in."""
+    return ngram_join.similar_documents(read_corpus(spark, data_dir, "documents"))

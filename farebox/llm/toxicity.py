@@ -277,3 +277,14 @@ def score_documents(docs: DataFrame, weights: Weights, calibration: Calibration)
                 names=["doc_id", "score", "passages"])
 
     return id_and_text(docs).mapInArrow(score, SCORE_SCHEMA)
+
+
+def drop_toxic(docs: DataFrame, weights: Weights, calibration: Calibration) -> DataFrame:
+    """The documents whose score is below one half, with all their columns."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = _segments_of(batch.column(batch.schema.get_field_index("text")), weights)
+            yield batch.filter(pa.array([_score(evidence([s for *_, s in p], n, calibration), calibration) < 0.5 for n, p in found], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)

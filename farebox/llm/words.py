@@ -111,14 +111,23 @@ def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((sums[ends] - sums[starts]) * down[starts])
 
 
-def hash_words(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray, lower: bool = True) -> Words:
-    """Words of the rows in ``data``; ``offsets`` start at 0 and end at ``len(data)``."""
+def _lower_accents(data: np.ndarray) -> np.ndarray:
+    """Lower the capitals among the accented letters of western European languages (U+00C0 to U+00DE)."""
+    second = data[1:]
+    second[(data[:-1] == 0xC3) & (second >= 0x80) & (second <= 0x9E) & (second != 0x97)] += 0x20
+    return data
+
+
+def hash_words(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray, accents: bool = False) -> Words:
+    """Words of the rows in ``data``, A-Z lowered; ``offsets`` start at 0 and end at ``len(data)``.
+
+    ``accents`` lowers accented capitals as well.
+    """
     rows = len(offsets) - 1
     if len(data) == 0:
         none = np.zeros(0, np.int64)
         return Words(np.zeros(0, np.uint64), np.zeros(rows + 1, np.int64), none, none, data, offsets)
-    if lower:
-        data = _LOWER[data]
+    data = _lower_accents(_LOWER[data]) if accents else _LOWER[data]
     inside = np.zeros(len(data) + 2, dtype=bool)
     inside[1:-1] = word_bytes[data]
     begins = inside[1:-1] & ~inside[:-2]
@@ -133,18 +142,18 @@ def hash_words(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray, lo
     return Words(hash_ranges(data, starts, ends), np.searchsorted(starts, offsets), starts, ends, data, offsets)
 
 
-def word_slices(column: pa.Array, word_bytes: np.ndarray, lower: bool = True) -> Iterator[tuple[int, int, Words]]:
+def word_slices(column: pa.Array, word_bytes: np.ndarray, accents: bool = False) -> Iterator[tuple[int, int, Words]]:
     """(first row, end row, words) for consecutive slices of a text column."""
     data, offsets = text_buffer(column)
     for low, high in row_slices(offsets):
         begin = offsets[low]
-        yield low, high, hash_words(data[begin:offsets[high]], offsets[low:high + 1] - begin, word_bytes, lower)
+        yield low, high, hash_words(data[begin:offsets[high]], offsets[low:high + 1] - begin, word_bytes, accents)
 
 
-def hash_one(text: str, word_bytes: np.ndarray, lower: bool = True) -> np.ndarray:
+def hash_one(text: str, word_bytes: np.ndarray, accents: bool = False) -> np.ndarray:
     """Word hashes of one text."""
     data, offsets = text_buffer(pa.array([text], pa.string()))
-    return hash_words(data, offsets, word_bytes, lower).hashes
+    return hash_words(data, offsets, word_bytes, accents).hashes
 
 
 def gram_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
