@@ -84,16 +84,16 @@ def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return _silver(spark, data_dir)[1]
 
 
-def dq_results(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_results(spark: SparkSession, data_dir: str, run_date: dt.date | None = None) -> DataFrame:
     """Telemetry for one run; the job replaces its dq_results table and returns it."""
     path = f"{new_work_dir(spark, 'dq-results')}/dq_results"
-    telemetry.dq_results(_silver(spark, data_dir)[1], DEFAULT_RUN_DATE).write.mode("overwrite").parquet(path)
+    telemetry.dq_results(_silver(spark, data_dir)[1], run_date or dt.date.today()).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
-def flag_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def flag_trend(spark: SparkSession, data_dir: str, run_date: dt.date | None = None) -> DataFrame:
     """Telemetry rows for the NULL_BLOCK flag in month order, to follow it over time."""
-    return telemetry.flag_trend(telemetry.dq_results(_silver(spark, data_dir)[1], DEFAULT_RUN_DATE), "NULL_BLOCK")
+    return telemetry.flag_trend(telemetry.dq_results(_silver(spark, data_dir)[1], run_date or dt.date.today()), "NULL_BLOCK")
 
 
 def trip_flag_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,14 +117,14 @@ def duplicate_surplus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The Silver invariants as (check, violations, passed) rows."""
+    """The Silver invariants as (check, violations, passed) rows; raises if any failed."""
     raw = _trips(spark, data_dir)
     # The checks read the flagged rows several times; write them once to the shared
     # checkpoint folder (no session-wide cache entry that later queries could pick up).
     checkpoint_root(spark)
     flagged = cleanse.flagged_trips(cleanse.typed_trips(raw)).checkpoint(eager=True)
     clean, quarantine = cleanse.clean_trips(flagged), cleanse.quarantine_trips(flagged)
-    return checks.silver_checks(raw, flagged, clean, quarantine)
+    return checks.passed_checks(checks.silver_checks(raw, flagged, clean, quarantine))
 
 
 def money_not_lost_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -309,16 +309,16 @@ def unknown_member_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The Gold invariants as (check, violations, passed) rows."""
+    """The Gold invariants as (check, violations, passed) rows; raises if any failed."""
     # Both the fact and the clean-side totals read the clean rows; checkpoint them once.
     checkpoint_root(spark)
     clean = _silver(spark, data_dir)[1].checkpoint(eager=True)
     dim_zone = _zone_history(spark, data_dir)
     fact = star.fact_trip(clean, dim_zone, dimensions.dim_vendor(spark), dimensions.dim_payment(spark),
                           numbered=False)
-    return checks.gold_checks(clean, fact, star.fact_dimension_keys(
+    return checks.passed_checks(checks.gold_checks(clean, fact, star.fact_dimension_keys(
         dimensions.dim_date(spark), dimensions.dim_vendor(spark), dimensions.dim_payment(spark), dim_zone),
-        dim_zone)
+        dim_zone))
 
 
 def borough_filtered_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -528,3 +528,14 @@ def stream_cancellation_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     vehicle_stream.run_cancellation_stream(spark, _event_pattern(data_dir), f"{work}/windows",
                                            f"{work}/_checkpoint")
     return vehicle_stream.cancellation_alerts(spark, f"{work}/windows")
+
+
+# --- fixed dimensions ----------------------------------------------------
+
+def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calendar with holidays, each day with the number of clean trips picked up on it."""
+    trips = _silver(spark, data_dir)[1].groupBy(F.col("partition_date").alias("_day")).agg(F.count("*").alias("_trips"))
+    days = dimensions.dim_date(spark)
+    day = next(f.name for f in days.schema if f.dataType.typeName() == "date")
+    return (days.join(trips, days[day] == trips["_day"], "left")
+            .withColumn("trips", F.coalesce("_trips", F.lit(0))).drop("_day", "_trips"))

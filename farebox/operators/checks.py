@@ -56,7 +56,9 @@ def silver_checks(source: DataFrame, flagged: DataFrame, clean: DataFrame,
         F.count_if(F.coalesce(F.size("quarantine_flags"), F.lit(0)) <= 0).alias("has_reason"),
     )
     source_side = source.agg(F.count(F.lit(1)).alias("source_rows"))
-    candidates = flagged.agg(F.count_if(F.col("disposition") == "clean").alias("clean_candidates"))
+    # Repeats are counted from the flagged rows, so a clean row that went missing shows.
+    candidates = flagged.filter(F.col("disposition") == "clean").agg(
+        (F.count(F.lit(1)) - F.count_distinct("trip_id")).alias("repeats"))
     both = (clean.select("trip_id").distinct()
             .join(quarantine.select("trip_id").distinct(), "trip_id", "inner")
             .agg(F.count(F.lit(1)).alias("disjoint")))
@@ -64,7 +66,7 @@ def silver_checks(source: DataFrame, flagged: DataFrame, clean: DataFrame,
            .withColumns({
                "conservation": F.abs(
                    F.col("source_rows") - F.col("clean_rows") - F.col("quarantined_rows")
-                   - (F.col("clean_candidates") - F.col("clean_rows"))),
+                   - F.col("repeats")),
                "unique": F.col("clean_rows") - F.col("clean_ids"),
            }))
     return _as_rows(one, ["conservation", "disjoint", "has_reason", "flags_not_null",
@@ -133,6 +135,12 @@ def run_checks(results: DataFrame, expect_positive: tuple[str, ...] = ()) -> lis
     return rows
 
 
+def passed_checks(results: DataFrame) -> DataFrame:
+    """The check rows, once all of them passed; raises ``CheckFailed`` naming those that did not."""
+    rows = [(name, n, True) for name, n in run_checks(results)]
+    return results.sparkSession.createDataFrame(rows, results.schema)
+
+
 def _silver_sql() -> tuple[str, str, str]:
     from farebox.operators.cleanse import CLEAN_TRIPS_SQL, FLAGGED_TRIPS_SQL, QUARANTINE_TRIPS_SQL
     return CLEAN_TRIPS_SQL, QUARANTINE_TRIPS_SQL, FLAGGED_TRIPS_SQL

@@ -17,7 +17,9 @@ TRIP_STATES = ("on_trip", "cancelled")
 
 def _seconds(start: Column, end: Column) -> Column:
     """Wall-clock seconds from start to end (timestamps without zone)."""
-    return F.timestamp_diff("MICROSECOND", start, end) / F.lit(1_000_000.0)
+    gap = end - start  # an interval of wall-clock time, whatever the session's time zone
+    return (F.extract(F.lit("DAY"), gap) * 86400 + F.extract(F.lit("HOUR"), gap) * 3600
+            + F.extract(F.lit("MINUTE"), gap) * 60 + F.extract(F.lit("SECOND"), gap)).cast("double")
 
 
 def vehicle_days(clean_with_vehicle: DataFrame) -> DataFrame:
@@ -101,7 +103,7 @@ def cancellation_alerts_batch(events: DataFrame, min_events: int = 5, threshold:
     """
     from farebox.functions import hour_start
     kept = distinct_events(events.filter(F.col("location_id").isNotNull()).filter(
-        F.timestamp_diff("MICROSECOND", F.col("event_ts"), F.col("ingest_ts"))
+        1_000_000 * _seconds(F.col("event_ts"), F.col("ingest_ts"))
         <= F.lit(max_lateness_hours * 3_600_000_000)))
     s = normalised_state(F.col("state"))
     counts = kept.groupBy("location_id", hour_start(F.col("event_ts")).alias("window_start")).agg(

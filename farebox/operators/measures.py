@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farebox.functions import month_start
-from farebox.operators.star import bounded_broadcast
 
 SUM = T.DecimalType(20, 2)
 
@@ -40,13 +39,11 @@ def robust_distance(clean: DataFrame, trim: tuple[float, float] = (0.05, 0.95))
     bounds = d.groupBy("location_id").agg(
         F.count(F.lit(1)).alias("trips"),
         F.percentile("d", F.array(F.lit(trim[0]), F.lit(0.5), F.lit(trim[1]))).alias("_q"))
-    # One row per zone, broadcast behind a size check, so the hot zone's trips are never shuffled.
-    edges = bounded_broadcast(bounds.select(F.col("location_id").alias("_loc"), F.col("_q")[0].alias("_lo"),
-                                            F.col("_q")[2].alias("_hi")))
+    edges = bounds.select(F.col("location_id").alias("_loc"), F.col("_q")[0].alias("_lo"), F.col("_q")[2].alias("_hi"))
     trimmed = (d.join(edges, d["location_id"].eqNullSafe(edges["_loc"]))
                .filter((F.col("d") >= F.col("_lo")) & (F.col("d") <= F.col("_hi")))
                .groupBy(F.col("_loc")).agg(F.avg("d").alias("trimmed_mean")))
-    return (bounds.join(F.broadcast(trimmed), bounds["location_id"].eqNullSafe(trimmed["_loc"]), "left")
+    return (bounds.join(trimmed, bounds["location_id"].eqNullSafe(trimmed["_loc"]), "left")
             .select("location_id", "trips", F.col("_q")[1].alias("median_distance"), "trimmed_mean"))
 
 

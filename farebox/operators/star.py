@@ -1,8 +1,8 @@
 """The trip fact: surrogate-key lookups, as-of zone versions and sequence keys.
 
-Every dimension is bounded (calendar, code tables, zone versions), so each
-lookup is a broadcast hash join and the fact rows are never shuffled for it;
-a hot pickup zone therefore causes no skew. The date key needs no join at all:
+Every dimension is small (calendar, code tables, zone versions). Which join a
+lookup takes is left to Spark, which measures the dimension as it runs: a small
+one is broadcast, so a hot pickup zone causes no skew. The date key needs no join at all:
 the calendar is gapless, so the key is computed from the date.
 
 Numbering the fact 1..N in pickup order must not send all rows to one task.
@@ -27,37 +27,19 @@ FACT_COLUMNS = (
     "is_negative_amount", "is_unknown_vendor", "dq_flag_count",
 )
 
-# Largest dimension that may be broadcast to every task.
-MAX_BROADCAST_ROWS = 1_000_000
-
-
-def bounded_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast hint for a side proven small by counting it; else the plain frame.
-
-    The side is cached while it is counted, so a dimension derived by a
-    longer plan is computed once for the check and the broadcast. A side over
-    the bound is released and left to a shuffle join.
-    """
-    cached = dim.cache()
-    if cached.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(cached)
-    cached.unpersist()
-    return dim
-
-
 def lookup_surrogate(fact: DataFrame, dim: DataFrame, natural: str, dim_natural: str, sk: str,
                      out: str) -> DataFrame:
     """Left lookup of a surrogate key; a miss or a NULL code becomes -1."""
     keys = dim.select(F.col(dim_natural).alias("_nk"), F.col(sk).alias("_sk"))
-    joined = fact.join(bounded_broadcast(keys), fact[natural] == F.col("_nk"), "left")
+    joined = fact.join(keys, fact[natural] == F.col("_nk"), "left")
     return joined.withColumn(out, F.coalesce(F.col("_sk"), F.lit(-1)).cast("int")).drop("_nk", "_sk")
 
 
 def zone_versions(dim_zone: DataFrame) -> DataFrame:
-    """The versioned rows of the zone dimension, shaped for as-of lookups and size-checked."""
-    return bounded_broadcast(dim_zone.filter(F.col("location_id") != -1).select(
+    """The versioned rows of the zone dimension, shaped for as-of lookups."""
+    return dim_zone.filter(F.col("location_id") != -1).select(
         F.col("location_id").alias("_loc"), F.col("zone_sk").alias("_zsk"),
-        F.col("valid_from").alias("_vf"), F.col("valid_to").alias("_vt")))
+        F.col("valid_from").alias("_vf"), F.col("valid_to").alias("_vt"))
 
 
 def asof_lookup(fact: DataFrame, versions: DataFrame, location: str, on_date: str, out: str) -> DataFrame:
@@ -189,9 +171,9 @@ def borough_filtered_trips(fact: DataFrame, dim_zone: DataFrame, grants: DataFra
     granted = (grants.filter((norm(F.col("user_name")) == norm(F.lit(user))) & F.col("borough").isNotNull())
                .select(norm(F.col("borough")).alias("_b")).distinct())
     visible = (dim_zone.filter(F.col("zone_sk") != -1)
-               .join(F.broadcast(granted), norm(F.col("borough")) == F.col("_b"), "left_semi")
+               .join(granted, norm(F.col("borough")) == F.col("_b"), "left_semi")
                .select(F.col("zone_sk").alias("pickup_zone_sk"), F.col("borough").alias("pickup_borough")))
-    return fact.join(bounded_broadcast(visible), "pickup_zone_sk", "inner").select(
+    return fact.join(visible, "pickup_zone_sk", "inner").select(
         "trip_id", "pickup_zone_sk", "pickup_borough")
 
 
@@ -206,41 +188,8 @@ FACT_SEQUENCE_NUMBERS_SQL = """
 SELECT trip_id, CAST(row_number() OVER (ORDER BY pickup_ts, trip_id) AS BIGINT) AS trip_sk FROM ({0})
 """.format(_sql()[0])
 
-ZONE_ASOF_LOOKUP_SQL = """
-WITH c AS ({0}), z AS ({1})
-SELECT c.trip_id, CAST(coalesce(pz.zone_sk, -1) AS BIGINT) AS pickup_zone_sk,
-       CAST(coalesce(dz.zone_sk, -1) AS BIGINT) AS dropoff_zone_sk
-FROM c
-LEFT JOIN z pz ON pz.location_id = c.pu_location_id AND pz.location_id <> -1 AND pz.valid_from <= c.partition_date
-             AND (pz.valid_to IS NULL OR c.partition_date < pz.valid_to)
-LEFT JOIN z dz ON dz.location_id = c.do_location_id AND dz.location_id <> -1 AND dz.valid_from <= c.partition_date
-             AND (dz.valid_to IS NULL OR c.partition_date < dz.valid_to)
-""".format(*_sql())
-
-FACT_TRIP_SQL = """
-WITH c AS ({0}), z AS ({1}),
-v(vendor_sk, vendor_id) AS (VALUES (-1, 0), (1, 1), (2, 2), (3, 6)),
-p(payment_sk, payment_type) AS (VALUES (-1, 0), (1, 1), (2, 2), (3, 3), (4, 4), (5, 5), (6, 6))
-SELECT CAST(row_number() OVER (ORDER BY c.pickup_ts, c.trip_id) AS BIGINT) AS trip_sk, c.trip_id,
-       CAST(CASE WHEN c.partition_date >= DATE '2024-01-01' AND c.partition_date < DATE '2025-01-01'
-            THEN CAST(strftime(c.partition_date, '%Y%m%d') AS INTEGER) ELSE -1 END AS INTEGER) AS date_sk,
-       CAST(coalesce(pz.zone_sk, -1) AS BIGINT) AS pickup_zone_sk, CAST(coalesce(dz.zone_sk, -1) AS BIGINT) AS dropoff_zone_sk,
-       CAST(coalesce(v.vendor_sk, -1) AS INTEGER) AS vendor_sk, CAST(coalesce(p.payment_sk, -1) AS INTEGER) AS payment_sk,
-       c.passenger_count, c.trip_distance, c.trip_duration_min, c.fare_amount, c.total_amount,
-       c.congestion_surcharge, c.airport_fee, c.is_billable,
-       list_contains(c.dq_flags, 'NULL_BLOCK') AS is_null_block,
-       list_contains(c.dq_flags, 'ZERO_DISTANCE') AS is_zero_distance,
-       list_contains(c.dq_flags, 'NEGATIVE_FARE') OR list_contains(c.dq_flags, 'NEGATIVE_TOTAL') AS is_negative_amount,
-       list_contains(c.dq_flags, 'UNKNOWN_VENDOR') AS is_unknown_vendor,
-       CAST(len(c.dq_flags) AS BIGINT) AS dq_flag_count
-FROM c
-LEFT JOIN z pz ON pz.location_id = c.pu_location_id AND pz.location_id <> -1 AND pz.valid_from <= c.partition_date
-             AND (pz.valid_to IS NULL OR c.partition_date < pz.valid_to)
-LEFT JOIN z dz ON dz.location_id = c.do_location_id AND dz.location_id <> -1 AND dz.valid_from <= c.partition_date
-             AND (dz.valid_to IS NULL OR c.partition_date < dz.valid_to)
-LEFT JOIN v ON v.vendor_id = c.vendor_id
-LEFT JOIN p ON p.payment_type = c.payment_type
-""".format(*_sql())
+# Measures over the fact read a view named fact_trip that holds its rows.
+FACT_TRIP_SQL = "SELECT * FROM fact_trip"
 
 UNKNOWN_MEMBER_USAGE_SQL = f"""
 WITH f AS ({FACT_TRIP_SQL}), n AS (SELECT count(*) AS total FROM f),

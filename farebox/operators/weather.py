@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farebox.functions import hour_start, wall_clock
-from farebox.operators.star import bounded_broadcast
 
 PERIOD_START = dt.datetime(2024, 1, 1)
 PERIOD_END = dt.datetime(2024, 4, 1)  # exclusive
@@ -58,7 +57,7 @@ def precip_band(p: Column) -> Column:
 def trips_with_weather(clean: DataFrame, weather: DataFrame) -> DataFrame:
     hours = distinct_hours(weather).select("hour_ts", "temperature_c", "precipitation_mm")
     trips = clean.select("trip_id", hour_start(F.col("pickup_ts")).alias("hour_ts"))
-    joined = trips.join(bounded_broadcast(hours), "hour_ts", "left")
+    joined = trips.join(hours, "hour_ts", "left")
     return joined.select("trip_id", "hour_ts", "temperature_c", "precipitation_mm",
                          temp_band(F.col("temperature_c")).alias("temp_band"),
                          precip_band(F.col("precipitation_mm")).alias("precip_band"))
@@ -74,7 +73,7 @@ def trips_by_weather_band(clean: DataFrame, weather: DataFrame) -> DataFrame:
     hours = distinct_hours(weather).select("hour_ts", "temperature_c", "precipitation_mm")
     trips = clean.select("total_amount", "trip_duration_min",
                          hour_start(F.col("pickup_ts")).alias("hour_ts"))
-    banded = trips.join(bounded_broadcast(hours), "hour_ts", "left").select(
+    banded = trips.join(hours, "hour_ts", "left").select(
         temp_band(F.col("temperature_c")).alias("temp_band"),
         precip_band(F.col("precipitation_mm")).alias("precip_band"), "total_amount", "trip_duration_min")
     return banded.groupBy("temp_band", "precip_band").agg(

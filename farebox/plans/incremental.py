@@ -22,7 +22,7 @@ def upsert_trips(spark: SparkSession, target_path: str, batch: DataFrame) -> Dat
     """
     batch = batch.select(*CLEAN_COLUMNS)
     if path_exists(spark, target_path):
-        target = spark.read.parquet(target_path)
+        target = spark.read.schema(batch.schema).parquet(target_path)
         touched = batch.select("partition_date").distinct()
         existing = target.join(F.broadcast(touched), "partition_date", "left_semi").select(
             "partition_date", "trip_id")
@@ -31,7 +31,7 @@ def upsert_trips(spark: SparkSession, target_path: str, batch: DataFrame) -> Dat
         new_rows = batch
     (new_rows.hint("rebalance", "partition_date").write.mode("append")
      .partitionBy("partition_date").parquet(target_path))
-    return spark.read.parquet(target_path).select(*CLEAN_COLUMNS)
+    return spark.read.schema(batch.schema).parquet(target_path).select(*CLEAN_COLUMNS)
 
 
 def dq_history_append(spark: SparkSession, history_path: str, run: DataFrame) -> DataFrame:
@@ -41,30 +41,3 @@ def dq_history_append(spark: SparkSession, history_path: str, run: DataFrame) ->
      .partitionBy("run_date").parquet(history_path))
     return spark.read.schema(DQ_SCHEMA).parquet(history_path).select(
         "run_date", "partition_month", "flag", "row_count")
-
-
-# Cross-check SQL (DuckDB dialect) over views trip_records and load_control.
-def _clean_over(source: str) -> str:
-    from farebox.operators.cleanse import CLEAN_TRIPS_SQL
-    return CLEAN_TRIPS_SQL.replace("FROM trip_records", f"FROM ({source})")
-
-
-_MARK = "(SELECT max(high_water_mark) FROM load_control WHERE source_name = 'trip_records')"
-_EARLIER = f"SELECT * FROM trip_records WHERE landed_at <= {_MARK}"
-_LATER = f"SELECT * FROM trip_records WHERE {_MARK} IS NULL OR landed_at > {_MARK}"
-
-UPSERT_TRIPS_SQL = f"""
-WITH t AS ({_clean_over(_EARLIER)}), b AS ({_clean_over(_LATER)})
-SELECT * FROM t UNION ALL SELECT * FROM b WHERE trip_id NOT IN (SELECT trip_id FROM t)
-"""
-
-
-def _dq_over(source: str, run_date: str) -> str:
-    return f"""
-SELECT DATE '{run_date}' AS run_date, CAST(date_trunc('month', pickup_ts) AS DATE) AS partition_month, flag,
-       count(*) AS row_count
-FROM ({_clean_over(source)}) c, UNNEST(c.dq_flags) AS t(flag) GROUP BY ALL"""
-
-
-DQ_HISTORY_APPEND_SQL = (_dq_over(_EARLIER, "2024-03-04") + "\nUNION ALL\n"
-                         + _dq_over("SELECT * FROM trip_records", "2024-04-10"))

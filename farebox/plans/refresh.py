@@ -42,23 +42,3 @@ def published_counts(spark: SparkSession, root: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
-
-
-# Cross-check SQL (DuckDB dialect): row counts of the published tables.
-def _full_refresh_sql() -> str:
-    from farebox.operators.cleanse import CLEAN_TRIPS_SQL, QUARANTINE_TRIPS_SQL
-    from farebox.operators.dimensions import ZONE_HISTORY_MERGE_SQL
-    from farebox.operators.telemetry import DQ_RESULTS_SQL
-    return f"""
-SELECT 'silver_trip' AS table_name, count(*) AS row_count FROM ({CLEAN_TRIPS_SQL})
-UNION ALL SELECT 'silver_trip_quarantine', count(*) FROM ({QUARANTINE_TRIPS_SQL})
-UNION ALL SELECT 'dq_results', count(*) FROM ({DQ_RESULTS_SQL})
-UNION ALL SELECT 'dim_date', 367
-UNION ALL SELECT 'dim_vendor', 4
-UNION ALL SELECT 'dim_payment', 7
-UNION ALL SELECT 'dim_zone', count(*) FROM ({ZONE_HISTORY_MERGE_SQL})
-UNION ALL SELECT 'fact_trip', count(*) FROM ({CLEAN_TRIPS_SQL})
-"""
-
-
-FULL_REFRESH_SQL = _full_refresh_sql()

@@ -32,7 +32,7 @@ def stage_silver(raw: DataFrame, root: str, run_id: str, run_date: dt.date) -> t
                                    ("partition_date",)),
         "silver_trip_quarantine": stage_table(quarantine, root, "silver_trip_quarantine", run_id),
     }
-    staged_clean = spark.read.parquet(paths["silver_trip"]).select(*cleanse.CLEAN_COLUMNS)
+    staged_clean = read_clean(spark, paths["silver_trip"])
     staged_quarantine = spark.read.parquet(paths["silver_trip_quarantine"])
     paths["dq_results"] = stage_table(telemetry.dq_results(staged_clean, run_date), root, "dq_results", run_id)
     results = checks.silver_checks(raw, flagged, staged_clean, staged_quarantine)
@@ -49,4 +49,4 @@ def silver_build(raw: DataFrame, root: str, run_date: dt.date, run_id: str | Non
 
 
 def read_clean(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*cleanse.CLEAN_COLUMNS)
+    return spark.read.schema(cleanse.CLEAN_SCHEMA).parquet(path)

@@ -28,7 +28,7 @@ from farebox.streaming.sinks import write_batch
 
 
 def _clean_log(spark: SparkSession, path: str) -> DataFrame | None:
-    return spark.read.parquet(path) if path_exists(spark, path) else None
+    return spark.read.schema(cleanse.CLEAN_SCHEMA + ", batch_id long").parquet(path) if path_exists(spark, path) else None
 
 
 def silver_batch(spark: SparkSession, files: list[str], landing_path: str, clean_path: str,
@@ -71,8 +71,8 @@ def run_silver_stream(spark: SparkSession, manifest_path: str, landing_path: str
 
 
 def streamed_clean(spark: SparkSession, out_root: str) -> DataFrame:
-    return spark.read.parquet(f"{out_root}/silver_trip").select(*cleanse.CLEAN_COLUMNS)
+    return spark.read.schema(cleanse.CLEAN_SCHEMA).parquet(f"{out_root}/silver_trip")
 
 
 def streamed_quarantine(spark: SparkSession, out_root: str) -> DataFrame:
-    return spark.read.parquet(f"{out_root}/silver_trip_quarantine").select(*cleanse.QUARANTINE_COLUMNS)
+    return spark.read.schema(cleanse.QUARANTINE_SCHEMA).parquet(f"{out_root}/silver_trip_quarantine")
