@@ -219,6 +219,27 @@ def fit_weights(sample: DataFrame) -> Weights:
     return Weights(*table(own, prior), stem_keys, stem_scores)
 
 
+def logistic_fit(x: np.ndarray, y: np.ndarray, ridge: float = 1e-2) -> np.ndarray:
+    """(slope, offset) of a logistic regression of one variable.
+
+    Newton steps, each halved until the loss falls, as a full step can overshoot
+    where the classes are nearly apart. The ridge keeps the slope finite there.
+    """
+    design, beta = np.stack([x, np.ones(len(x))], axis=1), np.zeros(2)
+    loss = lambda b: np.logaddexp(0, design @ b).sum() - y @ (design @ b) + ridge * (b @ b) / 2
+    for _ in range(100):
+        p = 1 / (1 + np.exp(-np.clip(design @ beta, -40, 40)))
+        slope = design.T @ (p - y) + ridge * beta
+        step = np.linalg.solve(design.T @ (design * (p * (1 - p))[:, None]) + ridge * np.eye(2), slope)
+        size = 1.0
+        while size > 1e-6 and loss(beta - size * step) > loss(beta):
+            size /= 2
+        beta = beta - size * step
+        if np.abs(size * step).max() < 1e-9:
+            break
+    return beta
+
+
 def fit_calibration(sample: DataFrame, weights: Weights) -> Calibration:
     """Extreme-value and logistic curves from documents that the weights have not seen."""
 
@@ -239,13 +260,7 @@ def fit_calibration(sample: DataFrame, weights: Weights) -> Calibration:
         if clean.any() else 0.0
     fit = Calibration(scale, location, 1.0, 0.0)
     x = np.log1p([evidence(list(s), n, fit) for s, n in zip(rows.sums, rows.length)]) if len(rows) else np.zeros(0)
-    # Logistic regression of one variable by Newton steps; the small ridge keeps separable data finite.
-    design, beta = np.stack([x, np.ones(len(x))], axis=1), np.array([1.0, -1.0])
-    ridge = np.diag([1e-2, 1e-2])
-    for _ in range(50):
-        p = 1 / (1 + np.exp(-np.clip(design @ beta, -40, 40)))
-        step = np.linalg.solve(design.T @ (design * (p * (1 - p))[:, None]) + ridge, design.T @ (toxic - p) - ridge @ beta)
-        beta = beta + np.clip(step, -2, 2)
+    beta = logistic_fit(x, toxic)
     return Calibration(scale, location, float(beta[0]), float(beta[1]))
 
 
