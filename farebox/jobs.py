@@ -274,6 +274,11 @@ def _zone_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.zone_history_merge(initial, _updates(spark, data_dir))[0]
 
 
+def zone_history_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zone-load rows that cannot become a version of their zone, with the reason."""
+    return dimensions.zone_history_rejections(_updates(spark, data_dir))
+
+
 def zone_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes a new dim_zone snapshot and the rejected load rows; returns the snapshot."""
     initial = dimensions.dim_zone_initial(_zones(spark, data_dir))
