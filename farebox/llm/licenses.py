@@ -91,10 +91,12 @@ class _Finder:
         number = W.look_up(self.keys, self.order, found.hashes, -1).astype(np.int64)
         known = np.flatnonzero(number >= 0)
         for template, ids, weights, places, key in self.templates:
-            starts = np.unique(np.concatenate([known[number[known] == ids[p]] - p for p in places]))
-            rows = np.searchsorted(found.offsets, starts + places[0], side="right") - 1
+            hits = [known[number[known] == ids[p]] for p in places]
+            starts = np.concatenate([h - p for h, p in zip(hits, places)])
+            rows = np.searchsorted(found.offsets, np.concatenate(hits), side="right") - 1
             inside = (starts >= found.offsets[rows]) & (starts + len(ids) <= found.offsets[rows + 1])
-            starts, rows = starts[inside], rows[inside]
+            starts, first = np.unique(starts[inside], return_index=True)
+            rows = rows[inside][first]
             same = number[starts[:, None] + np.arange(len(ids))] == ids
             agreement = same @ weights
             good = same[:, key].all(axis=1) & (same.all(axis=1) if template.base else agreement >= AGREEMENT)
