@@ -1,9 +1,9 @@
-"""Benchmark items that leaked into documents, also where they were edited.
+"""Benchmark items that leaked into documents, also where they were edited or cut short.
 
-An item is looked for by its rarest three-word runs, rarity being counted over the
-whole corpus. Where one occurs in a document, the words around it are aligned with
-the item (Smith-Waterman); a good alignment is a leak. The benchmark goes to the
-tasks in blocks of bounded size, one pass over the documents for each block.
+An item is looked for by all its three-word runs. Where one occurs in a document, the
+words around it are aligned with the item (Smith-Waterman); a good alignment is a leak.
+The benchmark goes to the tasks in blocks of bounded size, one pass over the documents
+for each block.
 """
 
 from __future__ import annotations
@@ -21,8 +21,6 @@ from farebox.llm import words as W
 from farebox.llm.frames import id_and_text
 
 SEED_WORDS = 3
-# Rarest runs that an item is looked for by.
-SEEDS_PER_ITEM = 24
 # Bytes of benchmark text that are broadcast at a time.
 BLOCK_BYTES = 16 << 20
 MATCH, MISMATCH, GAP = 2, -1, -1
@@ -30,15 +28,15 @@ MATCH, MISMATCH, GAP = 2, -1, -1
 MIN_SIMILARITY = 0.5
 
 
-def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int, int]:
-    """(share of a full match, start, end) of the best local alignment of an item in a passage.
+def align(item: np.ndarray, passage: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(share of a full match, start) of the best local alignment of an item that ends before each place of a passage.
 
     The score of a full match is that of the item against itself.
     """
     width = len(passage)
     steps = np.arange(width + 1) * -GAP
     above, above_from = np.zeros(width + 1, np.int64), np.arange(width + 1)
-    best = (0, 0, 0)
+    best, best_from = above, above_from
     for word in item:
         row, origin = np.zeros(width + 1, np.int64), np.arange(width + 1)
         diagonal = above[:-1] + np.where(passage == word, MATCH, MISMATCH)
@@ -50,17 +48,49 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int, int]:
         reach = np.maximum.accumulate(lifted)
         source = np.maximum.accumulate(np.where(lifted == reach, np.arange(width + 1), 0))
         row, origin = reach - steps, origin[source]
-        top = int(row.argmax())
-        if row[top] > best[0]:
-            best = int(row[top]), int(origin[top]), top
+        best, best_from = np.maximum(best, row), np.where(row > best, origin, best_from)
         above, above_from = row, origin
-    return best[0] / (MATCH * len(item)), best[1], best[2]
+    return best / (MATCH * len(item)), best_from
+
+
+class _Item:
+    """Word hashes of a benchmark item, and how often it has each."""
+
+    def __init__(self, words: np.ndarray):
+        self.words = words
+        self.distinct, self.counts = np.unique(words, return_counts=True)
+
+    def may_match(self, passage: np.ndarray) -> bool:
+        """False if the passage has too few of the item's words for any alignment that counts."""
+        at = np.minimum(np.searchsorted(self.distinct, passage), len(self.distinct) - 1)
+        there = np.bincount(at[self.distinct[at] == passage], minlength=len(self.distinct))
+        return np.minimum(there, self.counts).sum() >= MIN_SIMILARITY * len(self.words)
+
+    def copies(self, passage: np.ndarray) -> Iterator[tuple[float, int, int]]:
+        """(share of a full match, start, end) of copies in a passage that do not overlap, the best first."""
+        spans = [(0, len(passage))]
+        while spans:
+            low, high = spans.pop()
+            if not self.may_match(passage[low:high]):
+                continue
+            share, origin = align(self.words, passage[low:high])
+            taken = np.zeros(high - low, bool)
+            ends = np.flatnonzero(share >= MIN_SIMILARITY)
+            for end in ends[np.argsort(-share[ends], kind="stable")].tolist():
+                start = int(origin[end])
+                if not taken[start:end].any():
+                    taken[start:end] = True
+                    yield float(share[end]), low + start, low + end
+            if taken.any():
+                # What lies between copies may hold another that was joined to one of them.
+                edges = np.flatnonzero(np.diff(np.concatenate([[True], taken, [True]]).astype(np.int8)))
+                spans += [(low + a, low + b) for a, b in edges.reshape(-1, 2).tolist()]
 
 
 def _seed_table(items: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
-    """(seed hashes, item numbers, places, items' words), sorted by hash."""
+    """(hashes of three-word runs, item numbers, places, items' words), sorted by hash."""
     hashed = [W.hash_one(t, W.ALNUM_WORDS, accents=True) for t in items.text]
-    grams = [W.gram_hashes(h, min(SEED_WORDS, len(h))) if len(h) else h for h in hashed]
+    grams = [W.gram_hashes(h, SEED_WORDS) for h in hashed]
     seeds = np.concatenate([np.zeros(0, np.uint64), *grams])
     owners = np.repeat(np.arange(len(grams)), [len(g) for g in grams])
     places = np.concatenate([np.zeros(0, np.int64), *(np.arange(len(g)) for g in grams)])
@@ -68,65 +98,47 @@ def _seed_table(items: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return seeds[order], owners[order], places[order], hashed
 
 
-def _rare(docs: DataFrame, seeds: np.ndarray, owners: np.ndarray) -> np.ndarray:
-    """Flags for the seeds to look for: per item those that are rarest in the corpus."""
-    distinct = np.unique(seeds)
+def _windows(items: np.ndarray, begins: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """(item, start, end) around places where items would begin, overlapping ones of an item joined.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(len(distinct) + 1, np.int64)
-        for batch in batches:
-            for _, _, found in W.word_slices(batch.column("text"), W.ALNUM_WORDS, accents=True):
-                at = W.look_up(distinct, np.arange(len(distinct)), W.gram_hashes(found.hashes, SEED_WORDS), len(distinct))
-                seen += np.bincount(at.astype(np.int64), minlength=len(distinct) + 1)
-        some = np.flatnonzero(seen[:-1])
-        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(seen[some])], names=["seed", "n"])
-
-    # No more rows than the block has seeds.
-    rows = docs.select("text").mapInArrow(count, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n")).toPandas()
-    frequency = np.zeros(len(distinct), np.int64)
-    frequency[rows.seed.to_numpy(np.int64)] = rows.n.to_numpy(np.int64)
-    own = frequency[np.searchsorted(distinct, seeds)]
-    order = np.lexsort((seeds, own, owners))
-    first = np.searchsorted(owners[order], owners[order])
-    chosen = np.zeros(len(seeds), bool)
-    chosen[order] = np.arange(len(seeds)) - first < SEEDS_PER_ITEM
-    return chosen
+    An alignment that counts has at most as many gaps as its item has words, so it lies inside.
+    """
+    order = np.lexsort((begins, items))
+    items, lows, highs = items[order], (begins - lengths)[order], (begins + 2 * lengths)[order]
+    new = np.flatnonzero(np.append(True, (items[1:] != items[:-1]) | (lows[1:] > highs[:-1])))
+    last = np.append(new[1:], len(items)) - 1
+    yield from zip(items[new].tolist(), lows[new].tolist(), highs[last].tolist())
 
 
 LEAK_SCHEMA = "doc_id long, item long, similarity double, first_word long, end_word long"
 
 
 def _find_block(docs: DataFrame, items: pd.DataFrame) -> DataFrame:
-    seeds, owners, places, hashed = _seed_table(items)
-    chosen = _rare(docs, seeds, owners)
-    shared = docs.sparkSession.sparkContext.broadcast(
-        (seeds[chosen], owners[chosen], places[chosen], hashed, items.item_id.to_numpy(np.int64)))
+    shared = docs.sparkSession.sparkContext.broadcast((*_seed_table(items), items.item_id.to_numpy(np.int64)))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, item_of, place_of, item_words, names = shared.value
+        lengths = np.array([len(w) for w in item_words], np.int64)
+        known: dict[int, _Item] = {}
         for batch in batches:
             ids, out = batch.column("doc_id"), []
             for low, _, found in W.word_slices(batch.column("text"), W.ALNUM_WORDS, accents=True):
+                # Runs that reach into the next row only widen the search.
                 grams = W.gram_hashes(found.hashes, SEED_WORDS)
-                first = np.searchsorted(keys, grams)
-                hits = np.flatnonzero(keys[np.minimum(first, len(keys) - 1)] == grams) if len(keys) else first[:0]
-                done: dict[tuple[int, int], int] = {}
-                for at in hits.tolist():
-                    row = int(np.searchsorted(found.offsets, at, side="right")) - 1
+                hits = np.flatnonzero(W.look_up(keys, np.ones(len(keys), bool), grams, False))
+                rows = np.searchsorted(found.offsets, hits, side="right") - 1
+                for at in np.split(hits, np.flatnonzero(np.diff(rows)) + 1) if len(hits) else ():
+                    row = int(np.searchsorted(found.offsets, at[0], side="right")) - 1
                     begin, end = int(found.offsets[row]), int(found.offsets[row + 1])
-                    k = int(first[at])
-                    while k < len(keys) and keys[k] == grams[at]:
-                        item, words = int(item_of[k]), item_words[item_of[k]]
-                        expected = at - int(place_of[k])
-                        k += 1
-                        # One alignment covers all seeds of the same copy.
-                        if done.get((row, item), -1) > at:
-                            continue
-                        slack = len(words) // 3 + 2
-                        start, stop = max(begin, expected - slack), min(end, expected + len(words) + slack)
-                        share, a, b = align(words, found.hashes[start:stop])
-                        if share >= MIN_SIMILARITY:
-                            done[row, item] = start + b
+                    first = np.searchsorted(keys, grams[at])
+                    count = np.searchsorted(keys, grams[at], side="right") - first
+                    seeds = np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)
+                    owners = item_of[seeds]
+                    for item, start, stop in _windows(owners, np.repeat(at, count) - place_of[seeds], lengths[owners]):
+                        if item not in known:
+                            known[item] = _Item(item_words[item])
+                        start = max(begin, start)
+                        for share, a, b in known[item].copies(found.hashes[start:min(end, stop)]):
                             out.append((ids[low + row].as_py(), int(names[item]), share, start + a - begin, start + b - begin))
             columns = list(zip(*out)) or [[]] * 5
             kinds = (pa.int64(), pa.int64(), pa.float64(), pa.int64(), pa.int64())
@@ -139,8 +151,9 @@ def _find_block(docs: DataFrame, items: pd.DataFrame) -> DataFrame:
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, similarity, first_word, end_word) of each copy of a benchmark item in a document.
 
-    Words are runs of letters and digits without regard to case. Items of fewer than
-    three words, and null texts on either side, match nothing. Repeated rows repeat
+    A copy has at least half the score of the whole item and three words in a row that are
+    unchanged. Words are runs of letters and digits without regard to case. Items of fewer
+    than three words, and null texts on either side, match nothing. Repeated rows repeat
     their leaks; clean documents have no row.
     """
     docs = id_and_text(docs)
