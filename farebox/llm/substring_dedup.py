@@ -1,11 +1,10 @@
-"""Passages that documents share, by content-defined chunks.
-
-A gear rolling hash over the last few bytes gives every position a value. Cuts are
-where the value is the smallest of some window around, so they depend on the text
-near by alone and come at least once per window: insertions elsewhere shift chunks
-without changing them. A chunk runs from each cut to the first cut at least
-``MIN_CHUNK`` bytes on. Chunks of different documents with equal digests are
-repeats; overlapping ones join into passages.
+"""Passages of over 50 words that documents share.
+
+Of every ``SEED_WORDS`` runs of ``SEED_WORDS`` words that follow each other, the one
+with the smallest hash is a seed. The choice depends on these words alone, so documents
+that share ``PASSAGE_WORDS`` words in a row share a seed in them. Only around shared
+seeds are all runs of ``PASSAGE_WORDS`` words compared; those that an earlier document
+has too are repeats, and overlapping ones join into passages.
 """
 
 from __future__ import annotations
@@ -20,125 +19,123 @@ from pyspark.sql import functions as F
 from farebox.llm import words as W
 from farebox.llm.frames import Workspace, id_and_text
 
-GEAR_BYTES = 16
-CUT_WINDOW = 64
-MIN_CHUNK = 96
-# Chunks leave up to about 22 words of a shared passage uncovered at its ends, so
-# passages of over 50 words cover at least this many.
-MIN_WORDS = 28
+# Shortest passage that counts. It has SEED_WORDS runs of SEED_WORDS words.
+PASSAGE_WORDS = 51
+SEED_WORDS = (PASSAGE_WORDS + 1) // 2
 
-_GEAR = np.random.default_rng(64).integers(0, 1 << 32, 256, dtype=np.uint32)
 
+def _exact_words(column: pa.Array) -> Iterator[tuple[int, int, W.Words]]:
+    """(first row, end row, words) of slices of a text column, words differing in case being different."""
+    data, offsets = W.text_buffer(column)
+    for low, high in W.row_slices(offsets):
+        raw = data[offsets[low]:offsets[high]]
+        found = W.hash_words(raw, offsets[low:high + 1] - offsets[low], W.SPACED_WORDS)
+        yield low, high, found._replace(hashes=W.hash_ranges(raw, found.starts, found.ends))
 
-def gear_hashes(data: np.ndarray) -> np.ndarray:
-    """Rolling hash of the ``GEAR_BYTES`` bytes up to each position, by doubling the width."""
-    out = _GEAR[data]
-    width = 1
-    while width < GEAR_BYTES:
-        out[width:] = out[width:] + (out[:-width] << np.uint32(width))
-        width *= 2
-    return out * np.uint32(2654435761)
 
+def _whole_runs(offsets: np.ndarray) -> np.ndarray:
+    """Flags for the words of a slice from which ``PASSAGE_WORDS`` words lie in one row."""
+    ends = np.repeat(offsets[1:], np.diff(offsets))
+    return np.arange(len(ends)) + PASSAGE_WORDS <= ends
 
-def cut_points(data: np.ndarray) -> np.ndarray:
-    """Positions that hold the smallest hash of some ``CUT_WINDOW`` positions, the last of equals."""
-    if len(data) < CUT_WINDOW:
+
+def seed_places(found: W.Words, runs: np.ndarray) -> np.ndarray:
+    """Words where a seed starts, given the hashes of all runs of ``SEED_WORDS`` words; the last of equals in a row."""
+    if len(runs) < SEED_WORDS:
         return np.zeros(0, np.int64)
-    # The position breaks ties, so that even a run of one character has one cut per window.
-    keyed = (gear_hashes(data).astype(np.uint64) << np.uint64(32)) | (np.uint64(0xFFFFFFFF) - np.arange(len(data), dtype=np.uint64))
+    low_half = np.uint64(0xFFFFFFFF)
+    least = (runs & ~low_half) | (low_half - np.arange(len(runs), dtype=np.uint64))
     width = 1
-    while width < CUT_WINDOW:
-        keyed = np.minimum(keyed[:-width], keyed[width:])
-        width *= 2
-    least = keyed & np.uint64(0xFFFFFFFF)
-    return np.flatnonzero(np.bincount((np.uint64(0xFFFFFFFF) - least[np.append(True, least[1:] != least[:-1])]).astype(np.int64)))
-
+    while 2 * width <= SEED_WORDS:
+        least, width = np.minimum(least[:-width], least[width:]), 2 * width
+    rest = SEED_WORDS - width
+    least = np.minimum(least[:len(least) - rest], least[rest:])
+    return np.unique(low_half - (least[_whole_runs(found.offsets)[:len(least)]] & low_half)).astype(np.int64)
 
-def chunks(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(row, start, end, digest) of all chunks of a slice of rows; positions are bytes within the row."""
-    cuts = cut_points(data)
-    rows = np.searchsorted(offsets, cuts, side="right") - 1
-    ends = np.searchsorted(cuts, cuts + MIN_CHUNK)
-    whole = ends < len(cuts)
-    whole[whole] &= rows[ends[whole]] == rows[whole]
-    # Cuts near a row's start depend on the row before.
-    whole &= cuts - offsets[rows] >= GEAR_BYTES
-    starts, stops, rows = cuts[whole], cuts[ends[whole]], rows[whole]
-    return rows, starts - offsets[rows], stops - offsets[rows], W.hash_ranges(data, starts, stops)
 
+def seed_documents(docs: DataFrame) -> DataFrame:
+    """(digest, doc_id, at) of every seed of (doc_id, text) rows; ``at`` counts the words before it."""
 
-CHUNK_SCHEMA = "digest long, doc_id long, start int, end int"
-
-
-def chunk_documents(docs: DataFrame) -> DataFrame:
-    """(digest, doc_id, start, end) of every chunk of (doc_id, text) rows."""
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, offsets = W.text_buffer(batch.column("text"))
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
-            for low, high in W.row_slices(offsets):
-                rows, starts, ends, digests = chunks(data[offsets[low]:offsets[high]], offsets[low:high + 1] - offsets[low])
+            for low, _, found in _exact_words(batch.column("text")):
+                runs = W.gram_hashes(found.hashes, SEED_WORDS)
+                at = seed_places(found, runs)
+                rows = np.searchsorted(found.offsets, at, side="right") - 1
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(digests.view(np.int64)), pa.array(ids[low + rows]), pa.array(starts.astype(np.int32)), pa.array(ends.astype(np.int32))],
-                    names=["digest", "doc_id", "start", "end"])
+                    [pa.array(runs[at].view(np.int64)), pa.array(ids[low + rows]), pa.array((at - found.offsets[rows]).astype(np.int32))],
+                    names=["digest", "doc_id", "at"])
 
-    return docs.where("doc_id is not null and text is not null").mapInArrow(cut, CHUNK_SCHEMA)
+    return docs.where("doc_id is not null and text is not null").mapInArrow(choose, "digest long, doc_id long, at int")
 
 
-PASSAGE_SCHEMA = "doc_id long, first_doc_id long, start long, end long, n_words long"
+def _shared(rows: DataFrame) -> DataFrame:
+    """(digest, first): digests that several documents have, with the smallest id."""
+    return rows.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").drop("last")
 
 
-def _merge(spans: list[dict]) -> list[list[int]]:
-    """Overlapping (start, end, first holder) spans joined."""
-    out: list[list[int]] = []
-    for start, end, first in sorted((s["start"], s["end"], s["first"]) for s in spans):
-        if out and start <= out[-1][1]:
-            out[-1][1:] = max(out[-1][1], end), min(out[-1][2], first)
-        else:
-            out.append([start, end, first])
-    return out
+def _runs_around_seeds(docs: DataFrame) -> DataFrame:
+    """(digest, doc_id, at, start, end) of the runs of ``PASSAGE_WORDS`` words that hold a shared seed."""
+    # The counting and the join read the same exchange.
+    seeds = seed_documents(docs).repartition("digest")
+    places = seeds.join(_shared(seeds), "digest").groupBy("doc_id").agg(F.collect_list("at").alias("seeds"))
 
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
+            seeds = batch.column("seeds")
+            counts = seeds.value_lengths().to_numpy(zero_copy_only=False)
+            at, first = seeds.flatten().to_numpy(zero_copy_only=False).astype(np.int64), np.append(0, np.cumsum(counts))
+            for low, high, found in _exact_words(batch.column("text")):
+                runs = W.gram_hashes(found.hashes, PASSAGE_WORDS)
+                row = np.repeat(np.arange(high - low), counts[low:high])
+                begin, end = found.offsets[row], found.offsets[row + 1]
+                # Rows with the same id may differ in length.
+                seed = np.minimum(begin + at[first[low]:first[high]], end)
+                near = np.zeros(len(found.hashes) + 2, np.int64)
+                np.add.at(near, np.maximum(begin, seed + SEED_WORDS - PASSAGE_WORDS), 1)
+                np.add.at(near, seed + 1, -1)
+                starts = np.flatnonzero((np.cumsum(near)[:len(found.hashes)] > 0) & _whole_runs(found.offsets))
+                rows = np.searchsorted(found.offsets, starts, side="right") - 1
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(runs[starts].view(np.int64)), pa.array(ids[low + rows]),
+                     *(pa.array(x.astype(np.int32)) for x in (starts - found.offsets[rows], found.starts[starts] - found.row_starts[rows],
+                                                              found.ends[starts + PASSAGE_WORDS - 1] - found.row_starts[rows]))],
+                    names=["digest", "doc_id", "at", "start", "end"])
 
-def _marked(docs: DataFrame) -> DataFrame:
-    """(doc_id, spans): chunks of a document that one with a smaller id has too."""
-    found = chunk_documents(docs)
-    shared = found.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").drop("last")
-    return (found.join(shared, "digest").where("doc_id > first").groupBy("doc_id")
-            .agg(F.collect_list(F.struct("start", "end", "first")).alias("spans")))
+    return docs.join(places, "doc_id").select("doc_id", "text", "seeds").mapInArrow(cut, "digest long, doc_id long, at int, start int, end int")
 
 
-def _long_enough(text: bytes, spans: list[dict]) -> list[tuple[int, int, int, int]]:
-    """(start, end, first holder, words) of the merged spans, drawn in to whole words."""
-    out = []
-    for start, end, first in _merge(spans):
-        while 0 < start < end and text[start - 1:start] not in (b" ", b"\n"):
-            start += 1
-        while start < end < len(text) and text[end:end + 1] not in (b" ", b"\n"):
-            end -= 1
-        count = len(text[start:end].split())
-        if count >= MIN_WORDS:
-            out.append((start, end, first, count))
-    return out
+PASSAGE_SCHEMA = "doc_id long, first_doc_id long, start long, end long, n_words long"
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """(doc_id, first_doc_id, start, end, n_words) of each passage that an earlier document has too.
 
-    ``start`` and ``end`` are UTF-8 bytes of the text, ``first_doc_id`` is the smallest id
-    that holds part of the passage. Rows without id or text have none; documents with the
-    same id count as one. Clean documents have no row.
+    A passage is made of runs of over 50 words that are the same in a document with a smaller
+    id, whatever blanks lie between the words. ``start`` and ``end`` are UTF-8 bytes of the
+    text, ``first_doc_id`` is the smallest id that holds part of the passage. Rows without id
+    or text have none; documents with the same id count as one. Clean documents have no row.
     """
-    docs = id_and_text(docs)
+    runs = _runs_around_seeds(id_and_text(docs)).repartition("digest")
+    repeats = (runs.join(_shared(runs), "digest").where("doc_id > first").groupBy("doc_id")
+               .agg(F.collect_list(F.struct("at", "start", "end", "first")).alias("runs")))
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(i, first, a, b, n) for i, t, s in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "spans")))
-                    for a, b, first, n in _long_enough(t.encode(), s)]
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (list(zip(*rows)) or [[]] * 5)],
-                                             names=["doc_id", "first_doc_id", "start", "end", "n_words"])
+            listed = batch.column("runs")
+            row = np.repeat(np.arange(batch.num_rows), listed.value_lengths().to_numpy(zero_copy_only=False))
+            at, start, end, first = (x.to_numpy(zero_copy_only=False).astype(np.int64) for x in listed.flatten().flatten())
+            order = np.lexsort((at, row))
+            row, at, start, end, first = (x[order] for x in (row, at, start, end, first))
+            new = np.flatnonzero(np.append(True, (row[1:] != row[:-1]) | (at[1:] > at[:-1] + PASSAGE_WORDS))[:len(row)])
+            last = np.append(new[1:], len(row))[:len(new)] - 1
+            ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
+            columns = (ids[row[new]], np.minimum.reduceat(first, new) if len(new) else first, start[new], end[last], at[last] + PASSAGE_WORDS - at[new])
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["doc_id", "first_doc_id", "start", "end", "n_words"])
 
-    return docs.join(_marked(docs), "doc_id").select("doc_id", "text", "spans").mapInArrow(measure, PASSAGE_SCHEMA)
+    return repeats.mapInArrow(merge, PASSAGE_SCHEMA)
 
 
 def drop_repeated_passages(docs: DataFrame) -> DataFrame:
