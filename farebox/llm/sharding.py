@@ -85,8 +85,16 @@ def best_fit_decreasing(items: Iterable[tuple[int, int]], capacity: int) -> dict
 
 
 def pack_evenly(items: list[tuple[int, int]], shards: int) -> dict[int, int]:
-    """Bins 0 to ``shards`` - 1, with the smallest capacity for which best fit opens no more."""
-    low = max([-(-sum(s for _, s in items) // shards), *(s for _, s in items), 1])
+    """Bins 0 to ``shards`` - 1, with the smallest capacity for which best fit opens no more.
+
+    Items above an even share of what is left get the first bins, one each.
+    """
+    items, left, alone = sorted(items, key=lambda x: (-x[1], x[0])), sum(s for _, s in items), 0
+    while alone < len(items) and items[alone][1] * (shards - alone) > left:
+        left -= items[alone][1]
+        alone += 1
+    bins, items, shards = {name: i for i, (name, _) in enumerate(items[:alone])}, items[alone:], shards - alone
+    low = max(-(-left // max(shards, 1)), 1)
     high = 2 * low
     while low < high:
         middle = (low + high) // 2
@@ -94,15 +102,15 @@ def pack_evenly(items: list[tuple[int, int]], shards: int) -> dict[int, int]:
             high = middle
         else:
             low = middle + 1
-    return best_fit_decreasing(items, low)
+    return bins | {name: alone + number for name, number in best_fit_decreasing(items, low).items()}
 
 
 def shard_documents(docs: DataFrame, shards: int = 8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, size, text_crc32, law, shard, slot, grown_shard) of every row.
 
     ``size`` is the text's UTF-8 bytes plus 1. Shards have near equal sums of sizes
-    (law ``bytes``), unless one group of equal texts alone is larger than a shard's
-    part. ``slot`` numbers the rows of a shard from 0 without gaps. A null text has no
+    (law ``bytes``); a group of equal texts that is larger than an even part has a shard
+    to itself, and the others share the rest evenly. ``slot`` numbers the rows of a shard from 0 without gaps. A null text has no
     bytes and counts as equal to the empty one. Repeated rows each get a slot; an empty
     table gives an empty result.
     """
