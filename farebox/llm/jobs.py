@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.llm import (
-    decontamination, licenses, ngram_join, pieces, quality, sharding, substring_dedup, token_counts, toxicity, url_rules,
+    decontamination, exact_dedup, licenses, ngram_join, pieces, quality, sharding, substring_dedup, token_counts, toxicity, url_rules,
+    whitening,
 )
 from farebox.llm.frames import read_corpus
 
@@ -71,3 +72,15 @@ def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Component of similar documents that each document is in."""
     return ngram_join.similar_documents(read_corpus(spark, data_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the eight main axes of all of them, at unit variance."""
+    rows = whitening.whiten(read_corpus(spark, data_dir, "embeddings"))
+    # A sum beyond a long is left out here; the operator has it in full.
+    return rows.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The copy that stays for every document, copies being texts that differ in white space at most."""
+    return exact_dedup.exact_copies(read_corpus(spark, data_dir, "documents")).withColumnRenamed("digest", "text_sha256")
