@@ -13,7 +13,6 @@ locally, and per-partition counts (one row per partition) give the offsets.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -75,13 +74,10 @@ def sequence_numbers(df: DataFrame, order: list[str], out: str = "trip_sk",
     spark = df.sparkSession
     checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # Range partitioning samples its input in a separate pass; keeping the input
-    # on local disk spares that pass a second evaluation of the upstream plan.
-    source = df.persist(StorageLevel.DISK_ONLY)
-    ordered = (source.repartitionByRange(n, *order).sortWithinPartitions(*order)
-               .withColumn("_pos", F.monotonically_increasing_id()))
-    ordered = ordered.checkpoint(eager=True)
-    source.unpersist()
+    # Range partitioning samples its input first; what lies before the input's last
+    # shuffle is not computed again for that.
+    ordered = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+               .withColumn("_pos", F.monotonically_increasing_id())).checkpoint(eager=True)
     part = F.shiftright(F.col("_pos"), 33)
     counts = ordered.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)  # one row per partition
