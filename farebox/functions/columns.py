@@ -22,21 +22,21 @@ def _col(c: str | Column) -> Column:
 def double_text(c: str | Column) -> Column:
     """Render a double in shortest round-trip decimal form, never in exponent form.
 
-    Spark's string cast already gives the shortest digits, but switches to
-    exponent notation below 1e-3 and from 1e7 up ('1.0E7'). Those values are
-    re-rendered through an exact decimal cast (the cast keeps the shortest
-    digits), so 1e7 reads '10000000.0' and 1e-4 reads '0.0001'. At least one
-    fractional digit is always present. Magnitudes of 1e28 and above, or below
-    1e-20, keep the exponent form.
+    Spark's string cast already gives the shortest digits, but writes them with an
+    exponent below 1e-3 and from 1e7 up ('1.5E7'). There the point is moved by the
+    exponent, so 1e7 reads '10000000.0' and 1e-4 reads '0.0001'. At least one
+    fractional digit is always present.
     """
-    x = _col(c)
-    s = x.cast("string")
-    big = x.try_cast(T.DecimalType(38, 10)).cast("string")
-    small = x.try_cast(T.DecimalType(38, 37)).cast("string")
-    plain = F.regexp_replace(F.when(F.abs(x) >= 1, big).when(F.abs(x) >= 1e-20, small), "0+$", "")
-    plain = F.when(plain.endswith("."), F.concat(plain, F.lit("0"))).otherwise(plain)
+    s = _col(c).cast("string")
+    mantissa, exponent = F.substring_index(s, "E", 1), F.substring_index(s, "E", -1).try_cast("int")
+    sign = F.when(s.startswith("-"), F.lit("-")).otherwise(F.lit(""))
+    # One digit stands before the point of an exponent form.
+    digits = F.regexp_replace(F.translate(mantissa, "-.", ""), "(?<=.)0$", "")
+    padded = F.rpad(digits, F.greatest(exponent + 2, F.length(digits)), "0")
+    large = F.concat(F.substring(padded, F.lit(1), exponent + 1), F.lit("."), F.substring(padded, exponent + 2, F.length(padded)))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
     # Only exponent forms contain 'E' ('NaN' and 'Infinity' do not).
-    return F.when(s.contains("E"), F.coalesce(plain, s)).otherwise(s)
+    return F.when(s.contains("E"), F.concat(sign, F.when(exponent > 0, large).otherwise(small))).otherwise(s)
 
 
 def value_text(c: str | Column, dtype: T.DataType) -> Column:
@@ -76,6 +76,19 @@ def hour_start(ts: str | Column) -> Column:
 
 
 EPOCH = dt.datetime(1970, 1, 1)
+HOUR_MICROS = 3_600_000_000
+
+
+def wall_micros(ts: str | Column) -> Column:
+    """Microseconds from the start of 1970 to a wall-clock timestamp, both without zone, as a bigint."""
+    t = _col(ts)
+    return (F.unix_date(t.cast("date")).cast("long") * (24 * HOUR_MICROS) + F.hour(t) * F.lit(HOUR_MICROS) + F.minute(t) * F.lit(60_000_000).cast("long")
+            + (F.extract(F.lit("SECOND"), t) * 1_000_000).cast("long"))
+
+
+def hour_at(number: str | Column) -> Column:
+    """Wall-clock start of the hour with this number, counted from the start of 1970."""
+    return F.timestamp_add("HOUR", _col(number), wall_clock(EPOCH))
 
 
 def as_utc_instant(ts: str | Column) -> Column:

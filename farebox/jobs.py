@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from farebox.functions import wall_clock
 from farebox.operators import (
-    checks, cleanse, demand, dimensions, fleet, measures, profile, star, telemetry, weather,
+    checks, cleanse, demand, dimensions, fleet, freshness, measures, profile, revenue, star, supply, telemetry, weather,
 )
+from farebox.plans import control, daily, incremental, landing, publish, refresh
 from farebox.plans import gold as gold_plan
-from farebox.plans import incremental, landing, publish, refresh
 from farebox.plans import silver as silver_plan
 from farebox.session import checkpoint_root, new_work_dir
 from farebox.sources import tables
@@ -86,9 +86,8 @@ def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_results(spark: SparkSession, data_dir: str, run_date: dt.date | None = None) -> DataFrame:
     """Telemetry for one run; the job replaces its dq_results table and returns it."""
-    path = f"{new_work_dir(spark, 'dq-results')}/dq_results"
-    telemetry.dq_results(_silver(spark, data_dir)[1], run_date or dt.date.today()).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return publish.replace_table(telemetry.dq_results(_silver(spark, data_dir)[1], run_date or dt.date.today()),
+                                 f"{checkpoint_root(spark)}/warehouse", "dq_results")
 
 
 def flag_trend(spark: SparkSession, data_dir: str, run_date: dt.date | None = None) -> DataFrame:
@@ -140,8 +139,7 @@ def _zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Position, name, type and nullability of each stored raw column."""
-    stored = spark.read.parquet(tables.table_path(data_dir, "trip_records")).schema
-    return profile.profile_schema(spark, stored)
+    return profile.profile_schema(spark, tables.declared_schema(spark, tables.table_path(data_dir, "trip_records")))
 
 
 def scan_evolving_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,6 +203,21 @@ def segment_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.segment_percentiles(_trips(spark, data_dir), approx_accuracy=10_000)
 
 
+def corrupt_distance_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows with a distance over 100 miles, with the median distance of other trips between the same zones."""
+    return profile.corrupt_distance_recovery(_trips(spark, data_dir))
+
+
+def null_block_zone_excess(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Null-block rows of each pickup zone against what its vendors and months explain."""
+    return profile.null_block_zone_excess(_trips(spark, data_dir))
+
+
+def data_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delay from event to arrival, per source and day."""
+    return freshness.data_freshness(_trips(spark, data_dir), _events(spark, data_dir))
+
+
 def outlier_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows above 100 miles per segment and their share."""
     return profile.outlier_share(_trips(spark, data_dir), 100.0)
@@ -340,6 +353,16 @@ def revenue_by_zone_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return measures.revenue_by_zone_month(_silver(spark, data_dir)[1])
 
 
+def revenue_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each zone's monthly revenue change, split into trip volume and revenue per trip."""
+    return revenue.revenue_change_drivers(revenue_by_zone_month(spark, data_dir))
+
+
+def revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and money of closed months that landed after the stored high-water mark."""
+    return revenue.revenue_restatement(_silver(spark, data_dir, carry=("landed_at",))[0], _mark(spark, data_dir))
+
+
 def robust_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median and 5-95% trimmed mean of positive distances per pickup zone."""
     return measures.robust_distance(_silver(spark, data_dir)[1])
@@ -401,6 +424,16 @@ def vehicle_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.vehicle_latest_state(_events(spark, data_dir))
 
 
+def idle_supply_vs_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Idle vehicle-hours beside pickups, per zone and hour."""
+    return supply.idle_supply_vs_demand(_events(spark, data_dir), _silver(spark, data_dir)[1])
+
+
+def next_hour_supply_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Idle vehicles known at each hour less the pickups forecast for it, per zone."""
+    return supply.next_hour_supply_gap(_events(spark, data_dir), zone_hourly_demand(spark, data_dir))
+
+
 def cancellation_alerts_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cancellation alerts recomputed over the whole event feed, to reconcile with the stream."""
     return fleet.cancellation_alerts_batch(_events(spark, data_dir))
@@ -418,6 +451,11 @@ def zone_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.zone_hourly_demand(_silver(spark, data_dir)[1], _zones(spark, data_dir))
 
 
+def holiday_demand_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each zone's pickups on each holiday against its usual pickups on that weekday."""
+    return demand.holiday_demand_shift(_silver(spark, data_dir)[1], _zones(spark, data_dir), dimensions.dim_date(spark))
+
+
 def demand_forecast_mape(spark: SparkSession, data_dir: str) -> DataFrame:
     """MAPE of a trailing same-hour-of-week mean against seasonal naive, per zone."""
     return demand.demand_forecast_mape(zone_hourly_demand(spark, data_dir))
@@ -456,10 +494,28 @@ def incremental_trip_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.incremental_trip_load(_trips(spark, data_dir), control, f"{work}/landing")
 
 
-def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def control_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads every source of the control table past its own mark; returns what was loaded and the new marks."""
+    sources = {"trip_records": control.Source(_trips(spark, data_dir), "landed_at"),
+               "vehicle_events": control.Source(_events(spark, data_dir), "ingest_ts"),
+               "weather_hourly": control.Source(_weather(spark, data_dir), "hour_ts")}
+    marks = tables.read_load_control(spark, tables.table_path(data_dir, "load_control"))
+    return control.load_by_control_table(sources, marks, new_work_dir(spark, "control-load"))
+
+
+def daily_refresh(spark: SparkSession, data_dir: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Brings a star schema that holds the trips up to the stored mark up to date; returns its fact."""
+    work, raw, mark = new_work_dir(spark, "daily"), _trips(spark, data_dir), _mark(spark, data_dir)
+    zones, updates = _zones(spark, data_dir), _updates(spark, data_dir)
+    if mark is not None:
+        daily.daily_refresh(raw.filter(F.col("landed_at") <= wall_clock(mark)), f"{work}/_control", zones, updates, work, run_date)
+    return daily.daily_refresh(raw, f"{work}/_control", zones, updates, work, run_date)
+
+
+def silver_build(spark: SparkSession, data_dir: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
     """Stages, checks and publishes the Silver tables; returns the published clean table."""
     work = new_work_dir(spark, "silver")
-    paths = silver_plan.silver_build(_trips(spark, data_dir), work, DEFAULT_RUN_DATE)
+    paths = silver_plan.silver_build(_trips(spark, data_dir), work, run_date)
     return silver_plan.read_clean(spark, paths["silver_trip"])
 
 
@@ -497,11 +553,11 @@ def dq_history_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.dq_history_append(spark, history, second)
 
 
-def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def full_refresh(spark: SparkSession, data_dir: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
     """Lands, builds Silver and Gold, checks and publishes everything; returns table row counts."""
     work = new_work_dir(spark, "refresh")
-    return refresh.full_refresh(_trips(spark, data_dir), _zones(spark, data_dir), _updates(spark, data_dir),
-                                work, DEFAULT_RUN_DATE)
+    _copy_table(spark, data_dir, "ingest_log", tables.INGEST_LOG_SCHEMA, f"{work}/_manifest")
+    return refresh.full_refresh(_trips(spark, data_dir), _zones(spark, data_dir), _updates(spark, data_dir), work, run_date)
 
 
 # --- streams -------------------------------------------------------------
@@ -539,8 +595,16 @@ def stream_cancellation_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar with holidays, each day with the number of clean trips picked up on it."""
-    trips = _silver(spark, data_dir)[1].groupBy(F.col("partition_date").alias("_day")).agg(F.count("*").alias("_trips"))
+    trips = _silver(spark, data_dir)[1].groupBy(F.col("partition_date").alias("date")).agg(F.count("*").alias("trips"))
     days = dimensions.dim_date(spark)
-    day = next(f.name for f in days.schema if f.dataType.typeName() == "date")
-    return (days.join(trips, days[day] == trips["_day"], "left")
-            .withColumn("trips", F.coalesce("_trips", F.lit(0))).drop("_day", "_trips"))
+    return days.join(trips, "date", "left").select(*days.columns, F.coalesce("trips", F.lit(0)).alias("trips"))
+
+
+def dim_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vendors with their clean trips; trips without a known vendor count for the unknown one."""
+    return dimensions.members_with_trips(dimensions.dim_vendor(spark), "vendor_sk", "vendor_id", _silver(spark, data_dir)[1])
+
+
+def dim_payment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payment types with their clean trips; trips without a known type count for the unknown one."""
+    return dimensions.members_with_trips(dimensions.dim_payment(spark), "payment_sk", "payment_type", _silver(spark, data_dir)[1])

@@ -87,8 +87,7 @@ def gold_checks(clean: DataFrame, fact: DataFrame, dims: dict[str, DataFrame],
     """Gold invariants: grain, no NULL keys, keys resolve, one current version, money.
 
     ``dims`` maps a fact key column to (dimension frame with that key column);
-    every dimension is small and bounded, so its key set is broadcast into a
-    left-anti join with the fact.
+    a key without a partner in its dimension is a violation.
     """
     keys = list(dims)
     unresolved = F.lit(False)
@@ -96,7 +95,7 @@ def gold_checks(clean: DataFrame, fact: DataFrame, dims: dict[str, DataFrame],
     for k, dim in dims.items():
         flag = f"_has_{k}"
         resolved = resolved.join(
-            F.broadcast(dim.select(F.col(k)).distinct().withColumn(flag, F.lit(True))),
+            dim.select(F.col(k)).distinct().withColumn(flag, F.lit(True)),
             k, "left")
         unresolved = unresolved | F.col(flag).isNull()
     # One pass over the fact for grain, NULL keys, unresolved keys and money.
@@ -141,29 +140,7 @@ def passed_checks(results: DataFrame) -> DataFrame:
     return results.sparkSession.createDataFrame(rows, results.schema)
 
 
-def _silver_sql() -> tuple[str, str, str]:
-    from farebox.operators.cleanse import CLEAN_TRIPS_SQL, FLAGGED_TRIPS_SQL, QUARANTINE_TRIPS_SQL
-    return CLEAN_TRIPS_SQL, QUARANTINE_TRIPS_SQL, FLAGGED_TRIPS_SQL
-
-
 # Cross-check SQL (DuckDB dialect) over a view named trip_records.
-SILVER_CHECKS_SQL = """
-WITH c AS ({0}), q AS ({1}), f AS ({2}),
-n AS (SELECT (SELECT count(*) FROM trip_records) AS src, (SELECT count(*) FROM c) AS cl,
-             (SELECT count(*) FROM q) AS qu,
-             (SELECT count(*) FROM f WHERE disposition = 'clean') AS cand),
-v AS (
-  SELECT 'conservation' AS check_name, abs(src - cl - qu - (cand - cl)) AS violations FROM n
-  UNION ALL SELECT 'disjoint', count(DISTINCT trip_id) FROM c WHERE trip_id IN (SELECT trip_id FROM q)
-  UNION ALL SELECT 'has_reason', count(*) FROM q WHERE coalesce(len(quarantine_flags), 0) = 0
-  UNION ALL SELECT 'flags_not_null', count(*) FROM c WHERE dq_flags IS NULL
-  UNION ALL SELECT 'clean_rules', count(*) FROM c WHERE dropoff_ts <= pickup_ts OR trip_duration_min > 720
-                                                     OR trip_distance > 200
-  UNION ALL SELECT 'partition', count(*) FROM c WHERE partition_date IS DISTINCT FROM CAST(pickup_ts AS DATE)
-  UNION ALL SELECT 'unique', count(*) - count(DISTINCT trip_id) FROM c)
-SELECT check_name, CAST(violations AS BIGINT) AS violations, violations = 0 AS passed FROM v
-""".format(*_silver_sql())
-
 MONEY_NOT_LOST_CHECK_SQL = """
 WITH v AS (
   SELECT 'trip_distance' AS column_name, count(*) FILTER (WHERE trip_distance IS NOT NULL

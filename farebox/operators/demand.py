@@ -39,15 +39,21 @@ def with_lags(demand: DataFrame, lags: tuple[int, ...]) -> DataFrame:
     return demand.withColumns({f"lag_{k}": F.lag("pickups", k).over(w) for k in lags})
 
 
-def demand_forecast_mape(demand: DataFrame, scored_from: dt.datetime = dt.datetime(2024, 1, 29),
-                         weeks: int = 4) -> DataFrame:
-    """Trailing same-hour-of-week mean against seasonal naive, scored by MAPE."""
+FORECAST_FROM = dt.datetime(2024, 1, 29)
+
+
+def trailing_forecast(demand: DataFrame, first_hour: dt.datetime = FORECAST_FROM, weeks: int = 4) -> DataFrame:
+    """Demand from ``first_hour`` on with ``forecast``, the mean of the same hour in the ``weeks`` before, and last week's ``naive``."""
     lags = tuple(WEEK * (i + 1) for i in range(weeks))
-    d = with_lags(demand, lags)
-    forecast = sum(F.col(f"lag_{k}") for k in lags) / float(weeks)
-    naive = F.col(f"lag_{WEEK}")
-    c = F.col("pickups")
-    scored = d.filter((F.col("hour_ts") >= wall_clock(scored_from)) & (c > 0))
+    return (with_lags(demand, lags).filter(F.col("hour_ts") >= wall_clock(first_hour))
+            .select("location_id", "hour_ts", "pickups", (sum(F.col(f"lag_{k}") for k in lags) / float(weeks)).alias("forecast"),
+                    F.col(f"lag_{WEEK}").alias("naive")))
+
+
+def demand_forecast_mape(demand: DataFrame, scored_from: dt.datetime = FORECAST_FROM, weeks: int = 4) -> DataFrame:
+    """Trailing same-hour-of-week mean against seasonal naive, scored by MAPE."""
+    c, forecast, naive = F.col("pickups"), F.col("forecast"), F.col("naive")
+    scored = trailing_forecast(demand, scored_from, weeks).filter(c > 0)
     out = scored.groupBy("location_id").agg(
         F.count(F.lit(1)).alias("scored_hours"),
         F.avg(F.abs(c - forecast) / c).alias("mape_model"),
@@ -55,6 +61,29 @@ def demand_forecast_mape(demand: DataFrame, scored_from: dt.datetime = dt.dateti
     return out.withColumn("beats_naive", F.col("mape_model") < F.col("mape_naive"))
 
 
+def holiday_demand_shift(clean: DataFrame, zones: DataFrame, calendar: DataFrame, start: dt.datetime = PERIOD_START,
+                         end: dt.datetime = PERIOD_END) -> DataFrame:
+    """Each zone's pickups on each holiday against its mean on the period's other days of that weekday.
+
+    Days without pickups count as 0, since a zone's trips are divided by the number of
+    such days in the calendar. Trips outside the period or the zone lookup count nowhere.
+    """
+    days = calendar.where((F.col("date") >= F.lit(start.date())) & (F.col("date") < F.lit(end.date()))).select("date", "day_of_week", "is_us_holiday")
+    # A few rows: the holidays with the number of plain days of their weekday.
+    usual_days = days.where(~F.col("is_us_holiday")).groupBy("day_of_week").agg(F.count("*").alias("days"))
+    holidays = days.where("is_us_holiday").join(usual_days, "day_of_week", "left").agg(
+        F.collect_list(F.struct("date", "day_of_week", "days"))).scalar()
+    grid = zones.select(F.col("LocationID").alias("location_id"), F.explode(holidays).alias("h")).select("location_id", "h.*")
+
+    daily = clean.groupBy(F.col("pu_location_id").alias("location_id"), F.col("partition_date").alias("date")).agg(F.count("*").alias("trips")).join(days, "date")
+    plain = daily.where(~F.col("is_us_holiday")).groupBy("location_id", "day_of_week").agg(F.sum("trips").alias("usual_trips"))
+    on_holiday = daily.where("is_us_holiday").select("location_id", "date", "trips")
+    usual = F.coalesce(F.col("usual_trips"), F.lit(0)) / F.col("days")
+    return (grid.join(plain, ["location_id", "day_of_week"], "left").join(on_holiday, ["location_id", "date"], "left")
+            .select("location_id", F.col("date").alias("holiday_date"), F.coalesce("trips", F.lit(0)).alias("holiday_pickups"), usual.alias("usual_pickups"))
+            .withColumn("shift_pct", F.when(F.col("usual_pickups") > 0, 100 * (F.col("holiday_pickups") - F.col("usual_pickups")) / F.col("usual_pickups"))))
+
+
 def forecast_features(demand: DataFrame) -> tuple[DataFrame, list[str]]:
     """Per zone-hour features built only from hours strictly before it."""
     w = Window.partitionBy("location_id").orderBy("hour_ts")
@@ -106,16 +135,11 @@ def forecast_mape(forecasts: DataFrame, demand: DataFrame) -> DataFrame:
 
 
 # Cross-check SQL (DuckDB dialect) over the input views.
-def _clean_sql() -> str:
-    from farebox.operators.cleanse import CLEAN_TRIPS_SQL
-    return CLEAN_TRIPS_SQL
-
-
 ZONE_HOURLY_DEMAND_SQL = f"""
 WITH g AS (SELECT z.LocationID AS location_id, h AS hour_ts FROM taxi_zones z,
            range(TIMESTAMP '2024-01-01 00:00:00', TIMESTAMP '2024-04-01 00:00:00', INTERVAL 1 HOUR) t(h)),
 c AS (SELECT pu_location_id AS location_id, date_trunc('hour', pickup_ts) AS hour_ts, count(*) AS n
-      FROM ({_clean_sql()}) WHERE pickup_ts >= TIMESTAMP '2024-01-01' AND pickup_ts < TIMESTAMP '2024-04-01'
+      FROM clean_trips WHERE pickup_ts >= TIMESTAMP '2024-01-01' AND pickup_ts < TIMESTAMP '2024-04-01'
       GROUP BY ALL)
 SELECT g.location_id, g.hour_ts, CAST(coalesce(c.n, 0) AS BIGINT) AS pickups
 FROM g LEFT JOIN c USING (location_id, hour_ts)
@@ -134,3 +158,13 @@ SELECT location_id, count(*) AS scored_hours, avg(abs(c - f) / c) AS mape_model,
        avg(abs(c - f) / c) < avg(abs(c - n) / c) AS beats_naive
 FROM x GROUP BY location_id
 """
+
+HOLIDAY_DEMAND_SHIFT_SQL = """
+WITH d AS (SELECT CAST(t AS DATE) AS day, day IN (DATE '2024-01-01', DATE '2024-01-15', DATE '2024-02-19') AS holiday
+           FROM range(DATE '2024-01-01', DATE '2024-04-01', INTERVAL 1 DAY) r(t)),
+g AS (SELECT LocationID AS z, day, holiday, (SELECT count(*) FROM clean_trips WHERE pu_location_id = LocationID AND partition_date = day) AS n FROM taxi_zones, d),
+u AS (SELECT z, dayofweek(day) AS w, avg(n) AS usual FROM g WHERE NOT holiday GROUP BY ALL)
+SELECT z AS location_id, day AS holiday_date, n AS holiday_pickups, usual AS usual_pickups,
+       CASE WHEN usual > 0 THEN 100 * (n - usual) / usual END AS shift_pct
+FROM g JOIN u USING (z) WHERE holiday AND w = dayofweek(day)
+"""

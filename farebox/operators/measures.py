@@ -1,9 +1,7 @@
 """Business measures over clean trips and the star.
 
 Money is summed as exact decimals. Per-zone statistics aggregate with a
-partial step, so the hot pickup zone is pre-reduced on every task; the only
-join with trips (trimmed-mean bounds) broadcasts one row per zone, behind a
-size check, so the trips are never shuffled by zone.
+partial step, so the hot pickup zone is pre-reduced on every task.
 """
 
 from __future__ import annotations
@@ -13,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farebox.functions import month_start
+from farebox.operators.quantiles import exact_quantiles
 
 SUM = T.DecimalType(20, 2)
 
@@ -33,18 +32,14 @@ def revenue_by_zone_month(clean: DataFrame) -> DataFrame:
 
 
 def robust_distance(clean: DataFrame, trim: tuple[float, float] = (0.05, 0.95)) -> DataFrame:
-    """Median and trimmed mean of positive distances per pickup zone."""
-    d = clean.filter(F.col("trip_distance") > 0).select(
-        F.col("pu_location_id").alias("location_id"), F.col("trip_distance").cast("double").alias("d"))
-    bounds = d.groupBy("location_id").agg(
-        F.count(F.lit(1)).alias("trips"),
-        F.percentile("d", F.array(F.lit(trim[0]), F.lit(0.5), F.lit(trim[1]))).alias("_q"))
-    edges = bounds.select(F.col("location_id").alias("_loc"), F.col("_q")[0].alias("_lo"), F.col("_q")[2].alias("_hi"))
-    trimmed = (d.join(edges, d["location_id"].eqNullSafe(edges["_loc"]))
-               .filter((F.col("d") >= F.col("_lo")) & (F.col("d") <= F.col("_hi")))
-               .groupBy(F.col("_loc")).agg(F.avg("d").alias("trimmed_mean")))
-    return (bounds.join(trimmed, bounds["location_id"].eqNullSafe(trimmed["_loc"]), "left")
-            .select("location_id", "trips", F.col("_q")[1].alias("median_distance"), "trimmed_mean"))
+    """Median and trimmed mean of positive distances per pickup zone, both from the counts of equal distances."""
+    counts = (clean.filter(F.col("trip_distance") > 0)
+              .groupBy(F.col("pu_location_id").alias("location_id"), F.col("trip_distance").cast("double").alias("d")).agg(F.count(F.lit(1)).alias("rows")))
+    middle = exact_quantiles(counts, ["location_id"], "d", {"low": trim[0], "median_distance": 0.5, "high": trim[1]}, width=1.0, times="rows")
+    bounds = middle.withColumnRenamed("location_id", "_loc")
+    return (counts.join(bounds, counts["location_id"].eqNullSafe(bounds["_loc"])).groupBy("location_id", F.col("n").alias("trips"), "median_distance")
+            .agg((F.sum(F.when(F.col("d").between(F.col("low"), F.col("high")), F.col("d") * F.col("rows")))
+                  / F.sum(F.when(F.col("d").between(F.col("low"), F.col("high")), F.col("rows")))).alias("trimmed_mean")))
 
 
 def revenue_per_mile(clean: DataFrame) -> DataFrame:
@@ -84,30 +79,20 @@ def time_intelligence(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
                     F.col("prior_year_total").cast(SUM).alias("prior_year_total")))
 
 
-# Cross-check SQL (DuckDB dialect) over the input views.
-def _clean_sql() -> str:
-    from farebox.operators.cleanse import CLEAN_TRIPS_SQL
-    return CLEAN_TRIPS_SQL
-
-
-def _fact_sql() -> str:
-    from farebox.operators.star import FACT_TRIP_SQL
-    return FACT_TRIP_SQL
-
-
-REVENUE_BY_ZONE_MONTH_SQL = f"""
+# Cross-check SQL (DuckDB dialect) over views clean_trips and fact_trip.
+REVENUE_BY_ZONE_MONTH_SQL = """
 SELECT pu_location_id AS location_id, CAST(date_trunc('month', partition_date) AS DATE) AS partition_month,
        count(*) AS trips,
        CAST(coalesce(sum(total_amount) FILTER (WHERE total_amount > 0), 0) AS DECIMAL(20,2)) AS gross,
        CAST(coalesce(sum(total_amount) FILTER (WHERE total_amount < 0), 0) AS DECIMAL(20,2)) AS refunds,
        CAST(coalesce(sum(total_amount) FILTER (WHERE total_amount > 0), 0)
             + coalesce(sum(total_amount) FILTER (WHERE total_amount < 0), 0) AS DECIMAL(20,2)) AS net
-FROM ({_clean_sql()}) GROUP BY ALL
+FROM clean_trips GROUP BY ALL
 """
 
-ROBUST_DISTANCE_SQL = f"""
+ROBUST_DISTANCE_SQL = """
 WITH d AS (SELECT pu_location_id AS location_id, CAST(trip_distance AS DOUBLE) AS d
-           FROM ({_clean_sql()}) WHERE trip_distance > 0),
+           FROM clean_trips WHERE trip_distance > 0),
 b AS (SELECT location_id, count(*) AS trips, quantile_cont(d, 0.05) AS lo, quantile_cont(d, 0.5) AS med,
              quantile_cont(d, 0.95) AS hi FROM d GROUP BY ALL)
 SELECT b.location_id, b.trips, b.med AS median_distance,
@@ -116,19 +101,18 @@ SELECT b.location_id, b.trips, b.med AS median_distance,
 FROM b
 """
 
-REVENUE_PER_MILE_SQL = f"""
+REVENUE_PER_MILE_SQL = """
 SELECT pu_location_id AS location_id, count(*) AS trips, CAST(sum(total_amount) AS DECIMAL(20,2)) AS revenue,
        CAST(sum(trip_distance) AS DECIMAL(20,2)) AS miles,
        CAST(sum(total_amount) AS DOUBLE) / nullif(CAST(sum(trip_distance) AS DOUBLE), 0) AS revenue_per_mile
-FROM ({_clean_sql()}) WHERE trip_distance > 0 AND total_amount IS NOT NULL GROUP BY ALL
+FROM clean_trips WHERE trip_distance > 0 AND total_amount IS NOT NULL GROUP BY ALL
 """
 
 TIME_INTELLIGENCE_SQL = """
-WITH f AS ({0}),
-cal AS (SELECT CAST(d AS DATE) AS date FROM range(DATE '2024-01-01', DATE '2025-01-01', INTERVAL 1 DAY) t(d)),
+WITH cal AS (SELECT CAST(d AS DATE) AS date FROM range(DATE '2024-01-01', DATE '2025-01-01', INTERVAL 1 DAY) t(d)),
 daily AS (SELECT cal.date, CAST(strftime(cal.date, '%Y%m%d') AS INTEGER) AS date_sk,
                  CAST(coalesce(sum(f.total_amount), 0) AS DECIMAL(20,2)) AS daily_total
-          FROM cal LEFT JOIN f ON f.date_sk = CAST(strftime(cal.date, '%Y%m%d') AS INTEGER) GROUP BY ALL)
+          FROM cal LEFT JOIN fact_trip f ON f.date_sk = CAST(strftime(cal.date, '%Y%m%d') AS INTEGER) GROUP BY ALL)
 SELECT a.date, a.date_sk, a.daily_total,
        CAST((SELECT sum(b.daily_total) FROM daily b WHERE date_trunc('month', b.date) = date_trunc('month', a.date)
              AND b.date <= a.date) AS DECIMAL(20,2)) AS mtd_total,
@@ -136,4 +120,4 @@ SELECT a.date, a.date_sk, a.daily_total,
          AS rolling_28d_total,
        CAST(NULL AS DECIMAL(20,2)) AS prior_year_total
 FROM daily a
-""".format(_fact_sql())
+"""

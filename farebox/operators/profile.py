@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farebox.functions import month_start
+from farebox.operators.cleanse import business_key
+from farebox.operators.quantiles import exact_quantiles
 from farebox.operators.rules import TRIP_RULES, Rule
 
 PICKUP = "tpep_pickup_datetime"
@@ -123,33 +125,28 @@ def segment_zone_profile(raw: DataFrame, zones: DataFrame) -> DataFrame:
     agg = roles.groupBy("role", "location_id").agg(F.count(F.lit(1)).alias("trips"),
                                                     F.avg("d").alias("mean_distance"))
     names = zones.select(F.col("LocationID").alias("location_id"), F.col("Zone").alias("zone"))
-    return (agg.join(F.broadcast(names), "location_id", "left")
+    return (agg.join(names, "location_id", "left")
             .select("role", "location_id", "zone", "trips", "mean_distance"))
 
 
+SEGMENT_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+
+
 def segment_percentiles(raw: DataFrame, approx_accuracy: int | None = None) -> DataFrame:
     """Distance distribution per segment: exact interpolated quantiles, or approximate ones.
 
-    The exact form keeps one count per distinct distance per segment; the
-    approximate form (``approx_accuracy`` = 1 / relative rank error) keeps a
-    fixed-size sketch, for data where distinct values are unbounded.
+    The exact form counts equal distances and never holds a segment's distances in one
+    task; the approximate form (``approx_accuracy`` = 1 / relative rank error) keeps a
+    fixed-size sketch per segment and needs one pass.
     """
-    qs = [0.5, 0.9, 0.99]
+    rows = raw.select(_segment().alias("segment"), "trip_distance")
+    stats = [F.count(F.lit(1)).alias("rows"), F.max("trip_distance").alias("max_distance"), F.avg("trip_distance").alias("mean_distance")]
     if approx_accuracy:
-        quant = F.percentile_approx(F.col("trip_distance"), qs, approx_accuracy)
+        sketch = F.percentile_approx("trip_distance", list(SEGMENT_QUANTILES.values()), approx_accuracy).alias("_q")
+        out = rows.groupBy("segment").agg(*stats, sketch).withColumns({c: F.col("_q")[i] for i, c in enumerate(SEGMENT_QUANTILES)})
     else:
-        quant = F.percentile(F.col("trip_distance"), F.array(*[F.lit(q) for q in qs]))
-    agg = raw.groupBy(_segment().alias("segment")).agg(
-        F.count(F.lit(1)).alias("rows"),
-        quant.alias("_q"),
-        F.max("trip_distance").alias("max_distance"),
-        F.avg("trip_distance").alias("mean_distance"),
-    )
-    return agg.select("segment", "rows",
-                      F.col("_q")[0].cast("double").alias("p50"),
-                      F.col("_q")[1].cast("double").alias("p90"),
-                      F.col("_q")[2].cast("double").alias("p99"),
-                      "max_distance", "mean_distance")
+        out = rows.groupBy("segment").agg(*stats).join(exact_quantiles(rows, ["segment"], "trip_distance", SEGMENT_QUANTILES, width=1.0), "segment", "left")
+    return out.select("segment", "rows", *SEGMENT_QUANTILES, "max_distance", "mean_distance")
 
 
 def outlier_share(raw: DataFrame, limit: float = 100.0) -> DataFrame:
@@ -174,6 +171,36 @@ def capped_mean(raw: DataFrame, cap: float = 100.0) -> DataFrame:
                  F.col("clamp_mean").alias("mean_distance")))).alias("m")).select("segment", "m.*")
 
 
+def corrupt_distance_recovery(raw: DataFrame, limit: float = 100.0) -> DataFrame:
+    """Every row with a distance over ``limit``, with the median distance of plausible trips between the same two zones.
+
+    The direction counts. Rows without a zone, or whose pair has no plausible trip, get no distance.
+    """
+    trips = raw.select(business_key().alias("trip_id"), F.col("PULocationID").cast("int").alias("pu_location_id"),
+                       F.col("DOLocationID").cast("int").alias("do_location_id"), "trip_distance")
+    pair, distance = ["pu_location_id", "do_location_id"], F.col("trip_distance")
+    corrupt = trips.where(distance > limit)
+    plausible = trips.where((distance > 0) & (distance <= limit)).join(corrupt.select(*pair).distinct(), pair, "left_semi")
+    typical = exact_quantiles(plausible, pair, "trip_distance", {"recovered_distance": 0.5}, width=1.0)
+    return (corrupt.join(typical, pair, "left")
+            .select("trip_id", *pair, "trip_distance", F.coalesce("n", F.lit(0)).alias("pair_trips"), "recovered_distance"))
+
+
+def null_block_zone_excess(raw: DataFrame) -> DataFrame:
+    """Null-block rows of each pickup zone against what its vendors and months alone would give.
+
+    A row is expected to be one at the rate of its vendor and pickup month over all zones.
+    Rows are counted per zone, vendor and month first; the rest works on these counts.
+    """
+    cells = raw.groupBy(F.col("PULocationID").cast("int").alias("location_id"), "VendorID", month_start(PICKUP).alias("month")).agg(
+        F.count("*").alias("trips"), F.count_if(F.col("passenger_count").isNull()).alias("hits"))
+    alike = Window.partitionBy("VendorID", "month")
+    expected = F.col("trips") * F.sum("hits").over(alike) / F.sum("trips").over(alike)
+    return (cells.withColumn("expected", expected).groupBy("location_id")
+            .agg(F.sum("trips").alias("trips"), F.sum("hits").alias("hits"), F.sum("expected").alias("expected_hits"))
+            .withColumn("excess_ratio", F.when(F.col("expected_hits") > 0, F.col("hits") / F.col("expected_hits"))))
+
+
 def flag_rate_over_time(raw: DataFrame) -> DataFrame:
     """Null-block rate per pickup day and month; months are rolled up from days."""
     daily = (raw.filter(F.col(PICKUP).isNotNull())
@@ -216,7 +243,7 @@ def top_zones_by_rate(raw: DataFrame, zones: DataFrame, min_rows: int = 10_000,
            .withColumn("rate", F.col("hits") / F.col("trips")))
     top = per.orderBy(F.col("rate").desc(), F.col("location_id").asc()).limit(k)
     names = zones.select(F.col("LocationID").alias("location_id"), F.col("Zone").alias("zone"))
-    ranked = top.join(F.broadcast(names), "location_id", "left")
+    ranked = top.join(names, "location_id", "left")
     w = Window.orderBy(F.col("rate").desc(), F.col("location_id").asc())
     return ranked.select(F.row_number().over(w).alias("rank"), "location_id", "zone", "trips",
                          "hits", "rate")
@@ -229,7 +256,7 @@ def orphan_zone_keys(raw: DataFrame, zones: DataFrame) -> DataFrame:
         .alias("r")).select("r.*").filter(F.col("location_id").isNotNull())
     counts = roles.groupBy("role", "location_id").agg(F.count(F.lit(1)).alias("trips"))
     known = zones.select(F.col("LocationID").alias("location_id"))
-    return counts.join(F.broadcast(known), "location_id", "left_anti").select("role", "location_id", "trips")
+    return counts.join(known, "location_id", "left_anti").select("role", "location_id", "trips")
 
 
 SEVEN_KEY = ("tpep_pickup_datetime", "tpep_dropoff_datetime", "PULocationID", "DOLocationID",
@@ -245,48 +272,27 @@ def _grouping_form(df: DataFrame, c: str) -> Column:
     return F.col(c)
 
 
-def rows_with_repeated_key(df: DataFrame, key: list[Column]) -> DataFrame:
-    """Rows whose key may occur more than once: those whose 64-bit key hash repeats.
-
-    Counting the hash is a map-side partial aggregate over 8-byte values; rows
-    with a unique hash cannot share their key with another row, so later exact
-    grouping needs only the rows returned here.
-    """
-    hashed = df.withColumn("_h", F.xxhash64(*key))
-    repeated = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select("_h")
-    return hashed.join(repeated, "_h", "left_semi").drop("_h")
-
-
 def key_collisions(raw: DataFrame, candidates: dict[str, tuple[str, ...]]) -> DataFrame:
     """Duplicate groups and surplus rows under each candidate key (NULL equals NULL).
 
-    Exact, but shuffle-light: a 64-bit hash of each key is counted first (a
-    map-side partial aggregate over 8-byte values); only rows whose hash occurs
-    more than once are then grouped on the real key values, so the wide rows
-    that are unique under a key are never shuffled.
+    One scan: a row gives a digest of its values under every key, and equal digests are
+    counted, those of a task before they are sent. The digests have 128 bits, and the
+    length of each value is part of them, so different values do not fall together.
     """
-    parts = []
-    for name, cols in candidates.items():
-        keyed = rows_with_repeated_key(raw.select(*cols), [_grouping_form(raw, c) for c in cols])
-        groups = keyed.groupBy(*cols).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
-        parts.append(groups.agg(
-            F.count(F.lit(1)).alias("duplicate_groups"),
-            F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("long").alias("surplus_rows"))
-            .select(F.lit(name).alias("key_name"), "duplicate_groups", "surplus_rows"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    def digest(columns: tuple[str, ...]) -> Column:
+        texts = [_grouping_form(raw, c).cast("string") for c in columns]
+        return F.unhex(F.md5(F.concat(*[F.coalesce(F.concat(F.length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts])))
+
+    keys = F.explode(F.array(*[F.struct(F.lit(name).alias("key_name"), digest(columns).alias("digest")) for name, columns in candidates.items()]))
+    repeats = raw.select(keys.alias("k")).groupBy("k.key_name", "k.digest").agg(F.count("*").alias("n"))
+    return repeats.groupBy("key_name").agg(F.count_if(F.col("n") > 1).alias("duplicate_groups"), F.sum(F.col("n") - 1).alias("surplus_rows"))
 
 
 def refund_pairs(raw: DataFrame) -> DataFrame:
     """Charges matched with an opposite-signed reversal of the same trip values."""
     keys = ["tpep_pickup_datetime", "tpep_dropoff_datetime", "PULocationID", "DOLocationID",
             "trip_distance", "payment_type", "VendorID"]
-    # A pair needs two rows in one group, so only rows whose group key repeats are grouped.
-    sel = raw.select(*keys, "total_amount", F.abs("total_amount").alias("abs_total"))
-    candidates = rows_with_repeated_key(sel, [_grouping_form(sel, c) for c in keys + ["abs_total"]])
-    groups = candidates.groupBy(*keys, "abs_total").agg(
+    groups = raw.groupBy(*keys, F.abs("total_amount").alias("abs_total")).agg(
         F.count_if(F.col("total_amount") > 0).alias("pos"),
         F.count_if(F.col("total_amount") < 0).alias("neg"))
     return groups.agg(
@@ -515,3 +521,24 @@ SCAN_EVOLVING_SCHEMA_SQL = """
 SELECT source_file, max(landed_at) AS landed_at, count(*) AS row_count, count(cbd_congestion_fee) AS cbd_filled_rows
 FROM trip_records GROUP BY ALL
 """
+
+CORRUPT_DISTANCE_RECOVERY_SQL = """
+WITH p AS (SELECT PULocationID AS a, DOLocationID AS b, count(*) AS n, quantile_cont(trip_distance, 0.5) AS d
+           FROM trip_records WHERE trip_distance > 0 AND trip_distance <= 100 GROUP BY ALL)
+SELECT f.trip_id, r.PULocationID AS pu_location_id, r.DOLocationID AS do_location_id, r.trip_distance, coalesce(p.n, 0) AS pair_trips, p.d AS recovered_distance
+FROM trip_records r LEFT JOIN p ON r.PULocationID = p.a AND r.DOLocationID = p.b
+JOIN (SELECT DISTINCT trip_id, trip_distance, pickup_ts, dropoff_ts, pu_location_id, do_location_id, vendor_id, payment_type, fare_amount, total_amount FROM flagged_trips) f
+  ON f.pickup_ts IS NOT DISTINCT FROM r.tpep_pickup_datetime AND f.dropoff_ts IS NOT DISTINCT FROM r.tpep_dropoff_datetime
+ AND f.pu_location_id IS NOT DISTINCT FROM r.PULocationID AND f.do_location_id IS NOT DISTINCT FROM r.DOLocationID
+ AND f.vendor_id IS NOT DISTINCT FROM r.VendorID AND f.payment_type IS NOT DISTINCT FROM r.payment_type
+ AND f.trip_distance IS NOT DISTINCT FROM CAST(CAST(r.trip_distance AS VARCHAR) AS DECIMAL(10,2)) AND f.fare_amount IS NOT DISTINCT FROM CAST(CAST(r.fare_amount AS VARCHAR) AS DECIMAL(10,2))
+ AND f.total_amount IS NOT DISTINCT FROM CAST(CAST(r.total_amount AS VARCHAR) AS DECIMAL(10,2))
+WHERE r.trip_distance > 100
+"""
+
+NULL_BLOCK_ZONE_EXCESS_SQL = """
+WITH r AS (SELECT PULocationID AS z, CAST(passenger_count IS NULL AS INT) AS hit,
+                  avg(CAST(passenger_count IS NULL AS INT)) OVER (PARTITION BY VendorID, date_trunc('month', tpep_pickup_datetime)) AS rate FROM trip_records)
+SELECT z AS location_id, count(*) AS trips, CAST(sum(hit) AS BIGINT) AS hits, sum(rate) AS expected_hits,
+       CASE WHEN sum(rate) > 0 THEN sum(hit) / sum(rate) END AS excess_ratio FROM r GROUP BY z
+"""

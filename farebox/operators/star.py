@@ -173,22 +173,14 @@ def borough_filtered_trips(fact: DataFrame, dim_zone: DataFrame, grants: DataFra
         "trip_id", "pickup_zone_sk", "pickup_borough")
 
 
-# Cross-check SQL (DuckDB dialect) over views trip_records, taxi_zones and zone_updates.
-def _sql() -> tuple[str, str]:
-    from farebox.operators.cleanse import CLEAN_TRIPS_SQL
-    from farebox.operators.dimensions import ZONE_HISTORY_MERGE_SQL
-    return CLEAN_TRIPS_SQL, ZONE_HISTORY_MERGE_SQL
-
-
+# Cross-check SQL (DuckDB dialect). The views clean_trips, dim_zone and fact_trip hold the rows of
+# earlier stages, whose own values are tested on rows worked out by hand.
 FACT_SEQUENCE_NUMBERS_SQL = """
-SELECT trip_id, CAST(row_number() OVER (ORDER BY pickup_ts, trip_id) AS BIGINT) AS trip_sk FROM ({0})
-""".format(_sql()[0])
-
-# Measures over the fact read a view named fact_trip that holds its rows.
-FACT_TRIP_SQL = "SELECT * FROM fact_trip"
+SELECT trip_id, CAST(row_number() OVER (ORDER BY pickup_ts, trip_id) AS BIGINT) AS trip_sk FROM clean_trips
+"""
 
-UNKNOWN_MEMBER_USAGE_SQL = f"""
-WITH f AS ({FACT_TRIP_SQL}), n AS (SELECT count(*) AS total FROM f),
+UNKNOWN_MEMBER_USAGE_SQL = """
+WITH f AS (SELECT * FROM fact_trip), n AS (SELECT count(*) AS total FROM f),
 u AS (SELECT 'date' AS role, count(*) FILTER (WHERE date_sk = -1) AS unknown_rows FROM f
       UNION ALL SELECT 'pickup_zone', count(*) FILTER (WHERE pickup_zone_sk = -1) FROM f
       UNION ALL SELECT 'dropoff_zone', count(*) FILTER (WHERE dropoff_zone_sk = -1) FROM f
@@ -198,10 +190,9 @@ SELECT role, unknown_rows, CASE WHEN total > 0 THEN unknown_rows / total END AS
 """
 
 BOROUGH_FILTERED_TRIPS_SQL = """
-WITH f AS ({0}), z AS ({1}),
-g AS (SELECT DISTINCT lower(trim(borough)) AS b FROM borough_grants
+WITH g AS (SELECT DISTINCT lower(trim(borough)) AS b FROM borough_grants
       WHERE lower(trim(user_name)) = 'analyst_03' AND borough IS NOT NULL)
 SELECT f.trip_id, f.pickup_zone_sk, z.borough AS pickup_borough
-FROM f JOIN z ON z.zone_sk = f.pickup_zone_sk
+FROM fact_trip f JOIN dim_zone z ON z.zone_sk = f.pickup_zone_sk
 WHERE z.zone_sk <> -1 AND lower(trim(z.borough)) IN (SELECT b FROM g)
-""".format(FACT_TRIP_SQL, _sql()[1])
+"""

@@ -98,21 +98,16 @@ CAST(CASE WHEN precipitation_mm IS NULL THEN -1 WHEN precipitation_mm = 0 THEN 0
           WHEN precipitation_mm < 7.6 THEN 2 ELSE 3 END AS INTEGER) AS precip_band"""
 
 
-def _clean_sql() -> str:
-    from farebox.operators.cleanse import CLEAN_TRIPS_SQL
-    return CLEAN_TRIPS_SQL
-
-
 TRIPS_WITH_WEATHER_SQL = f"""
 WITH w AS (SELECT DISTINCT hour_ts, temperature_c, precipitation_mm FROM weather_hourly),
-c AS (SELECT trip_id, date_trunc('hour', pickup_ts) AS hour_ts, total_amount, trip_duration_min FROM ({_clean_sql()}))
+c AS (SELECT trip_id, date_trunc('hour', pickup_ts) AS hour_ts, total_amount, trip_duration_min FROM clean_trips)
 SELECT c.trip_id, c.hour_ts, w.temperature_c, w.precipitation_mm, {_BANDS_SQL}
 FROM c LEFT JOIN w USING (hour_ts)
 """
 
 TRIPS_BY_WEATHER_BAND_SQL = f"""
 WITH w AS (SELECT DISTINCT hour_ts, temperature_c, precipitation_mm FROM weather_hourly),
-c AS (SELECT trip_id, date_trunc('hour', pickup_ts) AS hour_ts, total_amount, trip_duration_min FROM ({_clean_sql()})),
+c AS (SELECT trip_id, date_trunc('hour', pickup_ts) AS hour_ts, total_amount, trip_duration_min FROM clean_trips),
 b AS (SELECT c.total_amount, c.trip_duration_min, {_BANDS_SQL} FROM c LEFT JOIN w USING (hour_ts))
 SELECT temp_band, precip_band, count(*) AS trips, CAST(coalesce(sum(total_amount), 0) AS DECIMAL(20,2)) AS revenue,
        avg(trip_duration_min) AS mean_duration_min

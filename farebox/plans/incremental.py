@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from farebox.operators.cleanse import CLEAN_COLUMNS
 from farebox.plans.publish import path_exists
+from farebox.session import checkpoint_root
 
 DQ_SCHEMA = "run_date date, partition_month date, flag string, row_count bigint"
 
@@ -20,11 +20,13 @@ def upsert_trips(spark: SparkSession, target_path: str, batch: DataFrame) -> Dat
     are appended into those partitions. Existing rows are never rewritten, and
     applying the same batch again adds nothing.
     """
-    batch = batch.select(*CLEAN_COLUMNS)
+    checkpoint_root(spark)
+    # The batch is read for its dates and for its rows.
+    batch = batch.select(*CLEAN_COLUMNS).checkpoint()
     if path_exists(spark, target_path):
         target = spark.read.schema(batch.schema).parquet(target_path)
         touched = batch.select("partition_date").distinct()
-        existing = target.join(F.broadcast(touched), "partition_date", "left_semi").select(
+        existing = target.join(touched, "partition_date", "left_semi").select(
             "partition_date", "trip_id")
         new_rows = batch.join(existing, ["partition_date", "trip_id"], "left_anti")
     else:

@@ -33,10 +33,10 @@ def stage_table(df: DataFrame, root: str, name: str, run_id: str,
     return path
 
 
-def commit(spark: SparkSession, root: str, run_id: str, paths: dict[str, str]) -> None:
-    """Publish staged tables together with one small append to the commit log."""
+def commit(spark: SparkSession, root: str, run_id: str, paths: dict[str, str] | dict[str, list[str]]) -> None:
+    """Publish staged tables together with one small append to the commit log; a table may have several parts."""
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    rows = [(run_id, name, path, now) for name, path in sorted(paths.items())]
+    rows = [(run_id, name, part, now) for name, path in sorted(paths.items()) for part in ([path] if isinstance(path, str) else path)]
     spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/_commits")
 
 
@@ -47,13 +47,28 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def read_commits(spark: SparkSession, root: str) -> DataFrame:
+    log = f"{root}/_commits"
+    return spark.read.schema(COMMIT_SCHEMA).parquet(log) if path_exists(spark, log) else spark.createDataFrame([], COMMIT_SCHEMA)
+
+
+def published_parts(spark: SparkSession, root: str) -> dict[str, list[str]]:
+    """Paths of each table's parts in its latest commit, in the order of their names."""
+    commits = read_commits(spark, root).groupBy("table_name", "committed_at", "commit_id").agg(F.sort_array(F.collect_list("path")).alias("paths"))
+    latest = commits.groupBy("table_name").agg(F.max_by("paths", F.struct("committed_at", "commit_id")).alias("paths"))
+    return {r["table_name"]: r["paths"] for r in latest.collect()}
+
+
 def published_paths(spark: SparkSession, root: str) -> dict[str, str]:
-    """Path of each table in its latest commit (a handful of rows)."""
-    if not path_exists(spark, f"{root}/_commits"):
-        return {}
-    log = spark.read.schema(COMMIT_SCHEMA).parquet(f"{root}/_commits")
-    latest = log.groupBy("table_name").agg(F.max_by("path", F.struct("committed_at", "commit_id")).alias("path"))
-    return {r["table_name"]: r["path"] for r in latest.collect()}
+    """Path of each table that is published as a whole."""
+    return {name: paths[0] for name, paths in published_parts(spark, root).items() if len(paths) == 1}
+
+
+def replace_table(df: DataFrame, root: str, name: str) -> DataFrame:
+    """Publish ``df`` as the only version of table ``name`` and return it as stored."""
+    spark, run_id = df.sparkSession, new_run_id()
+    commit(spark, root, run_id, {name: stage_table(df, root, name, run_id)})
+    return read_published(spark, root, name, df.schema)
 
 
 def read_published(spark: SparkSession, root: str, name: str, schema=None) -> DataFrame:

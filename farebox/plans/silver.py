@@ -49,4 +49,4 @@ def silver_build(raw: DataFrame, root: str, run_date: dt.date, run_id: str | Non
 
 
 def read_clean(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(cleanse.CLEAN_SCHEMA).parquet(path)
+    return spark.read.schema(cleanse.CLEAN_SCHEMA).parquet(path).select(*cleanse.CLEAN_COLUMNS)

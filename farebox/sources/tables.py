@@ -139,3 +139,20 @@ def read_ingest_log(spark: SparkSession, path: str) -> DataFrame:
 
 def read_load_control(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, LOAD_CONTROL_SCHEMA)
+
+
+def declared_schema(spark: SparkSession, path: str) -> T.StructType:
+    """Stored columns with the nullability that the files declare; Spark itself reads every column as nullable."""
+    stored, jvm = spark.read.parquet(path), spark.sparkContext._jvm
+    files = stored.inputFiles()
+    if not files:
+        return stored.schema
+    source = jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(
+        jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(files[0])), spark.sparkContext._jsc.hadoopConfiguration())
+    reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(source)
+    try:
+        columns = reader.getFileMetaData().getSchema().getFields()
+        required = {c.getName() for c in columns if c.getRepetition().toString() == "REQUIRED"}
+    finally:
+        reader.close()
+    return T.StructType([T.StructField(f.name, f.dataType, f.name not in required) for f in stored.schema.fields])
