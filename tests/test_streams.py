@@ -9,12 +9,12 @@ from farebox.operators import cleanse, fleet
 from farebox.plans import landing
 from farebox.session import new_work_dir
 from farebox.sources import tables
+from farebox.streaming import sinks, vehicles
 from farebox.streaming import trips as trip_stream
-from farebox.streaming import vehicles
 
 
 def _sorted(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(r) for r in df.collect()), key=str)
 
 
 def _event_files(spark, data_root, root, parts):
@@ -59,7 +59,12 @@ def test_stream_silver_matches_batch_and_resumes(spark, data_root):
     batch = cleanse.silver_frames(raw)[1]
     assert got.count() == got.select("trip_id").distinct().count()
     assert _sorted(got.select("trip_id")) == _sorted(batch.select("trip_id"))
-    assert trip_stream.streamed_quarantine(spark, f"{root}/out").count() == cleanse.silver_frames(raw)[2].count()
+    assert got.columns == list(cleanse.CLEAN_COLUMNS)
+    # Whole rows agree, but for trips whose rows came in several files.
+    one_file = (cleanse.typed_trips(raw, ("source_file",)).groupBy("trip_id").agg(F.count_distinct("source_file").alias("n")).where("n = 1").select("trip_id"))
+    assert _sorted(got.join(one_file, "trip_id")) == _sorted(batch.join(one_file, "trip_id"))
+    assert trip_stream.streamed_quarantine(spark, f"{root}/out").columns == list(cleanse.QUARANTINE_COLUMNS)
+    assert trip_stream.streamed_quarantine(spark, f"{root}/out").exceptAll(cleanse.silver_frames(raw)[2]).isEmpty()
 
 
 def test_cancellation_stream_equals_the_batch_alerts(spark, data_root):
@@ -69,3 +74,26 @@ def test_cancellation_stream_equals_the_batch_alerts(spark, data_root):
     got = vehicles.cancellation_alerts(spark, f"{root}/w", min_events=1, threshold=0.1)
     want = fleet.cancellation_alerts_batch(events, min_events=1, threshold=0.1)
     assert _sorted(got) == _sorted(want) and len(_sorted(want)) > 0
+
+
+def test_each_alert_is_written_once_across_batches_and_a_restart(spark, data_root):
+    root = new_work_dir(spark, "test-alerts-once")
+    _event_files(spark, data_root, root, 4)
+    for pattern in (f"{root}/in/part0[12]", f"{root}/in/part0*", f"{root}/in/part0*"):  # more files, then a restart without any
+        vehicles.run_cancellation_stream(spark, pattern, f"{root}/w", f"{root}/cp", max_files_per_trigger=1, min_events=1, threshold=0.1)
+    emitted = vehicles.emitted_alerts(spark, f"{root}/w")
+    keys = [tuple(r) for r in emitted.select("location_id", "window_start").collect()]
+    passing = vehicles.cancellation_alerts(spark, f"{root}/w", min_events=1, threshold=0.1).select("location_id", "window_start")
+    assert len(keys) == len(set(keys)) and set(keys) >= {tuple(r) for r in passing.collect()}
+    assert emitted.select("batch_id").distinct().count() > 1
+
+
+def test_live_table_reads_the_last_snapshot_and_what_follows(spark):
+    path, schema = f"{new_work_dir(spark, 'test-snapshot')}/log", "k int, v string"
+    for batch_id, rows in enumerate([[(1, "a"), (2, "a")], [(1, "b")], [(3, "c")]]):
+        sinks.write_batch(spark.createDataFrame(rows, schema), path, batch_id)
+        if batch_id == 1:
+            sinks.write_snapshot(spark, path, schema, ["k"], batch_id)
+            sinks.write_snapshot(spark, path, schema, ["k"], batch_id)  # a replayed batch
+    live = sinks.live_table(spark, path, schema, ["k"])
+    assert _sorted(live) == [(1, "b"), (2, "a"), (3, "c")]
