@@ -15,13 +15,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farebox.llm.frames import Workspace
+from farebox.llm.frames import Workspace, attach_groups
 
 # Blank, tab, line feed, vertical tab, form feed, carriage return.
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 SALTS = 16
-# A group is broadcast to the rows if it holds more than this part of them, so fewer groups than this are.
-LARGE_GROUPS = 1000
 # Ids take 65 bits of a rank, counted down from the largest one.
 ID_SPAN, ID_END = Decimal(2 ** 65), Decimal(2 ** 63)
 
@@ -39,15 +37,6 @@ def _combine(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys).agg(F.max("best").alias("best"), F.sum("size").alias("size"))
 
 
-def _attach(rows: DataFrame, groups: DataFrame, *keys: str) -> DataFrame:
-    """``rows`` with the best rank and the size of their group; rows of a large group meet in no task."""
-    groups = groups.select(*keys, F.col("best").alias("group_best"), "size")
-    limit = groups.agg((F.sum("size") / LARGE_GROUPS).alias("limit")).first()["limit"] or 0
-    large, small = groups.where(F.col("size") > limit), groups.where(F.col("size") <= limit)
-    near = rows.join(F.broadcast(large), list(keys), "left")
-    return near.where("size is not null").unionByName(near.where("size is null").drop("group_best", "size").join(small, list(keys)))
-
-
 def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  digest: Callable[[Column], Column] = lambda text: F.sha2(text, 256)) -> DataFrame:
     """(doc_id, keep_id, group_size, kept, digest) of every row.
@@ -72,12 +61,14 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     # A row that is stored several times travels as one row with a count.
     known = ["doc_id", "digest", "best"]
     counted = work.keep(rows.groupBy(*known).agg(F.count("*").alias("copies")), "rows")
-    placed = _attach(counted, groups.where("texts = 1"), "digest")
+    best = [F.col("best").alias("group_best"), "size"]
+    placed = attach_groups(counted, groups.where("texts = 1").select("digest", *best), ["digest"])
     shared = groups.where("texts > 1").select("digest")
     if not shared.isEmpty():
         # Texts that differ under one digest: these rows are joined by their texts.
-        mixed = rows.join(shared, "digest", "left_semi").groupBy(*known, "content").agg(F.count("*").alias("copies"))
-        placed = placed.unionByName(_attach(mixed, combined.join(shared, "digest", "left_semi"), "digest", "content").drop("content"))
+        mixed = work.keep(rows.join(shared, "digest", "left_semi").groupBy(*known, "content").agg(F.count("*").alias("copies")), "mixed")
+        own = work.keep(combined.join(shared, "digest", "left_semi").select("digest", "content", *best), "texts")
+        placed = placed.unionByName(attach_groups(mixed, own, ["digest", "content"]).drop("content"))
 
     from_end = F.col("group_best") % F.lit(ID_SPAN)
     return (placed.select("*", F.explode(F.sequence(F.lit(1).cast("long"), "copies")).alias("copy"))

@@ -19,6 +19,21 @@ def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
 
 
+# A group of rows with the same key is broadcast to them if it holds more than this part of all rows.
+LARGE_GROUPS = 1000
+
+
+def attach_groups(rows: DataFrame, groups: DataFrame, keys: list[str], size: str = "size") -> DataFrame:
+    """Inner join of stored ``rows`` with one row per key, where no key's rows meet in one task.
+
+    ``size`` says how many rows a group has. Those with more than a thousandth of all rows,
+    fewer than a thousand groups, are broadcast; the rest is joined by key.
+    """
+    limit = groups.agg((F.sum(size) / LARGE_GROUPS).alias("limit")).first()["limit"] or 0
+    large, small = groups.where(F.col(size) > limit), groups.where(F.col(size) <= limit)
+    return rows.join(F.broadcast(large), keys).unionByName(rows.join(F.broadcast(large.select(*keys)), keys, "left_anti").join(small, keys))
+
+
 class Workspace:
     """A fresh folder on the session's shared storage for one run's intermediate tables.
 

@@ -168,6 +168,14 @@ def gram_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     return mix(grams)
 
 
+def run_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of the words of each range, whatever its place."""
+    up, down = _power_tables(len(hashes) + 1)
+    sums = np.zeros(len(hashes) + 1, dtype=np.uint64)
+    np.cumsum(hashes * up[:len(hashes)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * down[starts])
+
+
 def stem_hashes(words: Words, chars: int) -> np.ndarray:
     """Hash of the first ``chars`` characters of every word (the whole of a shorter one)."""
     if not len(words.starts):
