@@ -1,9 +1,11 @@
 """Licence notices found through their rarest words.
 
 Every template is a run of words with a key phrase that must be there. The words
-of all templates are counted over the corpus; each template is then looked up by
-its words of highest inverse document frequency only. A hit fixes where the
-template would start, and the words around are compared at their relative places.
+of all templates are counted over the corpus. Those of highest inverse document
+frequency are the postings of an index: each names the templates it occurs in, and where.
+A hit fixes where a template would start, and the words around are compared at their
+relative places. So many words of a template are in the index that a notice without any
+of them could not agree well enough.
 """
 
 from __future__ import annotations
@@ -40,8 +42,7 @@ TEMPLATES = (
     Template("mpl-2", "subject to the terms of the mozilla public license v 2 0", "mozilla public license"),
     Template("cc-by-nc", "licensed under a creative commons attribution noncommercial", "attribution noncommercial"),
 )
-# Rare words that each template is looked up by, and the share of its weight that must agree.
-LOOKUP_WORDS = 2
+# Share of a template's weight that must agree.
 AGREEMENT = 0.8
 
 
@@ -68,8 +69,14 @@ def document_frequencies(docs: DataFrame, templates: tuple[Template, ...] = TEMP
     return {w: math.log((counted.get(-1, 0) + 1) / (counted.get(i, 0) + 1)) + 1e-3 for i, w in enumerate(words)}
 
 
+def lookup_places(weights: np.ndarray) -> np.ndarray:
+    """Places of a template's rarest words, together too heavy to be missing from a notice (``weights`` add up to 1)."""
+    order = np.argsort(-weights, kind="stable")
+    return order[:1 + int(np.searchsorted(np.cumsum(weights[order]), 1 - AGREEMENT + 1e-9))]
+
+
 class _Finder:
-    """Templates with their word hashes, weights and look-up places."""
+    """Templates with their word hashes and weights, and the index of their rarest words."""
 
     def __init__(self, templates: tuple[Template, ...], rarity: dict[str, float]):
         words = sorted(rarity)
@@ -77,26 +84,33 @@ class _Finder:
         self.order = np.argsort(keys)
         self.keys = keys[self.order]
         number = {w: i for i, w in enumerate(words)}
-        self.templates = []
+        self.templates, postings = [], []
         for t in templates:
             run, key = t.text.split(), t.key.split()
             begin = next(i for i in range(len(run)) if run[i:i + len(key)] == key)
             ids, weights = np.array([number[w] for w in run]), np.array([rarity[w] for w in run])
-            # A base phrase needs one rare word: all its words stand at every place.
-            places = np.argsort(-weights, kind="stable")[:1 if t.base else LOOKUP_WORDS]
-            self.templates.append((t, ids, weights / weights.sum(), places, slice(begin, begin + len(key))))
+            weights /= weights.sum()
+            # All words of a base phrase must be there, so one is enough to find it.
+            places = lookup_places(weights)[:1 if t.base else None]
+            postings += [(ids[p], len(self.templates), p) for p in places]
+            self.templates.append((t, ids, weights, slice(begin, begin + len(key))))
+        self.posting_words, self.posting_templates, self.posting_places = np.array(sorted(postings)).T
 
     def find(self, found: W.Words) -> Iterator[tuple[Template, np.ndarray, np.ndarray, np.ndarray]]:
         """(template, rows, first words within the row, agreement) for a slice of documents."""
         number = W.look_up(self.keys, self.order, found.hashes, -1).astype(np.int64)
         known = np.flatnonzero(number >= 0)
-        for template, ids, weights, places, key in self.templates:
-            hits = [known[number[known] == ids[p]] for p in places]
-            starts = np.concatenate([h - p for h, p in zip(hits, places)])
-            rows = np.searchsorted(found.offsets, np.concatenate(hits), side="right") - 1
-            inside = (starts >= found.offsets[rows]) & (starts + len(ids) <= found.offsets[rows + 1])
-            starts, first = np.unique(starts[inside], return_index=True)
-            rows = rows[inside][first]
+        first = np.searchsorted(self.posting_words, number[known])
+        count = np.searchsorted(self.posting_words, number[known], side="right") - first
+        posting = np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)
+        hits = np.repeat(known, count)
+        which, starts, rows = self.posting_templates[posting], hits - self.posting_places[posting], np.searchsorted(found.offsets, hits, side="right") - 1
+        lengths = np.array([len(ids) for _, ids, *_ in self.templates])[which]
+        inside = (starts >= found.offsets[rows]) & (starts + lengths <= found.offsets[rows + 1])
+        places = np.unique(np.stack([which[inside], starts[inside], rows[inside]]), axis=1)
+        for at in np.unique(places[0]):
+            template, ids, weights, key = self.templates[at]
+            starts, rows = places[1:, places[0] == at]
             same = number[starts[:, None] + np.arange(len(ids))] == ids
             agreement = same @ weights
             good = same[:, key].all(axis=1) & (same.all(axis=1) if template.base else agreement >= AGREEMENT)
@@ -113,7 +127,8 @@ def scan_licenses(docs: DataFrame, templates: tuple[Template, ...] = TEMPLATES)
     ``n_base`` counts the places of all base phrases, ``first_word`` and ``last_word``
     are the smallest and largest word they start at (from 0; null without any). Labels
     are distinct, sorted and joined by commas. ``score`` is the best agreement with a
-    template, 0 without any. A null text counts as empty; repeated rows stay repeated.
+    template, 0 without any. A null text counts as empty; repeated rows stay repeated, and an
+    empty table gives an empty result. Long texts are scanned whole.
     """
     rarity = document_frequencies(docs, templates)
 

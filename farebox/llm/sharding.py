@@ -1,24 +1,23 @@
 """Documents packed into shards of near equal bytes, copies of a text staying together.
 
-Best fit decreasing: groups of equal texts, largest first, each enter the open
-shard that they fill most tightly, found in a balanced search tree. Large groups
-are packed one by one. Groups below a thousandth of a shard are first gathered in
-bundles by hash, which are packed like groups, so that what the packer sees is
-bounded by the number of shards and not by the number of documents.
+Best fit decreasing: groups of equal texts, largest first, each enter the open shard that
+they fill most tightly, found in a balanced search tree. What is packed is the number of
+groups of each size, in whole runs; which group of a size goes where follows from its
+rank. So the packer sees one row for each distinct size, however many documents there are.
 """
 
 from __future__ import annotations
 
 import random
-from collections.abc import Iterable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-# A group is packed by itself if it is larger than the total divided by shards times this.
-ITEMS_PER_SHARD = 1000
-# Rows of a shard are numbered in this many parts.
+from farebox.llm.frames import Workspace, attach_groups
+
+# Rows that are numbered together are split into this many parts.
 NUMBERING_PARTS = 256
 
 
@@ -69,40 +68,72 @@ class CapacityTree:
         return node[0]
 
 
-def best_fit_decreasing(items: Iterable[tuple[int, int]], capacity: int) -> dict[int, int]:
-    """Bin of each (id, size), opening as few bins of ``capacity`` as best fit does.
+class Deal(NamedTuple):
+    """Of the groups with ``size``, those from rank ``first`` up to ``end`` go to ``shard``."""
 
-    An item above the capacity gets a bin of its own. Equal sizes go by id.
-    """
-    tree, bins, opened = CapacityTree(), {}, 0
-    for name, size in sorted(items, key=lambda x: (-x[1], x[0])):
-        found = tree.take_tightest(size)
-        if found is None:
-            found, opened = (max(capacity, size), opened), opened + 1
-        bins[name] = found[1]
-        tree.add(found[0] - size, found[1])
-    return bins
+    size: int
+    first: int
+    end: int
+    shard: int
 
 
-def pack_evenly(items: list[tuple[int, int]], shards: int) -> dict[int, int]:
-    """Bins 0 to ``shards`` - 1, with the smallest capacity for which best fit opens no more.
+def best_fit_decreasing(sizes: list[tuple[int, int]], capacity: int, most: int) -> list[Deal] | None:
+    """Deals of (size, number of groups), largest size first, over bins of ``capacity``; None if they take over ``most`` bins.
 
-    Items above an even share of what is left get the first bins, one each.
+    A group enters the bin that it fills most tightly. That bin stays the tightest for the
+    next group of the same size, so equal groups are dealt in one step for each bin.
+    """
+    tree, opened, deals = CapacityTree(), 0, []
+    for size, count in sizes:
+        first = 0
+        while first < count:
+            found = tree.take_tightest(size)
+            if found is None:
+                if opened == most or size > capacity:
+                    return None
+                found, opened = (capacity, opened), opened + 1
+            end = min(count, first + found[0] // size)
+            deals.append(Deal(size, first, end, found[1]))
+            tree.add(found[0] - (end - first) * size, found[1])
+            first = end
+    return deals
+
+
+def pack_evenly(sizes: list[tuple[int, int]], shards: int) -> list[Deal]:
+    """Deals of (size, number of groups) over ``shards`` bins, at the smallest capacity for which best fit needs no more.
+
+    Groups above an even share of what is left get the first bins, one each.
     """
-    items, left, alone = sorted(items, key=lambda x: (-x[1], x[0])), sum(s for _, s in items), 0
-    while alone < len(items) and items[alone][1] * (shards - alone) > left:
-        left -= items[alone][1]
-        alone += 1
-    bins, items, shards = {name: i for i, (name, _) in enumerate(items[:alone])}, items[alone:], shards - alone
-    low = max(-(-left // max(shards, 1)), 1)
-    high = 2 * low
+    sizes, left, alone = sorted(sizes, reverse=True), sum(s * n for s, n in sizes), []
+    while sizes and sizes[0][0] * (shards - len(alone)) > left:
+        size, count = sizes[0]
+        alone.append(Deal(size, sum(d.size == size for d in alone), sum(d.size == size for d in alone) + 1, len(alone)))
+        left -= size
+        sizes = ([(size, count - 1)] if count > 1 else []) + sizes[1:]
+    if not sizes:
+        return alone
+    most, skipped = shards - len(alone), {d.size: d.end for d in alone}
+    low = max(-(-left // most), sizes[0][0])
+    step, deals = 1, best_fit_decreasing(sizes, low, most)
+    high = low
+    while deals is None:
+        low, high, step = high + 1, high + step, 2 * step
+        deals = best_fit_decreasing(sizes, high, most)
     while low < high:
         middle = (low + high) // 2
-        if max(best_fit_decreasing(items, middle).values(), default=0) < shards:
-            high = middle
-        else:
-            low = middle + 1
-    return bins | {name: alone + number for name, number in best_fit_decreasing(items, low).items()}
+        fit = best_fit_decreasing(sizes, middle, most)
+        low, high, deals = (low, middle, fit) if fit else (middle + 1, high, deals)
+    return alone + [Deal(d.size, d.first + skipped.get(d.size, 0), d.end + skipped.get(d.size, 0), d.shard + len(alone)) for d in deals]
+
+
+def _ranked(rows: DataFrame, within: str, order: list[str], out: str) -> DataFrame:
+    """``rows`` numbered from 0 without gaps within each value of a column, a large one in many tasks."""
+    parted = rows.withColumn("_part", F.pmod(F.xxhash64(*order), F.lit(NUMBERING_PARTS)).cast("int"))
+    earlier = Window.partitionBy(within).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    before = parted.groupBy(within, "_part").count().select(within, "_part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_before"))
+    number = F.row_number().over(Window.partitionBy(within, "_part").orderBy(*order))
+    return (parted.withColumn("_number", number).join(before, [within, "_part"])
+            .withColumn(out, F.col("_before") + F.col("_number") - 1).drop("_part", "_before", "_number"))
 
 
 def shard_documents(docs: DataFrame, shards: int = 8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -110,33 +141,20 @@ def shard_documents(docs: DataFrame, shards: int = 8, id_col: str = "doc_id", te
 
     ``size`` is the text's UTF-8 bytes plus 1. Shards have near equal sums of sizes
     (law ``bytes``); a group of equal texts that is larger than an even part has a shard
-    to itself, and the others share the rest evenly. ``slot`` numbers the rows of a shard from 0 without gaps. A null text has no
-    bytes and counts as equal to the empty one. Repeated rows each get a slot; an empty
-    table gives an empty result.
+    to itself, and the others share the rest evenly. ``slot`` numbers the rows of a shard
+    from 0 without gaps. A null text has no bytes and counts as equal to the empty one.
+    Repeated rows each get a slot; an empty table gives an empty result.
     """
-    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), (F.octet_length(text) + 1).cast("long").alias("size"),
-                       F.crc32(text.cast("binary")).alias("text_crc32"), F.xxhash64(text).alias("text_key"))
+    work, text = Workspace(docs.sparkSession, "shards"), F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     same_text = ["text_key", "text_crc32", "size"]
-    groups = rows.groupBy(*same_text).agg((F.count("*") * F.col("size")).alias("bytes"))
-    total = rows.agg(F.sum("size")).first()[0] or 0
-    items = shards * ITEMS_PER_SHARD
-    # Groups above total / items number fewer than items; so do the bundles.
-    large = groups.where(F.col("bytes") * items > total).select(*same_text, "bytes").collect()
-    schema = rows.select(*same_text).schema.add("item", "long")
-    singles = docs.sparkSession.createDataFrame([(g.text_key, g.text_crc32, g.size, -1 - i) for i, g in enumerate(large)], schema)
-    named = (rows.join(F.broadcast(singles), same_text, "left")
-             .withColumn("item", F.coalesce("item", F.pmod(F.xxhash64(*same_text), F.lit(items)))))
-    bundles = named.where("item >= 0").groupBy("item").agg(F.sum("size").alias("bytes")).collect()
-    bins = pack_evenly([(-1 - i, g.bytes) for i, g in enumerate(large)] + [(b.item, b.bytes) for b in bundles], shards)
-    table = docs.sparkSession.createDataFrame(list(bins.items()), "item long, shard int")
-    placed = named.join(F.broadcast(table), "item").withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(NUMBERING_PARTS)).cast("int"))
-    before, offsets = {}, []
-    for r in placed.groupBy("shard", "part").count().orderBy("shard", "part").collect():
-        offsets.append((r.shard, r.part, before.get(r.shard, 0)))
-        before[r.shard] = offsets[-1][2] + r["count"]
-    starts = docs.sparkSession.createDataFrame(offsets, "shard int, part int, first_slot long")
-    order = Window.partitionBy("shard", "part").orderBy("doc_id", *same_text)
-    return (placed.withColumn("number", F.row_number().over(order)).join(F.broadcast(starts), ["shard", "part"])
-            .select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
-                    (F.col("first_slot") + F.col("number") - 1).alias("slot"), F.lit(None).cast("int").alias("grown_shard")))
+    rows = work.keep(docs.select(F.col(id_col).cast("long").alias("doc_id"), (F.octet_length(text) + 1).cast("long").alias("size"),
+                                 F.crc32(text.cast("binary")).alias("text_crc32"), F.xxhash64(text).alias("text_key")), "rows")
+    groups = work.keep(rows.groupBy(*same_text).agg(F.count("*").alias("copies")).withColumn("bytes", F.col("copies") * F.col("size")), "groups")
+    # One row for each distinct size.
+    deals = pack_evenly([tuple(r) for r in groups.groupBy("bytes").count().collect()], shards)
+    table = docs.sparkSession.createDataFrame(deals, "dealt_size long, first long, end long, shard int")
+    placed = _ranked(groups, "bytes", same_text, "rank").join(
+        table, (F.col("bytes") == F.col("dealt_size")) & (F.col("rank") >= F.col("first")) & (F.col("rank") < F.col("end")))
+    placed = work.keep(placed.select(*same_text, "copies", "shard"), "placed")
+    return (_ranked(work.keep(attach_groups(rows, placed, same_text, "copies"), "dealt"), "shard", ["doc_id", *same_text], "slot")
+            .select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")))

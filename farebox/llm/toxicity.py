@@ -28,8 +28,6 @@ from farebox.llm.frames import Workspace, id_and_text
 
 # Most labelled documents the classifier is fitted on: those with the smallest id hashes.
 FIT_DOCUMENTS = 40_000
-# Most words, and most stems, that carry a weight of their own: those that differ most between the classes.
-WEIGHTED_WORDS = 50_000
 STEM_CHARS = 4
 # Orders under which near copies among them are told.
 COPY_KEYS = 4
@@ -71,29 +69,24 @@ def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     neighbours. Equal scores are settled to the left.
     """
     total = 0.0
-    found: list[tuple[int, int, float, float]] = []  # start, end, sum before, sum after
+    # Start, end, sum before, sum after, and the nearest earlier segment with a lower sum before it.
+    found: list[tuple[int, int, float, float, int]] = []
     for at, score in enumerate(scores.tolist()):
         before, total = total, total + score
         if score <= 0:
             continue
-        start = at
-        low = before
-        while found:
-            if found[-1][2] < low:
-                if found[-1][3] >= total:
-                    break
-                start, _, low, _ = found.pop()
-            else:
-                # A segment that began no lower cannot be joined; look further left for one that did.
-                k = len(found) - 1
-                while k >= 0 and found[k][2] >= low:
-                    k -= 1
-                if k < 0 or found[k][3] >= total:
-                    break
-                start, low = found[k][0], found[k][2]
-                del found[k:]
-        found.append((start, at + 1, low, total))
-    return [(a, b, high - low) for a, b, low, high in found]
+        start, low, link = at, before, len(found) - 1
+        while True:
+            while link >= 0 and found[link][2] >= low:
+                link = found[link][4]
+            if link < 0 or found[link][3] >= total:
+                break
+            # Joined with that segment and all between, this one grows.
+            start, _, low, _, earlier = found[link]
+            del found[link:]
+            link = earlier
+        found.append((start, at + 1, low, total, link))
+    return [(a, b, high - low) for a, b, low, high, _ in found]
 
 
 def word_scores(words: W.Words, weights: Weights) -> np.ndarray:
@@ -200,11 +193,9 @@ def fit_weights(sample: DataFrame) -> Weights:
     size = sample.groupBy().agg(F.count("*").alias("n"), F.coalesce(F.sum("toxic"), F.lit(0)).alias("t")).first()
     base = (size["t"] + 1) / (size["n"] + 2)
     counts = (sample.select("text", "toxic").mapInArrow(count, "word long, stem long, toxic long, documents long")
-              .groupBy("word", "stem").agg(F.sum("toxic").alias("toxic"), F.sum("documents").alias("documents"))
-              .withColumn("gap", F.abs(F.col("toxic") - base * F.col("documents")) / F.sqrt("documents")))
-    # Stems have no stem of their own; both tables are bounded by WEIGHTED_WORDS.
-    stems = counts.where("stem = 0").orderBy(F.desc("gap"), "word").limit(WEIGHTED_WORDS).toPandas()
-    own = counts.where("stem <> 0").orderBy(F.desc("gap"), "word").limit(WEIGHTED_WORDS).toPandas()
+              .groupBy("word", "stem").agg(F.sum("toxic").alias("toxic"), F.sum("documents").alias("documents")).toPandas())
+    # The words of at most FIT_DOCUMENTS documents. Stems have no stem of their own.
+    stems, own = counts[counts.stem == 0], counts[counts.stem != 0]
 
     def table(frame: pd.DataFrame, share) -> tuple[np.ndarray, np.ndarray]:
         toxic, clean = frame.toxic.to_numpy(float), (frame.documents - frame.toxic).to_numpy(float)
@@ -216,7 +207,11 @@ def fit_weights(sample: DataFrame) -> Weights:
     shares = (stems.toxic.to_numpy(float) + PRIOR * base) / (stems.documents.to_numpy(float) + PRIOR)
     order = np.argsort(stems.word.to_numpy(np.int64).view(np.uint64))
     prior = W.look_up(stem_keys, shares[order], own.stem.to_numpy(np.int64).view(np.uint64), base)
-    return Weights(*table(own, prior), stem_keys, stem_scores)
+    keys, scores = table(own, prior)
+    # A word that is not listed has the weight of its stem.
+    of_stem = W.look_up(stem_keys, stem_scores, own.stem.to_numpy(np.int64).view(np.uint64), 0.0)
+    differs = scores != of_stem[np.argsort(own.word.to_numpy(np.int64).view(np.uint64))]
+    return Weights(keys[differs], scores[differs], stem_keys, stem_scores)
 
 
 def logistic_fit(x: np.ndarray, y: np.ndarray, ridge: float = 1e-2) -> np.ndarray:

@@ -1,7 +1,7 @@
 """Allow and block rules for URLs, matched by a sorted sweep over reversed hosts.
 
-A host is written with its labels in reverse and a comma after each, as in
-``com,example,www,``. All subdomains of a rule's host then lie in one interval of
+A host is written with its labels in reverse and a slash after each, which no host can
+hold, as in ``com/example/www/``. All subdomains of a rule's host then lie in one interval of
 the sorted order, and intervals are nested or apart. Every begin and end of an
 interval carries the stack of rules active from there on. Sorted together with
 the hosts of the URLs, the last border before a host holds its rules.
@@ -44,17 +44,17 @@ def url_host(url: Column) -> Column:
 
 
 def url_path(url: Column) -> Column:
-    """What follows the host up to ``?``, ``#`` or the end; else empty."""
-    return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*(/[^?#]*)", 1), F.lit(""))
+    """What follows the host up to ``?``, ``#`` or the end; else empty. Only the first ``://`` counts."""
+    return F.coalesce(F.regexp_extract(url, r"(?s)^(?>.*?://)[^/?#]*+(/[^?#]*)", 1), F.lit(""))
 
 
 def reversed_host(host: Column) -> Column:
-    """``com,example,www,`` for ``www.example.com``."""
-    return F.concat(F.array_join(F.reverse(F.split(host, r"\.")), ","), F.lit(","))
+    """``com/example/www/`` for ``www.example.com``."""
+    return F.concat(F.array_join(F.reverse(F.split(host, r"\.")), "/"), F.lit("/"))
 
 
 def registered_name(key: Column) -> Column:
-    return F.substring_index(key, ",", 2)
+    return F.substring_index(key, "/", 2)
 
 
 def _borders(spark: SparkSession, rules: tuple[UrlRule, ...]) -> DataFrame:
@@ -63,10 +63,10 @@ def _borders(spark: SparkSession, rules: tuple[UrlRule, ...]) -> DataFrame:
                                                       for h, p, a in rules])))
     listed = listed.distinct().withColumn("own", reversed_host(F.col("host")))
     active = listed.groupBy("own").agg(F.collect_set(F.struct("host", "path", "action")).alias("rules"))
-    labels = F.split(F.col("own"), ",")
+    labels = F.split(F.col("own"), "/")
     depth = F.size(labels) - 1
     above = active.select("own", depth.alias("depth"), F.posexplode(F.sequence(F.lit(1), depth)).alias("_", "n")) \
-        .withColumn("ancestor", F.concat(F.array_join(F.slice(F.split("own", ","), F.lit(1), F.col("n")), ","), F.lit(",")))
+        .withColumn("ancestor", F.concat(F.array_join(F.slice(F.split("own", "/"), F.lit(1), F.col("n")), "/"), F.lit("/")))
     chains = above.join(active.select(F.col("own").alias("ancestor"), "rules"), "ancestor")
     begin = chains.groupBy(F.col("own").alias("key")).agg(F.flatten(F.collect_list("rules")).alias("stack"))
     end = (chains.withColumn("rules", F.when(F.col("n") < F.col("depth"), F.col("rules")).otherwise(F.array()))
@@ -88,10 +88,10 @@ def judge_urls(pages: DataFrame, rules: tuple[UrlRule, ...] = DEFAULT_RULES, def
     rows = pages.select(F.col(id_col).alias("page_id"), url_host(url).alias("host"), url_path(url).alias("path"))
     hosts = rows.select("host").distinct().withColumn("key", reversed_host(F.col("host"))).withColumn("name", registered_name(F.col("key")))
     borders = _borders(spark, rules)
-    label = F.substring_index("key", ",", 1)
-    wide = F.size(F.split(F.regexp_replace("key", _AFTER_ALL, ""), ",")) <= 2
+    label = F.substring_index("key", "/", 1)
+    wide = F.size(F.split(F.regexp_replace("key", _AFTER_ALL, ""), "/")) <= 2
     # A rule on a top-level domain is active from the start in each of its registered names.
-    opening = (hosts.select("name", F.substring_index("name", ",", 1).alias("label")).distinct()
+    opening = (hosts.select("name", F.substring_index("name", "/", 1).alias("label")).distinct()
                .join(borders.where(wide & ~F.col("key").endswith(_AFTER_ALL)).select(label.alias("label"), "stack"), "label")
                .select("name", F.lit("").alias("key"), F.lit(None).cast("string").alias("host"), "stack"))
     inner = borders.where(~wide).select(registered_name(F.col("key")).alias("name"), "key", F.lit(None).cast("string").alias("host"), "stack")
