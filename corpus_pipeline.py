@@ -2,7 +2,8 @@
 
 ``STAGES`` lists the steps in order. Each takes the session, the documents that the
 step before it kept and the folder of the input tables; all but the last return
-documents with the columns they came with. ``run`` applies them, writing every
+documents with the columns they came with. Repeated rows and rows without an id are
+documents like any other; an empty table passes through all stages. ``run`` applies them, writing every
 step's result to shared storage, so that a lost executor costs one step at most.
 """
 
@@ -24,9 +25,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near copies: the one with the smallest id. Rows without an id stay."""
-    later = ngram_join.similar_documents(docs).where("doc_id > component_id").select("doc_id")
-    return docs.join(later, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group of near copies: the one with the smallest id, rows without an id coming last."""
+    if docs.where("doc_id is null").isEmpty() and docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+        later = ngram_join.similar_documents(docs).where("doc_id > component_id").select("doc_id")
+        return docs.join(later, "doc_id", "left_anti").select(*docs.columns)
+    # Ids that are missing or repeated do not tell rows apart, so rows get numbers of their own.
+    rows = Workspace(spark, "numbered-rows").keep(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    groups = ngram_join.similar_documents(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
+    first = (rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id")
+             .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("one")).select("one._row"))
+    return rows.join(first, "_row", "left_semi").select(*docs.columns)
 
 
 def drop_shared_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
