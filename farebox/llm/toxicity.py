@@ -20,7 +20,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farebox.llm import words as W
@@ -53,13 +53,12 @@ class Calibration(NamedTuple):
     offset: float
 
 
-def log_odds(toxic: np.ndarray, clean: np.ndarray, prior_share: np.ndarray | float, base: float) -> np.ndarray:
+def log_odds(toxic: Column, documents: Column, prior_share: Column, base: float) -> Column:
     """Log-odds of the toxic class against its base share, drawn towards zero by two standard errors."""
     up = toxic + PRIOR * prior_share
-    down = clean + PRIOR * (1 - prior_share)
-    raw = np.log(up / down) - np.log(base / (1 - base))
-    error = np.sqrt(1 / up + 1 / down)
-    return np.sign(raw) * np.maximum(np.abs(raw) - 2 * error, 0)
+    down = documents - toxic + PRIOR * (1 - prior_share)
+    raw = F.log(up / down) - float(np.log(base / (1 - base)))
+    return F.signum(raw) * F.greatest(F.abs(raw) - 2 * F.sqrt(1 / up + 1 / down), F.lit(0.0))
 
 
 def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
@@ -193,25 +192,23 @@ def fit_weights(sample: DataFrame) -> Weights:
     size = sample.groupBy().agg(F.count("*").alias("n"), F.coalesce(F.sum("toxic"), F.lit(0)).alias("t")).first()
     base = (size["t"] + 1) / (size["n"] + 2)
     counts = (sample.select("text", "toxic").mapInArrow(count, "word long, stem long, toxic long, documents long")
-              .groupBy("word", "stem").agg(F.sum("toxic").alias("toxic"), F.sum("documents").alias("documents")).toPandas())
-    # The words of at most FIT_DOCUMENTS documents. Stems have no stem of their own.
-    stems, own = counts[counts.stem == 0], counts[counts.stem != 0]
-
-    def table(frame: pd.DataFrame, share) -> tuple[np.ndarray, np.ndarray]:
-        toxic, clean = frame.toxic.to_numpy(float), (frame.documents - frame.toxic).to_numpy(float)
-        keys = frame.word.to_numpy(np.int64).view(np.uint64)
+              .groupBy("word", "stem").agg(F.sum("toxic").alias("toxic"), F.sum("documents").alias("documents")))
+    counts = Workspace(sample.sparkSession, "toxicity-words").keep(counts, "counts")
+    # Stems have no stem of their own. A word that is not listed has the weight of its stem, a stem that is not listed none.
+    stems = counts.where("stem = 0").select(
+        F.col("word").alias("stem"), ((F.col("toxic") + PRIOR * base) / (F.col("documents") + PRIOR)).alias("share"),
+        log_odds(F.col("toxic"), F.col("documents"), F.lit(base), base).alias("stem_score"))
+    own = (counts.where("stem <> 0").join(stems, "stem")
+           .select("word", log_odds(F.col("toxic"), F.col("documents"), F.col("share"), base).alias("score"), "stem_score").where("score <> stem_score"))
+
+    def table(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        """Sorted hashes with their scores. They come from the words of at most FIT_DOCUMENTS documents."""
+        frame = rows.toDF("key", "score").toPandas()
+        keys = frame.key.to_numpy(np.int64).view(np.uint64)
         order = np.argsort(keys)
-        return keys[order], log_odds(toxic, clean, share, base)[order]
-
-    stem_keys, stem_scores = table(stems, base)
-    shares = (stems.toxic.to_numpy(float) + PRIOR * base) / (stems.documents.to_numpy(float) + PRIOR)
-    order = np.argsort(stems.word.to_numpy(np.int64).view(np.uint64))
-    prior = W.look_up(stem_keys, shares[order], own.stem.to_numpy(np.int64).view(np.uint64), base)
-    keys, scores = table(own, prior)
-    # A word that is not listed has the weight of its stem.
-    of_stem = W.look_up(stem_keys, stem_scores, own.stem.to_numpy(np.int64).view(np.uint64), 0.0)
-    differs = scores != of_stem[np.argsort(own.word.to_numpy(np.int64).view(np.uint64))]
-    return Weights(keys[differs], scores[differs], stem_keys, stem_scores)
+        return keys[order], frame.score.to_numpy(float)[order]
+
+    return Weights(*table(own.select("word", "score")), *table(stems.where("stem_score <> 0").select("stem", "stem_score")))
 
 
 def logistic_fit(x: np.ndarray, y: np.ndarray, ridge: float = 1e-2) -> np.ndarray:
