@@ -4,7 +4,6 @@ import random
 import time
 
 import numpy as np
-import pytest
 
 from farebox.llm import licenses, sharding, toxicity, url_rules
 
