@@ -8,6 +8,8 @@ the hosts of the URLs, the last border before a host holds its rules.
 
 The sweep runs once per distinct host, apart for each registered name (the first
 two labels), so that neither a busy site nor a busy top-level domain meets in one task.
+The hosts of a name are dealt over several sweeps, each with all borders of the name:
+under a suffix such as ``co.uk`` there may be millions.
 """
 
 from __future__ import annotations
@@ -20,6 +22,8 @@ from pyspark.sql import Window
 
 # Sorts after every character that a host can hold.
 _AFTER_ALL = "\U0010FFFF"
+# Sweeps that share the hosts of one registered name.
+SWEEPS = 64
 
 
 class UrlRule(NamedTuple):
@@ -86,18 +90,20 @@ def judge_urls(pages: DataFrame, rules: tuple[UrlRule, ...] = DEFAULT_RULES, def
     spark = pages.sparkSession
     url = F.col(url_col).cast("string")
     rows = pages.select(F.col(id_col).alias("page_id"), url_host(url).alias("host"), url_path(url).alias("path"))
-    hosts = rows.select("host").distinct().withColumn("key", reversed_host(F.col("host"))).withColumn("name", registered_name(F.col("key")))
+    hosts = rows.select("host").distinct().withColumn("key", reversed_host(F.col("host"))).withColumns({
+        "name": registered_name(F.col("key")), "part": F.pmod(F.xxhash64("host"), F.lit(SWEEPS)).cast("int")})
     borders = _borders(spark, rules)
     label = F.substring_index("key", "/", 1)
     wide = F.size(F.split(F.regexp_replace("key", _AFTER_ALL, ""), "/")) <= 2
     # A rule on a top-level domain is active from the start in each of its registered names.
-    opening = (hosts.select("name", F.substring_index("name", "/", 1).alias("label")).distinct()
+    opening = (hosts.select("name", "part", F.substring_index("name", "/", 1).alias("label")).distinct()
                .join(borders.where(wide & ~F.col("key").endswith(_AFTER_ALL)).select(label.alias("label"), "stack"), "label")
-               .select("name", F.lit("").alias("key"), F.lit(None).cast("string").alias("host"), "stack"))
-    inner = borders.where(~wide).select(registered_name(F.col("key")).alias("name"), "key", F.lit(None).cast("string").alias("host"), "stack")
+               .select("name", "part", F.lit("").alias("key"), F.lit(None).cast("string").alias("host"), "stack"))
+    inner = borders.where(~wide).select(registered_name(F.col("key")).alias("name"), F.explode(F.sequence(F.lit(0), F.lit(SWEEPS - 1))).alias("part"),
+                                        "key", F.lit(None).cast("string").alias("host"), "stack")
     no_stack = F.lit(None).cast(borders.schema["stack"].dataType)
-    sweep = Window.partitionBy("name").orderBy("key", F.col("host").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
-    active = (hosts.select("name", "key", "host", no_stack.alias("stack")).unionByName(inner).unionByName(opening)
+    sweep = Window.partitionBy("name", "part").orderBy("key", F.col("host").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    active = (hosts.select("name", "part", "key", "host", no_stack.alias("stack")).unionByName(inner).unionByName(opening)
               .withColumn("stack", F.last("stack", ignorenulls=True).over(sweep)).where("host is not null").select("host", "stack"))
     best = F.array_max(F.transform(
         F.filter("stack", lambda r: F.col("path").startswith(r.path)),
