@@ -150,7 +150,8 @@ def scan_evolving_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One long-format profiling report over the raw trips, before any cleaning."""
     raw = _trips(spark, data_dir)
-    return profile.bronze_profile(raw, cleanse.flagged_trips(cleanse.typed_trips(raw)), _zones(spark, data_dir))
+    stored = tables.declared_schema(spark, tables.table_path(data_dir, "trip_records"))
+    return profile.bronze_profile(raw, cleanse.flagged_trips(cleanse.typed_trips(raw)), _zones(spark, data_dir), stored)
 
 
 def profile_range(spark: SparkSession, data_dir: str) -> DataFrame:

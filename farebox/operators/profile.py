@@ -8,12 +8,14 @@ and derive on the reduced rows.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farebox.functions import month_start
-from farebox.operators.cleanse import business_key
+from farebox.operators.cleanse import TRIP_KEY_COLUMNS, business_key
 from farebox.operators.quantiles import exact_quantiles
 from farebox.operators.rules import TRIP_RULES, Rule
 
@@ -156,13 +158,18 @@ def outlier_share(raw: DataFrame, limit: float = 100.0) -> DataFrame:
             .withColumn("share_pct", F.col("over_limit") * 100.0 / F.col("rows")))
 
 
+def _clamped(value: Column, cap: float) -> Column:
+    """``value``, at most ``cap``; NULL stays NULL, unlike with ``least``."""
+    return F.when(value > F.lit(cap), F.lit(cap)).otherwise(value)
+
+
 def capped_mean(raw: DataFrame, cap: float = 100.0) -> DataFrame:
     d = F.col("trip_distance")
     agg = raw.groupBy(_segment().alias("segment")).agg(
         F.count(F.when(d <= F.lit(cap), d)).alias("drop_n"),
         F.avg(F.when(d <= F.lit(cap), d)).alias("drop_mean"),
         F.count(d).alias("clamp_n"),
-        F.avg(F.least(d, F.lit(cap))).alias("clamp_mean"),
+        F.avg(_clamped(d, cap)).alias("clamp_mean"),
     )
     return agg.select("segment", F.explode(F.array(
         F.struct(F.lit("drop").alias("mode"), F.col("drop_n").alias("rows_used"),
@@ -308,48 +315,77 @@ def evolving_file_report(raw: DataFrame) -> DataFrame:
         F.count("cbd_congestion_fee").alias("cbd_filled_rows"))
 
 
-def bronze_profile(raw: DataFrame, flagged: DataFrame, zones: DataFrame) -> DataFrame:
+def _shared_scan_sections(raw: DataFrame, limit: float = 100.0) -> DataFrame:
+    """(section, item, value, detail) of all sections that need only counts and sums.
+
+    One scan counts the rows of each file, month, vendor and pattern of NULL columns. Every such
+    cell then adds to an entry in each section, so the sections cost no further pass.
+    """
+    distance = F.col("trip_distance")
+    pattern = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in raw.columns]))
+    cells = raw.groupBy("source_file", month_start(PICKUP).alias("month"), F.col("VendorID").alias("vendor"), pattern.alias("missing")).agg(
+        F.count(F.lit(1)).alias("n"), F.min(PICKUP).alias("first"), F.max(PICKUP).alias("last"),
+        F.count_if(distance > limit).alias("far"), F.count(distance).alias("known"), F.count_if(distance <= limit).alias("near"),
+        F.sum(F.when(distance <= limit, distance)).alias("near_sum"), F.sum(_clamped(distance, limit)).alias("clamped_sum"))
+    null_block = F.array_contains("missing", "passenger_count")
+    segment = F.when(null_block, "null_block").otherwise("normal")
+    n, none = F.col("n"), F.lit(0)
+    moved = F.coalesce(F.col("month") != file_month(F.col("source_file")), F.lit(False))
+
+    def entry(section: str, item: Column, part: Column, whole: Column = n) -> Column:
+        return F.struct(F.lit(section).alias("section"), item.cast("string").alias("item"),
+                        part.cast("double").alias("part"), whole.cast("long").alias("whole"))
+
+    entries = F.array(
+        *[entry("nulls", F.lit(c), F.when(F.array_contains("missing", c), n).otherwise(none)) for c in raw.columns],
+        entry("null_patterns", F.array_join("missing", ","), n),
+        entry("rows_by_month", F.col("month"), n),
+        entry("file_period_mismatch", F.col("source_file"), F.when(moved, n).otherwise(none)),
+        entry("null_block_by_vendor", F.col("vendor"), F.when(null_block, n).otherwise(none)),
+        entry("over_100_miles", segment, F.col("far")),
+        entry("capped_mean", F.concat(segment, F.lit(":drop")), F.col("near_sum"), F.col("near")),
+        entry("capped_mean", F.concat(segment, F.lit(":clamp")), F.col("clamped_sum"), F.col("known")),
+        entry("range", F.lit("row_count"), n),
+        entry("range", F.lit("null_pickups"), F.when(F.col("month").isNull(), n).otherwise(none)),
+        entry("range", F.lit("min_pickup"), F.lit(None)),
+        entry("range", F.lit("max_pickup"), F.lit(None)))
+    sums = (cells.select("first", "last", F.explode(entries).alias("e")).groupBy("e.section", "e.item")
+            .agg(F.sum("e.part").alias("part"), F.sum("e.whole").alias("whole"), F.min("first").alias("first"), F.max("last").alias("last")))
+    section, share = F.col("section"), F.try_divide("part", "whole")
+    return sums.select(
+        "section", "item", F.when(section.isin("null_block_by_vendor", "capped_mean"), share).otherwise(F.col("part")).alias("value"),
+        F.when(section.isin("nulls", "over_100_miles"), (share * 100).cast("string"))
+        .when(section.isin("file_period_mismatch", "null_block_by_vendor", "capped_mean"), F.col("whole").cast("string"))
+        .when(F.col("item") == "min_pickup", F.col("first").cast("string"))
+        .when(F.col("item") == "max_pickup", F.col("last").cast("string")).alias("detail"))
+
+
+def bronze_profile(raw: DataFrame, flagged: DataFrame, zones: DataFrame, stored: T.StructType) -> DataFrame:
     """One long-format report over raw trips: (section, item, value, detail).
 
-    Sections are the individual profiles (range, nulls, findings, months,
-    vendors, segments, outliers, key collisions, refund pairs, orphan keys),
-    each one aggregate, reshaped to text items and numeric values.
+    Sections: schema, range, nulls, null patterns, findings, months, files, vendors, segments,
+    outliers, key collisions, refund pairs and zones. Those that need only counts share one scan;
+    an empty table has no entries there.
     """
-    def rows(df: DataFrame, section: str, item, value, detail=None) -> DataFrame:
+    def rows(df: DataFrame, section: str, item: Column, value: Column, detail: Column = F.lit(None)) -> DataFrame:
         return df.select(F.lit(section).alias("section"), item.cast("string").alias("item"),
-                         value.cast("double").alias("value"),
-                         (detail if detail is not None else F.lit(None)).cast("string").alias("detail"))
+                         value.cast("double").alias("value"), detail.cast("string").alias("detail"))
 
-    rng = profile_range(raw)
+    quantiles = segment_percentiles(raw).select("segment", F.explode(F.create_map(
+        *[c for name in SEGMENT_QUANTILES for c in (F.lit(name), F.col(name))])).alias("quantile", "distance"))
+    keys = {"seven": SEVEN_KEY, "nine": TRIP_KEY_COLUMNS, "all": tuple(raw.columns)}
     parts = [
-        rows(rng, "range", F.lit("row_count"), F.col("row_count")),
-        rows(rng, "range", F.lit("null_pickups"), F.col("null_pickups")),
-        rows(rng, "range", F.lit("min_pickup"), F.lit(None), F.col("min_pickup")),
-        rows(rng, "range", F.lit("max_pickup"), F.lit(None), F.col("max_pickup")),
-        rows(profile_nulls(raw), "nulls", F.col("column_name"), F.col("null_count"), F.col("null_pct")),
-        rows(null_patterns(raw), "null_patterns", F.array_join("null_columns", ","), F.col("rows")),
+        rows(profile_schema(raw.sparkSession, stored), "schema", F.col("column_name"), F.col("ordinal"),
+             F.concat("data_type", F.when(F.col("nullable"), "").otherwise(" not null"))),
+        _shared_scan_sections(raw),
         rows(profile_findings(flagged), "findings", F.col("flag"), F.col("hits"), F.col("pct")),
-        rows(rows_by_month(raw), "rows_by_month", F.col("pickup_month"), F.col("rows")),
-        rows(file_period_mismatch(raw), "file_period_mismatch", F.col("source_file"), F.col("mismatched"),
-             F.col("rows")),
-        rows(flag_rate_by_vendor(raw), "null_block_by_vendor", F.col("vendor_id"), F.col("rate"),
-             F.col("rows")),
-        rows(segment_percentiles(raw), "distance_p50", F.col("segment"), F.col("p50")),
-        rows(segment_percentiles(raw), "distance_p99", F.col("segment"), F.col("p99")),
-        rows(outlier_share(raw), "over_100_miles", F.col("segment"), F.col("over_limit"), F.col("share_pct")),
-        rows(capped_mean(raw), "capped_mean", F.concat_ws(":", "segment", "mode"), F.col("mean_distance")),
-        rows(key_collisions(raw, {"seven": SEVEN_KEY, "all": tuple(raw.columns)}), "key_collisions",
-             F.col("key_name"), F.col("surplus_rows"), F.col("duplicate_groups")),
+        rows(quantiles, "distance_quantiles", F.concat_ws(":", "segment", "quantile"), F.col("distance")),
+        rows(key_collisions(raw, keys), "key_collisions", F.col("key_name"), F.col("surplus_rows"), F.col("duplicate_groups")),
         rows(refund_pairs(raw), "refund_pairs", F.lit("refund_pairs"), F.col("refund_pairs")),
-        rows(orphan_zone_keys(raw, zones), "orphan_zone_keys", F.concat_ws(":", "role", "location_id"),
-             F.col("trips")),
-        rows(segment_zone_profile(raw, zones), "null_block_zones",
-             F.concat_ws(":", "role", "location_id"), F.col("trips"), F.col("zone")),
+        rows(orphan_zone_keys(raw, zones), "orphan_zone_keys", F.concat_ws(":", "role", "location_id"), F.col("trips")),
+        rows(segment_zone_profile(raw, zones), "null_block_zones", F.concat_ws(":", "role", "location_id"), F.col("trips"), F.col("zone")),
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, parts)
 
 
 # Cross-check SQL (DuckDB dialect) over views trip_records and taxi_zones.
@@ -454,7 +490,7 @@ SELECT {SEGMENT_SQL} AS segment, 'drop' AS mode, count(trip_distance) FILTER (WH
        avg(trip_distance) FILTER (WHERE trip_distance <= 100) AS mean_distance
 FROM trip_records GROUP BY ALL
 UNION ALL
-SELECT {SEGMENT_SQL}, 'clamp', count(trip_distance), avg(least(trip_distance, 100.0))
+SELECT {SEGMENT_SQL}, 'clamp', count(trip_distance), avg(CASE WHEN trip_distance > 100 THEN 100.0 ELSE trip_distance END)
 FROM trip_records GROUP BY ALL
 """
 
