@@ -10,15 +10,13 @@ from __future__ import annotations
 
 import math
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farebox.llm.frames import id_and_text
+from farebox.llm.frames import Workspace, id_and_text
+from farebox.operators.quantiles import exact_quantiles
 
 BUCKETS = 1 << 13
-# Most trusted documents that the target is estimated from: those with the smallest id hashes.
-TRUSTED_DOCUMENTS = 40_000
 SYMBOLS = "#*$%&|<>"
 REPEAT_WIDTH = 5
 MIN_WORDS = 10
@@ -64,9 +62,8 @@ def bucket_of(gram: Column) -> Column:
 
 
 def trusted_ids(labels: DataFrame) -> DataFrame:
-    """Ids of the trusted documents that are looked at."""
-    return (labels.where("quality = 1 and doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id")).distinct()
-            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_DOCUMENTS))
+    """Ids of all trusted documents, each once."""
+    return labels.where("quality = 1 and doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id")).distinct()
 
 
 def fit_likeness(docs: DataFrame, labels: DataFrame) -> list[float]:
@@ -75,10 +72,11 @@ def fit_likeness(docs: DataFrame, labels: DataFrame) -> list[float]:
     Trusted are documents that a label calls good; raw are all documents.
     """
     good = trusted_ids(labels).withColumn("trusted", F.lit(1))
-    # At most TRUSTED_DOCUMENTS ids are broadcast.
-    texts = id_and_text(docs).where("text is not null").select("doc_id", words_of(F.col("text")).alias("words"))
-    counts = (with_grams(texts).join(F.broadcast(good), "doc_id", "left")
-              .select("trusted", F.explode(F.concat("hashes", "pairs")).alias("gram"))
+    # Joined before the grams are worked out, which take more room than the text. The ids grow with
+    # the documents, so they are dealt out and not broadcast; hashing them spares sorting the texts.
+    texts = (id_and_text(docs).where("text is not null").join(good.hint("shuffle_hash"), "doc_id", "left")
+             .select("trusted", words_of(F.col("text")).alias("words")))
+    counts = (with_grams(texts).select("trusted", F.explode(F.concat("hashes", "pairs")).alias("gram"))
               .groupBy(bucket_of(F.col("gram")).alias("bucket")).agg(F.count("*").alias("raw"), F.count("trusted").alias("trusted")).collect())
     raw, trusted = [1] * BUCKETS, [1] * BUCKETS
     for r in counts:
@@ -103,36 +101,35 @@ def with_likeness(rows: DataFrame, ratios: list[float]) -> DataFrame:
             .groupBy("row", *measures).agg(F.coalesce(F.avg("ratio"), F.lit(0.0)).alias("likeness")).drop("row"))
 
 
-def likeness_limit(docs: DataFrame, labels: DataFrame, ratios: list[float]) -> Column:
-    """Least likeness of a text of ``n_words`` words: a low quantile of trusted documents of about its length."""
-    rows = (id_and_text(docs).where("text is not null").join(F.broadcast(trusted_ids(labels)), "doc_id")
-            .select(words_of(F.col("text")).alias("words")).withColumn("n_words", F.size("words")))
-    # No more rows than there are trusted documents.
-    seen = with_likeness(with_grams(rows), ratios).toPandas().sort_values("n_words")
-    limit = F.lit(float("-inf"))
-    for band in np.array_split(np.arange(len(seen)), LENGTH_BANDS):
-        if len(band):
-            part = seen.iloc[band]
-            least = F.lit(float(part.likeness.quantile(TRUSTED_QUANTILE)))
-            # The first band holds for shorter texts as well.
-            limit = least if band[0] == 0 else F.when(F.col("n_words") >= int(part.n_words.iloc[0]), least).otherwise(limit)
-    return limit
+def likeness_limit(trusted: DataFrame) -> Column:
+    """Least likeness of a text of ``n_words`` words: a low quantile of the trusted documents of about its length.
+
+    ``trusted`` has the ``n_words`` and ``likeness`` of each. The driver gets a number or two for each band of lengths.
+    """
+    starts = exact_quantiles(trusted, [], "n_words", {f"band_{i}": i / LENGTH_BANDS for i in range(LENGTH_BANDS)}, width=64.0).first()
+    if starts is None:
+        return F.lit(float("-inf"))
+    starts = sorted({starts[f"band_{i}"] for i in range(LENGTH_BANDS)})
+    band = sum(((F.col("n_words") >= start).cast("int") for start in starts[1:]), F.lit(0))
+    least = exact_quantiles(trusted.withColumn("band", band), ["band"], "likeness", {"least": TRUSTED_QUANTILE}, width=0.01).collect()
+    # The first band holds for shorter texts as well.
+    return F.element_at(F.create_map(*[F.lit(x) for r in least for x in (r.band, r.least)]), band)
 
 
 def measure(docs: DataFrame, ratios: list[float]) -> DataFrame:
-    """(doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, likeness) of every row.
+    """(doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, likeness, has_text) of every row.
 
-    A null text counts as empty. Repeated rows stay repeated.
+    A null text counts as empty, with ``has_text`` false. Repeated rows stay repeated.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
     rows = (id_and_text(docs)
-            .select("doc_id", words_of(text).alias("words"), lines.alias("lines"),
+            .select("doc_id", F.col("text").isNotNull().alias("has_text"), words_of(text).alias("words"), lines.alias("lines"),
                     (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long").alias("n_symbols"))
-            .select("doc_id", "words", F.size("words").cast("long").alias("n_words"), F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
+            .select("doc_id", "has_text", "words", F.size("words").cast("long").alias("n_words"), F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
                     "n_symbols", (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines")))
     return (with_likeness(with_repeated_words(with_grams(rows)), ratios)
-            .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "likeness"))
+            .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "likeness", "has_text"))
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -143,8 +140,10 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """
     # The limit comes from trusted documents that the ratios have not seen, as new text would be.
     half = F.pmod(F.xxhash64(F.col("doc_id").cast("long"), F.lit(1)), F.lit(2))
-    ratios = fit_likeness(docs, labels.where(half == 0))
+    work = Workspace(docs.sparkSession, "quality")
+    rows = work.keep(measure(docs, fit_likeness(docs, labels.where(half == 0))), "measures")
+    trusted = rows.where("has_text").join(trusted_ids(labels.where(half == 1)), "doc_id").select("n_words", "likeness")
+    limit = likeness_limit(work.keep(trusted, "trusted"))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    limit = likeness_limit(docs, labels.where(half == 1), ratios)
-    return (measure(docs, ratios).withColumn("base_failed", failed)
+    return (rows.drop("has_text").withColumn("base_failed", failed)
             .withColumn("kept", ~F.col("base_failed") & (F.col("likeness") >= limit)))

@@ -6,7 +6,9 @@ import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from farebox.llm import (
     decontamination, licenses, ngram_join, pieces, quality, sharding, substring_dedup, token_counts, toxicity, url_rules,
@@ -229,3 +231,17 @@ def test_junk_of_unseen_words_is_unlike_trusted_text(spark):
     rows = quality.judge_quality(frame(spark, good + junk), labels).collect()
     assert not any(r.base_failed or r.kept for r in rows if r.doc_id >= len(good))
     assert sum(r.kept for r in rows if r.doc_id < len(good)) > 0.95 * len(good)
+
+
+def test_every_trusted_document_counts(spark):
+    labels = spark.range(50_000).select(F.col("id").alias("doc_id"), F.lit(1).alias("quality"))
+    assert quality.trusted_ids(labels.union(labels)).count() == 50_000
+
+
+def test_likeness_limit_is_a_low_quantile_of_each_length_band(spark):
+    lengths = np.repeat(np.arange(8) * 100 + 10, 401)
+    likeness = np.tile(np.arange(401) / 400, 8) + lengths
+    trusted = spark.createDataFrame(pd.DataFrame({"n_words": lengths, "likeness": likeness}))
+    asked = spark.createDataFrame([(1,), (10,), (90,), (410,), (9_000,)], "n_words long")
+    limits = [r[0] for r in asked.select(quality.likeness_limit(trusted)).collect()]
+    assert limits == pytest.approx([10.005, 10.005, 10.005, 410.005, 710.005])
