@@ -45,7 +45,6 @@ def silver_checks(source: DataFrame, flagged: DataFrame, clean: DataFrame,
         breaks = breaks | F.coalesce(r.column(), F.lit(False))
     clean_side = clean.agg(
         F.count(F.lit(1)).alias("clean_rows"),
-        F.count_distinct("trip_id").alias("clean_ids"),
         F.count_if(F.col("dq_flags").isNull()).alias("flags_not_null"),
         F.count_if(breaks).alias("clean_rules"),
         F.count_if(~F.col("partition_date").eqNullSafe(F.col("pickup_ts").cast("date")))
@@ -57,12 +56,17 @@ def silver_checks(source: DataFrame, flagged: DataFrame, clean: DataFrame,
     )
     source_side = source.agg(F.count(F.lit(1)).alias("source_rows"))
     # Repeats are counted from the flagged rows, so a clean row that went missing shows.
-    candidates = flagged.filter(F.col("disposition") == "clean").agg(
-        (F.count(F.lit(1)) - F.count_distinct("trip_id")).alias("repeats"))
-    both = (clean.select("trip_id").distinct()
-            .join(quarantine.select("trip_id").distinct(), "trip_id", "inner")
-            .agg(F.count(F.lit(1)).alias("disjoint")))
-    one = (_one_row(clean.sparkSession, [clean_side, quarantine_side, source_side, candidates, both])
+    candidates = flagged.filter(F.col("disposition") == "clean")
+    candidate_side = candidates.agg(F.count(F.lit(1)).alias("candidate_rows"))
+    # One shuffle of the ids tells which of the three tables hold each.
+    sides = [df.select("trip_id", F.lit(1 << i).alias("side")) for i, df in enumerate((clean, quarantine, candidates))]
+    held = (sides[0].unionAll(sides[1]).unionAll(sides[2]).where("trip_id is not null")
+            .groupBy("trip_id").agg(F.bit_or("side").alias("sides")))
+    ids = held.agg(F.count_if(F.col("sides").bitwiseAND(1) > 0).alias("clean_ids"),
+                   F.count_if(F.col("sides").bitwiseAND(3) == 3).alias("disjoint"),
+                   F.count_if(F.col("sides").bitwiseAND(4) > 0).alias("candidate_ids"))
+    one = (_one_row(clean.sparkSession, [clean_side, quarantine_side, source_side, candidate_side, ids])
+           .withColumn("repeats", F.col("candidate_rows") - F.col("candidate_ids"))
            .withColumns({
                "conservation": F.abs(
                    F.col("source_rows") - F.col("clean_rows") - F.col("quarantined_rows")

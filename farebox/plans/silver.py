@@ -18,18 +18,16 @@ def stage_silver(raw: DataFrame, root: str, run_id: str, run_date: dt.date) -> t
     Raw rows are typed and flagged in one pass into a staging table (never
     published); the clean and quarantine tables and the checks all read that
     table, so the key hashing and decimal casts run once per row. The clean
-    table is partitioned by pickup date. A rebalance on that column lets
-    adaptive execution split a hot date over several writers and merge small
-    dates, so file sizes stay even. Raises ``CheckFailed`` if an invariant does
+    table is partitioned by pickup date. The shuffle that collapses repeats deals
+    each date over a few tasks, so the table is written without another. Raises ``CheckFailed`` if an invariant does
     not hold; returns the staged paths and the check rows.
     """
     spark = raw.sparkSession
     flagged_path = stage_table(cleanse.flagged_trips(cleanse.typed_trips(raw)), root, "_silver_flagged", run_id)
     flagged = spark.read.parquet(flagged_path)
-    clean, quarantine = cleanse.clean_trips(flagged), cleanse.quarantine_trips(flagged)
+    clean, quarantine = cleanse.clean_trips(flagged, by_date=True), cleanse.quarantine_trips(flagged)
     paths = {
-        "silver_trip": stage_table(clean.hint("rebalance", "partition_date"), root, "silver_trip", run_id,
-                                   ("partition_date",)),
+        "silver_trip": stage_table(clean, root, "silver_trip", run_id, ("partition_date",)),
         "silver_trip_quarantine": stage_table(quarantine, root, "silver_trip_quarantine", run_id),
     }
     staged_clean = read_clean(spark, paths["silver_trip"])
