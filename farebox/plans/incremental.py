@@ -18,21 +18,22 @@ def upsert_trips(spark: SparkSession, target_path: str, batch: DataFrame) -> Dat
     own pickup-date partition: the anti-join reads just the partitions the
     batch touches (pruned at runtime from the batch's dates), and the new rows
     are appended into those partitions. Existing rows are never rewritten, and
-    applying the same batch again adds nothing.
+    applying the same batch again adds nothing. A first batch is written in the
+    layout it has; ``cleanse.clean_trips`` can give it by date.
     """
-    checkpoint_root(spark)
-    # The batch is read for its dates and for its rows.
-    batch = batch.select(*CLEAN_COLUMNS).checkpoint()
+    batch = batch.select(*CLEAN_COLUMNS)
     if path_exists(spark, target_path):
+        checkpoint_root(spark)
+        # The batch is read for its dates and for its rows.
+        batch = batch.checkpoint()
         target = spark.read.schema(batch.schema).parquet(target_path)
         touched = batch.select("partition_date").distinct()
         existing = target.join(touched, "partition_date", "left_semi").select(
             "partition_date", "trip_id")
-        new_rows = batch.join(existing, ["partition_date", "trip_id"], "left_anti")
+        new_rows = batch.join(existing, ["partition_date", "trip_id"], "left_anti").hint("rebalance", "partition_date")
     else:
         new_rows = batch
-    (new_rows.hint("rebalance", "partition_date").write.mode("append")
-     .partitionBy("partition_date").parquet(target_path))
+    new_rows.write.mode("append").option("compression", "zstd").partitionBy("partition_date").parquet(target_path)
     return spark.read.schema(batch.schema).parquet(target_path).select(*CLEAN_COLUMNS)
 
 
