@@ -117,9 +117,11 @@ def fact_trip(clean: DataFrame, dim_zone: DataFrame, dim_vendor: DataFrame, dim_
     f = lookup_surrogate(f, dim_vendor, "vendor_id", "vendor_id", "vendor_sk", "vendor_sk")
     f = lookup_surrogate(f, dim_payment, "payment_type", "payment_type", "payment_sk", "payment_sk")
     f = f.withColumns(flag_indicators())
+    columns = [c for c in FACT_COLUMNS if c != "trip_sk"]
     if not numbered:
-        return f.select(*[c for c in FACT_COLUMNS if c != "trip_sk"])
-    return sequence_numbers(f, ["pickup_ts", "trip_id"]).select(*FACT_COLUMNS)
+        return f.select(*columns)
+    # Only what the fact keeps is put in order.
+    return sequence_numbers(f.select(*columns, "pickup_ts"), ["pickup_ts", "trip_id"]).select(*FACT_COLUMNS)
 
 
 def fact_dimension_keys(dim_date: DataFrame, dim_vendor: DataFrame, dim_payment: DataFrame,
