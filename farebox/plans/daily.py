@@ -25,11 +25,11 @@ def read_fact(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(FACT_SCHEMA).parquet(*parts) if parts else spark.createDataFrame([], FACT_SCHEMA)
 
 
-def _unseen(clean: DataFrame, fact: DataFrame) -> DataFrame:
-    """Clean trips that the fact lacks. A trip's id fixes its date, so only the dates of ``clean`` are read (at most a calendar's)."""
+def _unseen(flagged: DataFrame, fact: DataFrame) -> DataFrame:
+    """Clean trips that the fact lacks. A trip's id fixes its date, so only the dates of clean rows are read (at most a calendar's)."""
     day = star.date_key(F.col("partition_date"))
-    dates = [r.d for r in clean.select(day.alias("d")).distinct().collect()]
-    return clean.join(fact.where(F.col("date_sk").isin(dates)).select("trip_id"), "trip_id", "left_anti")
+    dates = [r.d for r in flagged.where("disposition = 'clean'").select(day.alias("d")).distinct().collect()]
+    return cleanse.clean_trips(flagged).join(fact.where(F.col("date_sk").isin(dates)).select("trip_id"), "trip_id", "left_anti")
 
 
 def daily_refresh(raw: DataFrame, control_path: str, zones: DataFrame, updates: DataFrame, root: str, run_date: dt.date) -> DataFrame:
@@ -52,7 +52,7 @@ def daily_refresh(raw: DataFrame, control_path: str, zones: DataFrame, updates:
 
     flagged = spark.read.parquet(stage(cleanse.flagged_trips(cleanse.typed_trips(batch)), "_flagged"))
     stored = read_fact(spark, root)
-    clean = spark.read.schema(cleanse.CLEAN_SCHEMA).parquet(stage(_unseen(cleanse.clean_trips(flagged), stored), "silver_trip"))
+    clean = spark.read.schema(cleanse.CLEAN_SCHEMA).parquet(stage(_unseen(flagged, stored), "silver_trip"))
     dim_zone = spark.read.parquet(stage(dimensions.zone_history_merge(dimensions.dim_zone_initial(zones), updates)[0].coalesce(1), "dim_zone"))
     dim_vendor, dim_payment = dimensions.dim_vendor(spark), dimensions.dim_payment(spark)
     top = stored.agg(F.coalesce(F.max("trip_sk"), F.lit(0))).first()[0]
