@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from farebox.functions import hour_start, wall_clock
 from farebox.operators.weather import PERIOD_END, PERIOD_START
+from farebox.session import checkpoint_root
 
 WEEK = 168  # hours
 
@@ -104,12 +105,14 @@ def demand_forecast_model(demand: DataFrame, test_from: dt.datetime = dt.datetim
     Trained on hours before ``test_from`` with non-zero demand, weighted by
     1 / demand^2 so the fit minimises relative error (the quantity MAPE
     scores). Every test hour is forecast from features of earlier hours only.
-    Fitting is a distributed pyspark.ml job over the zone-hour table.
+    Fitting is a distributed pyspark.ml job over the zone-hour table, which is
+    checkpointed, since fitting and forecasting both read it.
     """
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.regression import LinearRegression
 
-    feats, names = forecast_features(demand)
+    checkpoint_root(demand.sparkSession)
+    feats, names = forecast_features(demand.checkpoint())
     split = wall_clock(test_from)
     usable = feats.filter(F.col(f"lag_{4 * WEEK}").isNotNull())
     assembler = VectorAssembler(inputCols=names, outputCol="features")
