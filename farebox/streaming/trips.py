@@ -35,7 +35,7 @@ def silver_batch(files: DataFrame, landing_path: str, clean_path: str, quarantin
     raw = read_landing(spark, landing_path).join(files, "source_file", "left_semi")
     flagged = cleanse.flagged_trips(cleanse.typed_trips(raw, ("landed_at", "source_file")))
     first = [F.col("landed_at").asc_nulls_last(), F.col("source_file").asc_nulls_last(), *cleanse.survivor_order()]
-    clean = cleanse.collapse_duplicates(flagged.where("disposition = 'clean'"), "trip_id", first).select(*cleanse.CLEAN_COLUMNS)
+    clean = cleanse.collapse_duplicates(flagged.where("disposition = 'clean'"), "trip_id", first, "partition_date").select(*cleanse.CLEAN_COLUMNS)
     earlier = _clean_log(spark, clean_path)
     if earlier is not None:
         # trip_id fixes the pickup date, so only the batch's own dates can hold it;
