@@ -279,11 +279,16 @@ def _grouping_form(df: DataFrame, c: str) -> Column:
     return F.col(c)
 
 
+# Tasks that count almost unique keys. Counting them where they are read would take
+# memory for every row of a split of the input.
+KEY_TASKS = 200
+
+
 def key_collisions(raw: DataFrame, candidates: dict[str, tuple[str, ...]]) -> DataFrame:
     """Duplicate groups and surplus rows under each candidate key (NULL equals NULL).
 
     One scan: a row gives a digest of its values under every key, and equal digests are
-    counted, those of a task before they are sent. The digests have 128 bits, and the
+    counted where they meet. The digests have 128 bits, and the
     length of each value is part of them, so different values do not fall together.
     """
     def digest(columns: tuple[str, ...]) -> Column:
@@ -291,7 +296,7 @@ def key_collisions(raw: DataFrame, candidates: dict[str, tuple[str, ...]]) -> Da
         return F.unhex(F.md5(F.concat(*[F.coalesce(F.concat(F.length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts])))
 
     keys = F.explode(F.array(*[F.struct(F.lit(name).alias("key_name"), digest(columns).alias("digest")) for name, columns in candidates.items()]))
-    repeats = raw.select(keys.alias("k")).groupBy("k.key_name", "k.digest").agg(F.count("*").alias("n"))
+    repeats = raw.select(keys.alias("k")).select("k.*").repartition(KEY_TASKS, "key_name", "digest").groupBy("key_name", "digest").agg(F.count("*").alias("n"))
     return repeats.groupBy("key_name").agg(F.count_if(F.col("n") > 1).alias("duplicate_groups"), F.sum(F.col("n") - 1).alias("surplus_rows"))
 
 
