@@ -304,7 +304,9 @@ def refund_pairs(raw: DataFrame) -> DataFrame:
     """Charges matched with an opposite-signed reversal of the same trip values."""
     keys = ["tpep_pickup_datetime", "tpep_dropoff_datetime", "PULocationID", "DOLocationID",
             "trip_distance", "payment_type", "VendorID"]
-    groups = raw.groupBy(*keys, F.abs("total_amount").alias("abs_total")).agg(
+    rows = raw.select(*keys, "total_amount", F.abs("total_amount").alias("abs_total"))
+    rows = rows.withColumn("dealt", F.xxhash64(*keys, "abs_total")).repartition(KEY_TASKS, "dealt")
+    groups = rows.groupBy("dealt", *keys, "abs_total").agg(
         F.count_if(F.col("total_amount") > 0).alias("pos"),
         F.count_if(F.col("total_amount") < 0).alias("neg"))
     return groups.agg(

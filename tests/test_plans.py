@@ -3,9 +3,12 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from farebox import jobs
-from farebox.plans import landing
+from farebox.operators import cleanse, demand, star
+from farebox.plans import daily, incremental, landing
 from farebox.sources import tables
 
 
@@ -40,3 +43,62 @@ def test_high_water_mark_filter_reaches_the_scan(spark, data_root):
     raw = tables.read_trips(spark, tables.table_path(f"{data_root}/sf0.001", "trip_records"))
     plan = plan_of(landing.rows_after(raw, dt.datetime(2024, 3, 4, 6)))
     assert "PushedFilters: [IsNotNull(landed_at), GreaterThan(landed_at" in plan
+
+
+def below_the_last_exchange(plan: str, partitioning: str) -> str:
+    return plan[plan.rindex(f"Exchange hashpartitioning({partitioning}"):]
+
+
+def test_trips_are_not_sorted_before_they_are_shuffled(spark, data_root):
+    scan_side = below_the_last_exchange(plan_of(jobs.clean_trips(spark, f"{data_root}/sf0.001")), "trip_id")
+    assert "Sort" not in scan_side and "WindowGroupLimit" not in scan_side
+
+
+@pytest.mark.parametrize("name, partitioning", [("key_collisions", "key_name"), ("refund_pairs", "dealt")])
+def test_almost_unique_keys_are_not_counted_before_they_are_shuffled(spark, data_root, name, partitioning):
+    assert "HashAggregate" not in below_the_last_exchange(plan_of(getattr(jobs, name)(spark, f"{data_root}/sf0.001")), partitioning)
+
+
+def test_rows_laid_out_by_date_are_shuffled_once(spark, data_root):
+    flagged = jobs._silver(spark, f"{data_root}/sf0.001")[0]
+    plan = plan_of(cleanse.clean_trips(flagged, by_date=True))
+    assert plan.count("Exchange") == 1 and "Exchange hashpartitioning(partition_date" in plan
+
+
+def test_landing_keeps_its_files_open_and_sorts_nothing(spark, tmp_path, monkeypatch):
+    name, seen, write = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
+    before = spark.conf.get(name)
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda *args: seen.append(spark.conf.get(name)) or write(*args))
+    landing.write_landing(spark.createDataFrame([(1, "a"), (2, "b")], "n int, source_file string"), str(tmp_path / "landing"))
+    assert seen == [str(landing.OPEN_FILES)] and spark.conf.get(name) == before
+
+
+def test_landing_does_not_shuffle_trips(spark, data_root, tmp_path, monkeypatch):
+    plans = []
+    monkeypatch.setattr(landing, "write_landing", lambda rows, path: plans.append(plan_of(rows)))
+    raw = tables.read_trips(spark, tables.table_path(f"{data_root}/sf0.001", "trip_records"))
+    landing.land_trip_files(raw, str(tmp_path / "manifest"), str(tmp_path / "landing"))
+    assert "BroadcastHashJoin" in plans[0] and "SortMergeJoin" not in plans[0]
+
+
+def test_only_what_the_fact_keeps_is_put_in_order(spark, data_root, monkeypatch):
+    seen = []
+    monkeypatch.setattr(star, "sequence_numbers", lambda df, order: seen.append(df.columns) or df.withColumn("trip_sk", F.lit(1)))
+    jobs.fact_trip(spark, f"{data_root}/sf0.001")
+    assert {*seen[0], "trip_sk"} == {*star.FACT_COLUMNS, "pickup_ts"}
+
+
+def test_unseen_trips_are_found_from_flagged_rows(spark, data_root):
+    flagged, clean, _ = jobs._silver(spark, f"{data_root}/sf0.001")
+    assert daily._unseen(flagged, spark.createDataFrame([], daily.FACT_SCHEMA)).count() == clean.count()
+
+
+def test_a_first_batch_is_not_checkpointed(spark, tmp_path, monkeypatch):
+    batch = spark.createDataFrame([], cleanse.CLEAN_SCHEMA)
+    monkeypatch.setattr(type(batch), "checkpoint", None)
+    assert incremental.upsert_trips(spark, str(tmp_path / "trips"), batch).count() == 0
+
+
+def test_the_forecast_reads_the_trips_once(spark, data_root):
+    rows = jobs.zone_hourly_demand(spark, f"{data_root}/sf0.001")
+    assert "FileScan" in plan_of(rows) and "FileScan" not in plan_of(demand.demand_forecast_model(rows))
